@@ -44,12 +44,12 @@ def _type_failure(value: Column, source: T.DataType, target: T.DataType) -> tupl
     return converted, value.isNotNull() & converted.isNull()
 
 
-def conform(df: DataFrame, schema: T.StructType, max_text: int = MAX_TEXT_LENGTH,
+def conform(df: DataFrame, schema: T.StructType, max_text: int | None = MAX_TEXT_LENGTH,
             markers: tuple[str, ...] | None = None, date_columns: tuple[str, ...] = ()) -> DataFrame:
     """Apply declared column types and text rules, adding ``_reason`` (NULL for a good row).
 
     A value that cannot take its declared type, text longer than ``max_text`` code points,
-    or (for ``date_columns``, given as text) a date that is not a real 'YYYY-MM-DD' day
+    (unless ``max_text`` is None) or (for ``date_columns``, given as text) a date that is not a real 'YYYY-MM-DD' day
     rejects the row; the reason names each failing column. With ``markers``, text equal to a
     missing-value marker is read as NULL first.
     """
@@ -68,7 +68,7 @@ def conform(df: DataFrame, schema: T.StructType, max_text: int = MAX_TEXT_LENGTH
             converted, failed = _type_failure(value, src, field.dataType)
             if failed is not None:
                 failures.append(F.when(failed, F.lit(f"{field.name}: not a valid {field.dataType.simpleString()}")))
-        if isinstance(src, T.StringType):
+        if isinstance(src, T.StringType) and max_text is not None:
             failures.append(F.when(too_long(value, max_text), F.lit(f"{field.name}: longer than {max_text} characters")))
         values.append(converted.alias(field.name))
     reason = F.concat_ws("; ", *failures) if failures else F.lit("")

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hrlake.session import checkpoint_root
 from hrlake.operators.warehouse import (
     EMPLOYEE_SALARY_COLUMNS, dim_employee_performance, dim_employee_salary, fact_hr)
 
@@ -29,10 +30,22 @@ REVIEW_PAIR = ("trainingreview", "trainingrating")
 class HrFact:
     """The fact as payroll rows plus per-employee fan-out weights."""
 
-    def __init__(self, payroll: DataFrame, training: DataFrame, performance: DataFrame):
+    def __init__(self, payroll: DataFrame, training: DataFrame, performance: DataFrame,
+                 weights: DataFrame | None = None):
         self.payroll = payroll
         self.training = training
         self.performance = performance
+        self._weights = weights
+
+    def with_stored_weights(self) -> "HrFact":
+        """The same fact with its per-employee weights computed once and checkpointed.
+
+        Jobs that build several marts reuse them instead of re-aggregating training and
+        reviews per mart. The checkpoint goes to the session's shared checkpoint folder.
+        """
+        checkpoint_root(self.payroll.sparkSession)
+        weights = self.employee_weights().checkpoint(eager=True)
+        return HrFact(self.payroll, self.training, self.performance, weights)
 
     def payroll_rows(self) -> DataFrame:
         """The fact's first nine columns; each payroll row occurs at least once in the fact."""
@@ -44,6 +57,8 @@ class HrFact:
 
     def employee_weights(self) -> DataFrame:
         """Per employee with training: fact rows per payment, and rated rows and rating sum per payment."""
+        if self._weights is not None:
+            return self._weights
         trainings = self.training.groupBy("employeeid").agg(F.count(F.lit(1)).alias("_t"))
         reviews = self.performance.groupBy("employeeid").agg(
             F.count(F.lit(1)).alias("_r"), F.count("rating").alias("_nr"), F.sum("rating").alias("_sr"))

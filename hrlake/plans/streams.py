@@ -18,20 +18,12 @@ from hrlake.session import scratch_path
 from hrlake.sources import topic
 from hrlake.sources.tables import CANDIDATE_MESSAGES_SCHEMA, read_table
 from hrlake.streaming import candidates as stream
-from hrlake.streaming.sinks import BUCKET
+from hrlake.streaming.sinks import BUCKET, read_positions
 
 TOPIC_FILE = "candidate_messages.parquet"
 
 RAW_SCHEMA = T.StructType(CANDIDATE_MESSAGES_SCHEMA.fields + [T.StructField(BUCKET, T.LongType())])
-DOCS_SCHEMA = T.StructType([
-    T.StructField("msg_partition", T.IntegerType()), T.StructField("msg_offset", T.LongType()),
-    T.StructField("key", T.StringType()), T.StructField("candidateid", T.LongType()),
-    T.StructField("name", T.StringType()), T.StructField("gender", T.StringType()),
-    T.StructField("age", T.IntegerType()), T.StructField("position", T.StringType()),
-    T.StructField("applicationdate", T.StringType()), T.StructField("status", T.StringType()),
-    T.StructField("interviewdate", T.StringType()), T.StructField("offerstatus", T.StringType()),
-    T.StructField("msg_ts", T.TimestampType()), T.StructField(BUCKET, T.LongType()),
-])
+DOCS_SCHEMA = T.StructType(stream.DOCUMENT_SCHEMA.fields + [T.StructField(BUCKET, T.LongType())])
 
 
 class Workspace:
@@ -70,8 +62,7 @@ def candidates_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_candidate_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "land_topic")
     _land(spark, data_dir, ws)
-    return spark.read.parquet(ws.raw).withColumn("msg_partition", F.col("msg_partition").cast("int")) \
-        .select(*stream.MESSAGE_COLUMNS)
+    return read_positions(spark, ws.raw, CANDIDATE_MESSAGES_SCHEMA)
 
 
 def candidate_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +121,7 @@ def score_candidate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = _documents(spark, data_dir, "candidate_scores")
     docs = stream.read_table_stream(spark, ws.docs, DOCS_SCHEMA)
     stream.run_until_caught_up(docs, stream.score(model, ws.out), f"{ws.checkpoints}/score")
-    return spark.read.parquet(ws.out).withColumn("msg_partition", F.col("msg_partition").cast("int")) \
-        .select(*stream.SCORE_COLUMNS)
+    return stream.scores(spark, ws.out)
 
 
 # Reference statements over the candidate_messages and candidates views (DuckDB).

@@ -5,17 +5,31 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hrlake.operators import ml
 from hrlake.sources import topic
-from hrlake.sources.tables import CANDIDATE_MESSAGES_SCHEMA
-from hrlake.streaming.sinks import append_new_positions, path_exists, read_positions, replace_batch
+from hrlake.sources.tables import CANDIDATE_MESSAGES_SCHEMA, CANDIDATES_SCHEMA
+from hrlake.streaming.sinks import append_new_positions, read_positions, replace_batch
 
 MESSAGE_COLUMNS = ["msg_partition", "msg_offset", "key", "value", "msg_ts"]
-DOCUMENT_COLUMNS = ["msg_partition", "msg_offset", "key", *topic.CANDIDATE_COLUMNS, "msg_ts"]
-REJECT_COLUMNS = ["msg_partition", "msg_offset", "key", "value", "reason"]
-SCORE_COLUMNS = ["msg_partition", "msg_offset", "candidateid", "hire_probability", "predicted_hire"]
+DOCUMENT_SCHEMA = T.StructType(
+    [T.StructField("msg_partition", T.IntegerType()), T.StructField("msg_offset", T.LongType()),
+     T.StructField("key", T.StringType())]
+    + [f for f in CANDIDATES_SCHEMA.fields]
+    + [T.StructField("msg_ts", T.TimestampType())])
+REJECT_SCHEMA = T.StructType([
+    T.StructField("msg_partition", T.IntegerType()), T.StructField("msg_offset", T.LongType()),
+    T.StructField("key", T.StringType()), T.StructField("value", T.StringType()),
+    T.StructField("reason", T.StringType())])
+SCORE_SCHEMA = T.StructType([
+    T.StructField("msg_partition", T.IntegerType()), T.StructField("msg_offset", T.LongType()),
+    T.StructField("candidateid", T.LongType()), T.StructField("hire_probability", T.DoubleType()),
+    T.StructField("predicted_hire", T.IntegerType())])
+DOCUMENT_COLUMNS = DOCUMENT_SCHEMA.fieldNames()
+REJECT_COLUMNS = REJECT_SCHEMA.fieldNames()
+SCORE_COLUMNS = SCORE_SCHEMA.fieldNames()
 RECENCY = ("msg_ts", "msg_partition", "msg_offset")
 
 
@@ -130,11 +144,13 @@ def score(model: PipelineModel, scores_path: str):
 
 
 def documents(spark: SparkSession, docs_path: str) -> DataFrame:
-    return read_positions(spark, docs_path, DOCUMENT_COLUMNS)
+    return read_positions(spark, docs_path, DOCUMENT_SCHEMA)
 
 
 def rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
-    if not path_exists(spark, rejects_path):
-        return spark.createDataFrame([], "msg_partition int, msg_offset bigint, key string, value string, reason string")
-    return read_positions(spark, rejects_path, REJECT_COLUMNS)
+    return read_positions(spark, rejects_path, REJECT_SCHEMA)
+
+
+def scores(spark: SparkSession, scores_path: str) -> DataFrame:
+    return read_positions(spark, scores_path, SCORE_SCHEMA)
 

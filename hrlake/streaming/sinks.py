@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 POSITION = ("msg_partition", "msg_offset")
 BUCKET = "offset_bucket"
@@ -53,7 +54,9 @@ def replace_batch(batch: DataFrame, batch_id: int, path: str) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def read_positions(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A position table's rows without its partition helpers, in ``columns`` order."""
-    df = spark.read.parquet(path)
-    return df.withColumn("msg_partition", F.col("msg_partition").cast("int")).select(*columns)
+def read_positions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A position table's rows (``schema`` order) without its partition helpers; empty if nothing was stored."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    full = StructType(schema.fields + [StructField(BUCKET, LongType())])
+    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
