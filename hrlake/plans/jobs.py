@@ -121,3 +121,23 @@ def bi_export(spark: SparkSession, fact: DataFrame, candidates: DataFrame, targe
                                    reader=lambda p=f"{target}/{name}", s=schema: csv.read_csv_text(spark, p, s)))
     return _union(reports)
 
+
+
+def ingest_candidates(spark: SparkSession, candidates: DataFrame, topic_path: str, target: str) -> DataFrame:
+    """Recruitment file -> candidate topic -> documents, surviving restarts.
+
+    Publishes every row with missing text marked, then runs the landing and ingest streams
+    until they have caught up (checkpoints under ``target``). Returns the documents.
+    """
+    from hrlake.sources import topic
+    from hrlake.sources.tables import CANDIDATE_MESSAGES_SCHEMA
+    from hrlake.streaming import candidates as stream
+    from pyspark.sql import types as T
+
+    topic.publish(topic.encode_candidates(cleaning.fill_unknown(candidates)), topic_path)
+    raw, docs, rejects = f"{target}/raw", f"{target}/documents", f"{target}/rejects"
+    stream.run_until_caught_up(stream.read_topic(spark, topic_path), stream.land(raw), f"{target}/checkpoints/land")
+    raw_schema = T.StructType(CANDIDATE_MESSAGES_SCHEMA.fields + [T.StructField("offset_bucket", T.LongType())])
+    stream.run_until_caught_up(stream.read_table_stream(spark, raw, raw_schema), stream.ingest(docs, rejects),
+                               f"{target}/checkpoints/ingest")
+    return stream.documents(spark, docs)

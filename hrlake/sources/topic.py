@@ -38,16 +38,31 @@ def publish(messages: DataFrame, target: str, fmt: str = "parquet", partitions:
     """Write every message and wait until the write has completed.
 
     ``fmt='kafka'`` sends (key, value) to the broker named in ``options`` (topic included);
-    otherwise messages are appended to a Parquet folder, spread over ``partitions`` topic
-    partitions by key hash as a broker would.
+    the broker assigns partitions, offsets and timestamps. Otherwise messages are appended
+    to a Parquet folder the way a broker would store them: a topic partition chosen by key
+    hash, an offset above every stored one (unique and increasing, not necessarily dense)
+    and the publish time.
     """
     if fmt == "kafka":
         messages.select("key", "value").write.format("kafka").options(**(options or {})).save()
         return
-    (messages.withColumn("msg_partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
+    spark = messages.sparkSession
+    base = 0
+    if _exists(spark, target):
+        top = spark.read.parquet(target).agg(F.max("msg_offset")).first()[0]
+        base = 0 if top is None else int(top) + 1
+    (messages.select(F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("msg_partition"),
+                     (F.monotonically_increasing_id() + F.lit(base)).alias("msg_offset"),
+                     "key", "value", F.current_timestamp().alias("msg_ts"))
      .write.mode("append").partitionBy("msg_partition").parquet(target))
 
 
+def _exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Message columns plus the nine candidate columns and ``_reason`` (NULL when accepted).
 

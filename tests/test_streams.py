@@ -38,3 +38,19 @@ def test_stream_scores_cover_accepted_records(spark, odd_dir):
         f"SELECT count(*), count(age) FROM ({streams.ACCEPTED_RECORDS_SQL})").fetchone()
     assert scores.count() == accepted[0]
     assert scores.filter("hire_probability IS NOT NULL").count() == accepted[1]
+
+
+def test_recruitment_file_to_documents_and_rerun(spark, odd_dir):
+    import tempfile
+    from hrlake.plans import jobs
+    from hrlake.sources.tables import read_table
+    root = tempfile.mkdtemp(prefix="ingest-")
+    candidates = read_table(spark, odd_dir, "candidates")
+    docs = jobs.ingest_candidates(spark, candidates, f"{root}/topic", f"{root}/lake")
+    n = candidates.count()
+    assert docs.count() == n
+    assert docs.select("msg_partition", "msg_offset").distinct().count() == n
+    # A second publish of the same rows adds new records; the ingest resumes and stores only them.
+    docs = jobs.ingest_candidates(spark, candidates, f"{root}/topic", f"{root}/lake")
+    assert docs.count() == 2 * n
+    assert docs.filter("name = 'unknown value'").count() == 2 * candidates.filter("name IS NULL").count()
