@@ -7,6 +7,7 @@ runs) and returns a small report read back from what it stored.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,16 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# Independent table writes of one job are submitted as concurrent Spark jobs, so small
+# tables do not wait for each other; each write is still a distributed job.
+PARALLEL_WRITES = 4
+
+
+def _run_all(tasks) -> list:
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 def ingest_staging(spark: SparkSession, sources: dict[str, DataFrame], target: str) -> DataFrame:
     """Stage each source whole under its declared types; rows with a value that cannot take its
     type go to ``<target>/rejects`` with the source and reason.
@@ -66,8 +77,8 @@ def build_warehouse(spark: SparkSession, payroll: DataFrame, training: DataFrame
         "dim_training_review": warehouse.dim_training_review(training, performance),
         "fact_hr": warehouse.fact_hr(payroll, training, performance),
     }
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
+    _run_all([lambda n=name, df=df: df.write.mode("overwrite").parquet(f"{target}/{n}")
+              for name, df in tables.items()])
     stored = {name: spark.read.parquet(f"{target}/{name}") for name in tables}
     keyed = {n: stored[n] for n in ("dim_employee", "dim_employee_salary", "dim_employee_training",
                                     "dim_employee_performance", "dim_training_review", "fact_hr")}
@@ -96,8 +107,8 @@ def build_marts(spark: SparkSession, fact: HrFact, candidates: DataFrame, target
         fact = fact.with_stored_weights()
     computed = {name: fn(fact, day) for name, fn in marts.EMPLOYEE_MARTS.items()}
     computed.update({name: fn(candidates, day) for name, fn in marts.CANDIDATE_MARTS.items()})
-    reports = []
-    for name, mart in computed.items():
+
+    def store(name: str, mart: DataFrame) -> DataFrame:
         path = f"{target}/snapshots/{name}"
         snapshots.write_snapshot(mart, path)
         if publish_url:
@@ -105,9 +116,10 @@ def build_marts(spark: SparkSession, fact: HrFact, candidates: DataFrame, target
         else:
             snapshots.publish_history_files(spark, path, f"{target}/published/{name}")
         stored = snapshots.read_history(spark, path).filter(F.col("date") == F.lit(day).cast("date"))
-        reports.append(stored.agg(F.count(F.lit(1)).alias("row_count"))
-                       .select(F.lit(name).alias("mart"), F.lit(day).cast("date").alias("date"), "row_count"))
-    return _union(reports)
+        return (stored.agg(F.count(F.lit(1)).alias("row_count"))
+                .select(F.lit(name).alias("mart"), F.lit(day).cast("date").alias("date"), "row_count"))
+
+    return _union(_run_all([lambda n=name, m=mart: store(n, m) for name, mart in computed.items()]))
 
 
 def bi_export(spark: SparkSession, fact: DataFrame, candidates: DataFrame, target: str) -> DataFrame:
