@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hrlake.operators.skew import skew_split_join
 from hrlake.session import checkpoint_root
 from hrlake.operators.warehouse import (
     EMPLOYEE_SALARY_COLUMNS, dim_employee_performance, dim_employee_salary, fact_hr)
@@ -100,8 +101,12 @@ class HrFact:
         reviews = (dim_employee_performance(self.performance)
                    .select("employeeid", *REVIEW_PAIR).distinct()
                    .join(trained, "employeeid", "left_semi"))
+        # The reviews are the side that can hold a hot id, so they lead the (salted) join.
+        paired = skew_split_join(reviews, people, "employeeid", "inner")
         # Employees without training, or trained but never reviewed, pair with (NULL, NULL).
-        return people.join(reviews, "employeeid", "left").select(*keys, *REVIEW_PAIR).distinct()
+        unpaired = (people.join(reviews.select("employeeid").distinct(), "employeeid", "left_anti")
+                    .select(*keys, *[F.lit(None).cast(t).alias(c) for c, t in zip(REVIEW_PAIR, ("string", "double"))]))
+        return paired.select(*keys, *REVIEW_PAIR).unionByName(unpaired).distinct()
 
 
 class StoredFact:
