@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hrlake.functions.rounding import share_half_up
-from hrlake.functions.text import iso_date
+from hrlake.functions.text import iso_date, payment_quarter, review_quarter
 
 # Relative standard error of the distinct-count sketch: 2^14 registers give about 0.8%.
 HLL_LG_CONFIG_K = 14
@@ -100,3 +100,52 @@ def payroll_repeated_payments(payroll: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("variants"),
         F.sum(F.col("overtimepay") * F.col("_c")).cast("bigint").alias("total_overtime"))
     return out.filter(F.col("n_rows") >= 2)
+
+
+def employee_tenure(payroll: DataFrame) -> DataFrame:
+    """Per employee: first and last pay date, months and payments, and latest department and title.
+
+    The latest attributes are those of the most recent dated payment (ties broken by the
+    larger department, then title; NULL ranks lowest). ``max_by`` combines per task, so the agency pool's
+    many rows cost one partial row per task.
+    """
+    dated = payroll.filter(F.col("paymentdate").isNotNull())
+    recency = F.struct(F.col("paymentdate"), F.col("department").isNotNull(), F.col("department"),
+                       F.col("position").isNotNull(), F.col("position"))
+    latest = F.max_by(F.struct(F.col("department"), F.col("position")), recency)
+    out = dated.groupBy("employeeid").agg(
+        F.min("paymentdate").alias("first_payment"), F.max("paymentdate").alias("last_payment"),
+        F.countDistinct(F.trunc("paymentdate", "month")).alias("months_paid"),
+        F.count(F.lit(1)).alias("payments"), latest.alias("_latest"))
+    return out.select("employeeid", "first_payment", "last_payment", "months_paid", "payments",
+                      F.col("_latest.department").alias("latest_department"),
+                      F.col("_latest.position").alias("latest_title"))
+
+
+def review_coverage(payroll: DataFrame, performance: DataFrame) -> DataFrame:
+    """Per quarter: employees paid in it, how many of them have a review for it, and the share.
+
+    Review periods written 'YYYY-Qn', 'YYYY Qn' or 'Qn-YYYY' (any case) count; others do not.
+    Both sides are reduced to distinct (employee, quarter) pairs before the join.
+    """
+    paid = (payroll.filter(F.col("paymentdate").isNotNull())
+            .select("employeeid", payment_quarter(F.col("paymentdate")).alias("quarter")).distinct())
+    reviewed = (performance.select("employeeid", review_quarter(F.col("reviewperiod")).alias("quarter"))
+                .filter(F.col("quarter").isNotNull()).distinct().withColumn("_reviewed", F.lit(1)))
+    joined = paid.join(reviewed, ["employeeid", "quarter"], "left")
+    out = joined.groupBy("quarter").agg(F.count(F.lit(1)).alias("paid_employees"),
+                                        F.count("_reviewed").alias("reviewed_employees"))
+    return out.withColumn("coverage", share_half_up("reviewed_employees", "paid_employees", 3))
+
+
+def overtime_share_by_department(payroll: DataFrame) -> DataFrame:
+    """Per department and year: salary and overtime totals and overtime's share of their sum (3 decimals).
+
+    Only rows with both amounts and a pay date count.
+    """
+    rows = payroll.filter(F.col("salary").isNotNull() & F.col("overtimepay").isNotNull()
+                          & F.col("paymentdate").isNotNull())
+    out = rows.groupBy("department", F.year("paymentdate").alias("year")).agg(
+        F.sum("salary").cast("bigint").alias("total_salary"), F.sum("overtimepay").cast("bigint").alias("total_overtime"))
+    return out.withColumn("overtime_share",
+                          share_half_up("total_overtime", F.col("total_salary") + F.col("total_overtime"), 3))

@@ -89,3 +89,52 @@ DUPLICATE_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
     f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
     f"(SELECT COUNT(*) FROM {t}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows"
     for t in SCHEMAS)
+
+
+def employee_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.employee_tenure(read_table(spark, data_dir, "payroll"))
+
+
+def review_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.review_coverage(read_table(spark, data_dir, "payroll"), read_table(spark, data_dir, "performance"))
+
+
+def overtime_share_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.overtime_share_by_department(read_table(spark, data_dir, "payroll"))
+
+
+EMPLOYEE_TENURE_SQL = """
+WITH d AS (SELECT * FROM payroll WHERE paymentdate IS NOT NULL),
+latest AS (SELECT employeeid, department AS latest_department, position AS latest_title FROM d
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY employeeid ORDER BY paymentdate DESC,
+                                      department DESC NULLS LAST, position DESC NULLS LAST) = 1),
+agg AS (SELECT employeeid, MIN(paymentdate) AS first_payment, MAX(paymentdate) AS last_payment,
+               COUNT(DISTINCT date_trunc('month', paymentdate)) AS months_paid, COUNT(*) AS payments
+        FROM d GROUP BY employeeid)
+SELECT agg.*, latest.latest_department, latest.latest_title FROM agg JOIN latest USING (employeeid)"""
+
+REVIEW_COVERAGE_SQL = """
+WITH paid AS (SELECT DISTINCT employeeid, CAST(year(paymentdate) AS VARCHAR) || '-Q' || CAST(quarter(paymentdate) AS VARCHAR) AS quarter
+              FROM payroll WHERE paymentdate IS NOT NULL),
+rv AS (SELECT DISTINCT employeeid,
+         CASE WHEN regexp_full_match(reviewperiod, '\\s*([0-9]{4})[-\\s]?[Qq]([1-4])\\s*')
+              THEN regexp_extract(reviewperiod, '([0-9]{4})[-\\s]?[Qq]([1-4])', 1) || '-Q' || regexp_extract(reviewperiod, '([0-9]{4})[-\\s]?[Qq]([1-4])', 2)
+              WHEN regexp_full_match(reviewperiod, '\\s*[Qq]([1-4])[-\\s]?([0-9]{4})\\s*')
+              THEN regexp_extract(reviewperiod, '[Qq]([1-4])[-\\s]?([0-9]{4})', 2) || '-Q' || regexp_extract(reviewperiod, '[Qq]([1-4])[-\\s]?([0-9]{4})', 1)
+         END AS quarter
+       FROM performance),
+j AS (SELECT p.quarter, COUNT(*) AS paid_employees, COUNT(r.employeeid) AS reviewed_employees
+      FROM paid p LEFT JOIN (SELECT * FROM rv WHERE quarter IS NOT NULL) r
+        ON p.employeeid = r.employeeid AND p.quarter = r.quarter GROUP BY p.quarter)
+SELECT quarter, paid_employees, reviewed_employees,
+       CAST(((2000 * reviewed_employees + paid_employees) // (2 * paid_employees)) AS DOUBLE) / 1000 AS coverage FROM j"""
+
+OVERTIME_SHARE_BY_DEPARTMENT_SQL = """
+WITH t AS (SELECT department, year(paymentdate) AS year, CAST(SUM(salary) AS BIGINT) AS total_salary,
+                  CAST(SUM(overtimepay) AS BIGINT) AS total_overtime
+           FROM payroll WHERE salary IS NOT NULL AND overtimepay IS NOT NULL AND paymentdate IS NOT NULL
+           GROUP BY 1, 2)
+SELECT department, year, total_salary, total_overtime,
+       CASE WHEN total_salary + total_overtime > 0 THEN
+       CAST(((2000 * total_overtime + (total_salary + total_overtime)) // (2 * (total_salary + total_overtime))) AS DOUBLE) / 1000 END AS overtime_share
+FROM t"""

@@ -43,6 +43,9 @@ CASES = [
     (reports.interview_before_application, reports.INTERVIEW_BEFORE_APPLICATION_SQL),
     (reports.payroll_repeated_payments, reports.PAYROLL_REPEATED_PAYMENTS_SQL),
     (reports.duplicate_rows_report, reports.DUPLICATE_ROWS_REPORT_SQL),
+    (reports.employee_tenure, reports.EMPLOYEE_TENURE_SQL),
+    (reports.review_coverage, reports.REVIEW_COVERAGE_SQL),
+    (reports.overtime_share_by_department, reports.OVERTIME_SHARE_BY_DEPARTMENT_SQL),
     (cleaning.fill_unknown, cleaning.FILL_UNKNOWN_SQL),
     (cleaning.drop_incomplete, cleaning.DROP_INCOMPLETE_SQL),
     (cleaning.fill_zero, cleaning.FILL_ZERO_SQL),
