@@ -31,9 +31,11 @@ def _nonnull_count(key: str, n: str = "n"):
 
 
 def _with_share(grouped: DataFrame, places: int, out: str) -> DataFrame:
-    # The grouped frame holds one row per distinct value; its total is taken over those rows.
-    total = F.sum("n").over(Window.partitionBy())
-    return grouped.withColumn(out, share_half_up(F.col("n"), total, places))
+    # The total is an uncorrelated scalar subquery over the grouped rows: no single-task
+    # window and no join; Spark computes it once and inlines the value.
+    total = grouped.agg(F.sum("n")).scalar()
+    return (grouped.withColumn("_total", total)
+            .withColumn(out, share_half_up(F.col("n"), F.col("_total"), places)).drop("_total"))
 
 
 def employee_total(fact, run_date: RunDate) -> DataFrame:
