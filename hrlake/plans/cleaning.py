@@ -35,7 +35,7 @@ def conform_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return good
 
 
-# Reference statements over views named after the input tables.
+# The same results as plain SQL over tables named after the inputs (DuckDB dialect), for tests.
 
 _CANDIDATE_COLUMNS = ("candidateid", "name", "gender", "age", "position", "applicationdate", "status",
                       "interviewdate", "offerstatus")

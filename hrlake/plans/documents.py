@@ -92,7 +92,7 @@ def score_candidate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("doc_id", "hire_probability", "predicted_hire")
 
 
-# Reference statements (DuckDB JSON functions) over the candidate_documents view.
+# The same results as plain SQL with DuckDB JSON functions over candidate_documents, for tests.
 
 def _typed(expr_doc: str, path: str, name: str) -> str:
     t = f"json_type({expr_doc}, '{path}')"

@@ -90,7 +90,7 @@ def preview_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.preview(dim, ["employeeid", "employeename", "gender", "age", "department", "title"])
 
 
-# Reference statements over views named after the input tables.
+# The same results as plain SQL over tables named after the inputs (DuckDB dialect), for tests.
 
 _FACT = f"WITH fact AS ({FACT_HR_SQL})"
 _DATE = f"DATE '{RUN_DATE}'"

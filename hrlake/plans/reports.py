@@ -44,7 +44,7 @@ def payroll_repeated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.payroll_repeated_payments(read_table(spark, data_dir, "payroll"))
 
 
-# Reference statements over views named after the input tables.
+# The same results as plain SQL over tables named after the inputs (DuckDB dialect), for tests.
 
 HEADCOUNT_BY_DEPARTMENT_SQL = """
 SELECT department, COUNT(DISTINCT employeeid) AS employees, COUNT(*) AS payments FROM payroll GROUP BY department"""

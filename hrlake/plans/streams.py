@@ -124,7 +124,7 @@ def score_candidate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.scores(spark, ws.out)
 
 
-# Reference statements over the candidate_messages and candidates views (DuckDB).
+# The same results as plain SQL over the candidate_messages and candidates tables (DuckDB dialect), for tests.
 
 LAND_CANDIDATE_TOPIC_SQL = "SELECT DISTINCT msg_partition, msg_offset, key, value, msg_ts FROM candidate_messages"
 

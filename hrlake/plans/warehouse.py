@@ -73,7 +73,7 @@ def staging_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.staging_types(read_table(spark, data_dir, "payroll"))
 
 
-# Reference statements over views named after the input tables.
+# The same results as plain SQL over tables named after the inputs (DuckDB dialect), for tests.
 
 DIM_EMPLOYEE_SQL = """
 SELECT DISTINCT employeeid, name AS employeename, gender, age, department, position AS title
