@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hrlake.operators.skew import skew_split_join
+from hrlake.operators.skew import hot_keys, skew_split_join
 from hrlake.session import checkpoint_root
 from hrlake.operators.warehouse import (
     EMPLOYEE_SALARY_COLUMNS, dim_employee_performance, dim_employee_salary, fact_hr)
@@ -102,7 +102,10 @@ class HrFact:
                    .select("employeeid", *REVIEW_PAIR).distinct()
                    .join(trained, "employeeid", "left_semi"))
         # The reviews are the side that can hold a hot id, so they lead the (salted) join.
-        paired = skew_split_join(reviews, people, "employeeid", "inner")
+        # Hot ids are found on the raw review ids (one column scan; a superset of the hot
+        # ids after deduplication) rather than by recomputing the derived rows.
+        paired = skew_split_join(reviews, people, "employeeid", "inner",
+                                 hot=hot_keys(self.performance, "employeeid"))
         # Employees without training, or trained but never reviewed, pair with (NULL, NULL).
         unpaired = (people.join(reviews.select("employeeid").distinct(), "employeeid", "left_anti")
                     .select(*keys, *[F.lit(None).cast(t).alias(c) for c, t in zip(REVIEW_PAIR, ("string", "double"))]))
