@@ -45,68 +45,93 @@ def _join_name(prefix: Column, name: Column) -> Column:
     return F.when(prefix == "", name).otherwise(F.concat(prefix, F.lit(SEP), name))
 
 
-def discover_leaves(docs: DataFrame, max_depth: int = 64) -> DataFrame:
-    """(table_name, path, type, n) for every scalar value, plus the raw key paths behind each name.
+def _children(nested: DataFrame) -> DataFrame:
+    """Open one level: object fields keep their table, array elements start a child table.
 
-    One nesting level per pass: objects are opened into their fields, arrays into their
-    elements, scalars are counted. Each pass's frontier is persisted so the next pass
-    does not re-parse the documents; the loop ends when no object or array is left.
+    A child keeps its Variant value only when it is itself an object or array; scalars
+    carry just their type, so long text is never held between passes.
     """
-    frontier = parsed(docs).select(
+    objects = nested.filter(F.col("_t") == OBJECT).select(
+        "table_name", "path", "raw_table", "raw_path",
+        F.explode(F.try_variant_get(F.col("v"), "$", "map<string,variant>")).alias("_k", "_v"))
+    fields = objects.select(
+        "table_name", _join_name(F.col("path"), F.col("_k")).alias("path"), "raw_table",
+        F.concat(F.col("raw_path"), F.array(F.col("_k"))).alias("raw_path"), "_v")
+    arrays = nested.filter(F.col("_t") == ARRAY).select(
+        F.concat(F.col("table_name"), F.lit(SEP),
+                 F.when(F.col("path") == "", F.lit(ELEMENT_PATH)).otherwise(F.col("path"))).alias("table_name"),
+        F.lit("").alias("path"),
+        F.concat(F.col("raw_table"), F.array(F.concat_ws("\u0000", F.col("raw_path")))).alias("raw_table"),
+        F.array().cast("array<string>").alias("raw_path"),
+        F.explode(F.try_variant_get(F.col("v"), "$", "array<variant>")).alias("_v"))
+    both = fields.unionByName(arrays).withColumn("_t", json_type(F.col("_v")))
+    return both.select("table_name", "path", "raw_table", "raw_path", "_t",
+                       F.when(F.col("_t").isin(OBJECT, ARRAY), F.col("_v")).alias("v"))
+
+
+def leaf_counts(docs: DataFrame, max_depth: int = 64) -> list:
+    """Rows of (table_name, path, type, raw_table, raw_path, n) for every scalar value found.
+
+    One nesting level per pass: scalars are counted, objects and arrays are opened. Each
+    pass's frontier is persisted so the next pass does not re-parse the documents, and is
+    released at the end. Only the per-(table, path, type) counts reach the driver; their
+    number is the number of distinct fields, not of documents.
+    """
+    root = parsed(docs).select(
         F.lit(ROOT_TABLE).alias("table_name"), F.lit("").alias("path"),
         F.array().cast("array<string>").alias("raw_table"), F.array().cast("array<string>").alias("raw_path"),
-        F.col("v"))
-    leaves, persisted = [], []
-    for _ in range(max_depth):
-        frontier = frontier.withColumn("_t", json_type(F.col("v"))).persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(frontier)
-        leaves.append(frontier.filter(F.col("_t").isin(*SCALAR_TYPES)).select(
+        json_type(F.col("v")).alias("_t"), F.col("v"))
+    frontier, persisted, counted = root, [], []
+    try:
+        for _ in range(max_depth):
+            frontier = frontier.persist(StorageLevel.MEMORY_AND_DISK)
+            persisted.append(frontier)
+            counted.append(frontier.filter(F.col("_t").isin(*SCALAR_TYPES))
+                           .groupBy("table_name", "path", "raw_table", "raw_path", "_t")
+                           .agg(F.count(F.lit(1)).alias("n")))
+            nested = frontier.filter(F.col("_t").isin(OBJECT, ARRAY))
+            if nested.isEmpty():
+                break
+            frontier = _children(nested)
+        else:
+            raise ValueError(f"documents nest deeper than {max_depth} levels")
+        totals = counted[0]
+        for part in counted[1:]:
+            totals = totals.unionByName(part)
+        return (totals.select(
             "table_name", F.when(F.col("path") == "", F.lit(ELEMENT_PATH)).otherwise(F.col("path")).alias("path"),
-            "raw_table", "raw_path", F.col("_t").alias("type")))
-        nested = frontier.filter(F.col("_t").isin(OBJECT, ARRAY))
-        if nested.isEmpty():
-            break
-        objects = nested.filter(F.col("_t") == OBJECT).select(
-            "table_name", "path", "raw_table", "raw_path",
-            F.explode(F.try_variant_get(F.col("v"), "$", "map<string,variant>")).alias("_k", "_v"))
-        fields = objects.select(
-            "table_name", _join_name(F.col("path"), F.col("_k")).alias("path"), "raw_table",
-            F.concat(F.col("raw_path"), F.array(F.col("_k"))).alias("raw_path"), F.col("_v").alias("v"))
-        arrays = nested.filter(F.col("_t") == ARRAY).select(
-            F.concat(F.col("table_name"), F.lit(SEP),
-                     F.when(F.col("path") == "", F.lit(ELEMENT_PATH)).otherwise(F.col("path"))).alias("table_name"),
-            F.lit("").alias("path"),
-            F.concat(F.col("raw_table"), F.array(F.concat_ws("\u0000", F.col("raw_path")))).alias("raw_table"),
-            F.array().cast("array<string>").alias("raw_path"),
-            F.explode(F.try_variant_get(F.col("v"), "$", "array<variant>")).alias("v"))
-        frontier = fields.unionByName(arrays)
-    else:
-        raise ValueError(f"documents nest deeper than {max_depth} levels")
-    result = leaves[0]
-    for part in leaves[1:]:
-        result = result.unionByName(part)
-    return result
+            F.col("_t").alias("type"), "raw_table", "raw_path", "n").collect())
+    finally:
+        for df in persisted:
+            df.unpersist()
 
 
-def discover_schema(docs: DataFrame, max_depth: int = 64) -> DataFrame:
-    """(table_name, path, type, n): every output table, field path and JSON type, with value counts.
+def check_names(rows) -> None:
+    """Fail when two different key paths would get the same table and column name."""
+    sources: dict[tuple[str, str], set] = {}
+    for r in rows:
+        sources.setdefault((r["table_name"], r["path"]), set()).add((tuple(r["raw_table"]), tuple(r["raw_path"])))
+    clashes = sorted(name for name, raw in sources.items() if len(raw) > 1)
+    if clashes:
+        table, path = clashes[0]
+        raise ValueError(f"two document paths map to the name {table}.{path}")
 
-    Fails when two different key paths map to the same (table_name, path) name.
-    """
-    leaves = discover_leaves(docs, max_depth)
-    counted = leaves.groupBy("table_name", "path", "type", "raw_table", "raw_path").agg(F.count(F.lit(1)).alias("n"))
-    by_name = counted.groupBy("table_name", "path", "type").agg(
-        F.sum("n").cast("bigint").alias("n"),
-        F.countDistinct(F.to_json(F.struct("raw_table", "raw_path"))).alias("_sources"))
-    return by_name.select(
-        "table_name", "path", "type",
-        F.when(F.col("_sources") > 1,
-               F.raise_error(F.concat(F.lit("two document paths map to the name "), F.col("table_name"),
-                                      F.lit("."), F.col("path")))).otherwise(F.col("n")).cast("bigint").alias("n"))
-
-
-def root_columns(schema_rows: list[tuple[str, str, str]]) -> list[tuple[str, list[str], str]]:
-    """(column name, key path, type) for the root table's scalar fields, with mixed fields split by type."""
+
+def discover_schema(docs: DataFrame, max_depth: int = 64) -> DataFrame:
+    """(table_name, path, type, n): every output table, field path and JSON type, with value counts."""
+    rows = leaf_counts(docs, max_depth)
+    check_names(rows)
+    totals: dict[tuple[str, str, str], int] = {}
+    for r in rows:
+        key = (r["table_name"], r["path"], r["type"])
+        totals[key] = totals.get(key, 0) + r["n"]
+    schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("path", T.StringType()),
+                           T.StructField("type", T.StringType()), T.StructField("n", T.LongType())])
+    return docs.sparkSession.createDataFrame([(*k, n) for k, n in sorted(totals.items())], schema)
+
+
+def root_columns(schema_rows: list[tuple[str, list[str], str]]) -> list[tuple[str, list[str], str]]:
+    """(column name, key path, type) for a table's scalar fields, with mixed fields split by type."""
     types: dict[tuple[str, tuple[str, ...]], set[str]] = {}
     for name, raw_path, kind in schema_rows:
         types.setdefault((name, tuple(raw_path)), set()).add(kind)
@@ -119,12 +144,9 @@ def root_columns(schema_rows: list[tuple[str, str, str]]) -> list[tuple[str, lis
 
 def flatten_root(docs: DataFrame, max_depth: int = 64) -> DataFrame:
     """One row per document with one column per discovered root path (and type, when mixed)."""
-    leaves = discover_leaves(docs, max_depth).filter(F.col("table_name") == ROOT_TABLE)
-    shapes = leaves.select("path", "raw_path", "type").distinct().collect()
-    cols = root_columns([(r["path"], r["raw_path"], r["type"]) for r in shapes])
-    names = [c[0] for c in cols]
-    if len(set(names)) != len(names):
-        raise ValueError("two document paths map to the same column name")
+    rows = [r for r in leaf_counts(docs, max_depth) if r["table_name"] == ROOT_TABLE]
+    check_names(rows)
+    cols = root_columns([(r["path"], r["raw_path"], r["type"]) for r in rows])
     v = F.col("v")
     return parsed(docs).select("doc_id", *[field_of_type(v, json_path(raw), kind).alias(name)
                                           for name, raw, kind in cols])
@@ -222,10 +244,10 @@ def child_tables(docs: DataFrame, max_depth: int = 64) -> dict[str, DataFrame]:
     A child table row is one array element: doc_id, the positions of its enclosing
     elements (``<array>_pos``), its own ``pos``, then its typed fields.
     """
-    leaves = discover_leaves(docs, max_depth)
-    shapes = leaves.select("table_name", "raw_table", "path", "raw_path", "type").distinct().collect()
+    rows = leaf_counts(docs, max_depth)
+    check_names(rows)
     tables: dict[str, dict] = {}
-    for r in shapes:
+    for r in rows:
         entry = tables.setdefault(r["table_name"], {"raw_table": list(r["raw_table"]), "rows": []})
         entry["rows"].append((r["path"], list(r["raw_path"]), r["type"]))
     out = {}
