@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hrlake.operators import ml
 from hrlake.sources import topic
 from hrlake.sources.tables import CANDIDATE_MESSAGES_SCHEMA, CANDIDATES_SCHEMA
-from hrlake.streaming.sinks import append_new_positions, read_positions, replace_batch
+from hrlake.streaming.sinks import append_new_positions, read_log, read_positions, replace_batch
 
 MESSAGE_COLUMNS = ["msg_partition", "msg_offset", "key", "value", "msg_ts"]
 DOCUMENT_SCHEMA = T.StructType(
@@ -111,8 +111,8 @@ def newest_per_candidate(docs: DataFrame) -> DataFrame:
 
 def current_state(spark: SparkSession, log_path: str) -> DataFrame:
     """The keyed table: for each candidate, the newest record across all logged batches."""
-    log = spark.read.parquet(log_path).drop("batch_id")
-    latest = newest_per_candidate(log.withColumn("msg_partition", F.col("msg_partition").cast("int")))
+    log = read_log(spark, log_path, DOCUMENT_SCHEMA).drop("batch_id")
+    latest = newest_per_candidate(log)
     return latest.select(*topic.CANDIDATE_COLUMNS, F.col("msg_ts").alias("updated_at"))
 
 
@@ -123,9 +123,10 @@ def running_counts(key: str, log_path: str):
     return handle
 
 
-def latest_counts(spark: SparkSession, log_path: str, key: str) -> DataFrame:
+def latest_counts(spark: SparkSession, log_path: str, key: str, key_type: T.DataType | None = None) -> DataFrame:
     """Each key's count as of the last batch that updated it."""
-    log = spark.read.parquet(log_path)
+    key_type = key_type or DOCUMENT_SCHEMA[key].dataType
+    log = read_log(spark, log_path, T.StructType([T.StructField(key, key_type), T.StructField("n", T.LongType())]))
     last = log.groupBy(key).agg(F.max_by(F.col("n"), F.col("batch_id")).alias("n"))
     return last.select(key, F.col("n").cast("bigint"))
 

@@ -42,11 +42,21 @@ def append_new_positions(batch: DataFrame, path: str, bucket_width: int = BUCKET
         # Read only the (partition, bucket) folders this batch can collide with.
         wanted = reduce(lambda a, b: a | b, [
             (F.col("msg_partition") == r["msg_partition"]) & (F.col(BUCKET) == r[BUCKET]) for r in touched])
-        stored = spark.read.parquet(path).filter(wanted).select("msg_partition", BUCKET, "msg_offset")
+        # An explicit schema also reads a table whose earlier batches stored no rows.
+        stored = (spark.read.schema(rows.schema).parquet(path).filter(wanted)
+                  .select("msg_partition", BUCKET, "msg_offset"))
         rows = rows.join(stored, ["msg_partition", BUCKET, "msg_offset"], "left_anti")
     rows.write.mode("append").partitionBy("msg_partition", BUCKET).parquet(path)
 
 
+def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A per-batch log with its ``batch_id``; empty when no batch has stored rows yet."""
+    full = StructType(schema.fields + [StructField("batch_id", LongType())])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
+
+
 def replace_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     """Write the batch under its own ``batch_id`` partition, replacing an earlier attempt."""
     (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

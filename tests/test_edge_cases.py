@@ -216,3 +216,27 @@ def test_factorized_marts_equal_marts_over_the_materialized_fact(spark, p, t, r)
         assert rows_of(mart(factorized, DAY)) == rows_of(mart(stored, DAY)), name
     assert rows_of(marts.rating_by_title(factorized)) == rows_of(marts.rating_by_title(stored))
     assert rows_of(marts.age_band_by_department(factorized)) == rows_of(marts.age_band_by_department(stored))
+
+
+def test_late_record_never_replaces_newer_state(spark):
+    # Made-up topic records for one candidate: the newer one lands first, a late older one after.
+    value = ('{{"CandidateID": 7, "Name": "N", "Gender": "{g}", "Age": 30, "Position": "Dev", '
+             '"ApplicationDate": "2024-01-01", "Status": "{s}", "InterviewDate": null, "OfferStatus": null}}')
+    root = tempfile.mkdtemp(prefix="state-")
+    newer = [_message(0, 5, "7", value.format(g="F", s="Interviewed"), 30)]
+    older = [_message(1, 9, "7", value.format(g="M", s="Applied"), 10), _message(1, 10, "8", None, 11)]
+    spark.createDataFrame(newer, CANDIDATE_MESSAGES_SCHEMA).write.parquet(f"{root}/raw/msg_partition=0/offset_bucket=0")
+    spark.createDataFrame(older, CANDIDATE_MESSAGES_SCHEMA).write.parquet(f"{root}/raw/msg_partition=1/offset_bucket=0")
+    from hrlake.plans.streams import DOCS_SCHEMA, RAW_SCHEMA
+    raw = stream.read_table_stream(spark, f"{root}/raw", RAW_SCHEMA, max_files_per_trigger=1)
+    stream.run_until_caught_up(raw, stream.ingest(f"{root}/docs", f"{root}/rejects"), f"{root}/ck/ingest")
+    docs = stream.read_table_stream(spark, f"{root}/docs", DOCS_SCHEMA, max_files_per_trigger=1)
+    stream.run_until_caught_up(docs, stream.latest_state(f"{root}/state"), f"{root}/ck/state")
+    state = stream.current_state(spark, f"{root}/state").collect()
+    assert [(r["candidateid"], r["gender"], r["status"]) for r in state] == [(7, "F", "Interviewed")]
+    counts = stream.count_stream(stream.read_table_stream(spark, f"{root}/docs", DOCS_SCHEMA, max_files_per_trigger=1),
+                                 "gender")
+    stream.run_until_caught_up(counts, stream.running_counts("gender", f"{root}/counts"), f"{root}/ck/counts",
+                               output_mode="update")
+    assert sorted(map(tuple, stream.latest_counts(spark, f"{root}/counts", "gender").collect())) == [("F", 1), ("M", 1)]
+    assert stream.rejects(spark, f"{root}/rejects").first()["reason"] == "value is NULL"
