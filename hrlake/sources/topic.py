@@ -24,13 +24,41 @@ TEXT_FIELDS = tuple(f for f, _ in VALUE_FIELDS if f not in ("CandidateID", "Age"
 CANDIDATE_COLUMNS = tuple(c for _, c in VALUE_FIELDS)
 
 
-def encode_candidates(candidates: DataFrame) -> DataFrame:
-    """(key, value) per candidate row: id as text, the nine fields as JSON, NULL text marked."""
+def _value_struct() -> Column:
     def text(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(UNKNOWN_VALUE))
-    fields = [F.col(c).alias(f) if f in ("CandidateID", "Age") else text(c).alias(f) for f, c in VALUE_FIELDS]
+    return F.struct(*[F.col(c).alias(f) if f in ("CandidateID", "Age") else text(c).alias(f) for f, c in VALUE_FIELDS])
+
+
+def encode_candidates(candidates: DataFrame) -> DataFrame:
+    """(key, value) per candidate row: id as text, the nine fields as JSON, NULL text marked."""
     return candidates.select(F.col("candidateid").cast("string").alias("key"),
-                             F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("value"))
+                             F.to_json(_value_struct(), {"ignoreNullFields": "false"}).alias("value"))
+
+
+def encode_candidates_avro(candidates: DataFrame, avro_schema: str, schema_id: int | None = None) -> DataFrame:
+    """(key, value) with the value as Avro binary under ``avro_schema`` (needs the spark-avro package).
+
+    With ``schema_id`` the value gets a schema-registry frame: a zero magic byte and the
+    4-byte big-endian schema id before the Avro body.
+    """
+    from pyspark.sql.avro.functions import to_avro
+    body = to_avro(_value_struct(), avro_schema)
+    if schema_id is not None:
+        header = F.unhex(F.lit("00" + format(schema_id, "08x")))
+        body = F.concat(header, body)
+    return candidates.select(F.col("candidateid").cast("string").alias("key"), body.alias("value"))
+
+
+def decode_avro_values(messages: DataFrame, avro_schema: str, framed: bool = True) -> DataFrame:
+    """Turn Avro message values back into JSON text so ``decode`` applies the same acceptance rules.
+
+    Undecodable values become NULL (PERMISSIVE mode) and are then rejected as such.
+    """
+    from pyspark.sql.avro.functions import from_avro
+    body = F.expr("substring(value, 6)") if framed else F.col("value")
+    record = from_avro(body, avro_schema, {"mode": "PERMISSIVE"})
+    return messages.withColumn("value", F.to_json(record, {"ignoreNullFields": "false"}))
 
 
 def publish(messages: DataFrame, target: str, fmt: str = "parquet", partitions: int = 8,

@@ -48,6 +48,21 @@ def read_topic(spark: SparkSession, folder: str, file_glob: str | None = None,
     return reader.parquet(folder)
 
 
+def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic_name: str,
+                     options: dict[str, str] | None = None) -> DataFrame:
+    """The topic on a Kafka broker as a stream from its earliest record, in the five topic columns.
+
+    Needs the spark-sql-kafka package. Keys and values are read as UTF-8 text (JSON values);
+    Avro values go through ``topic.decode_avro_values`` first.
+    """
+    stream = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic_name).option("startingOffsets", "earliest")
+              .options(**(options or {})).load())
+    return stream.select(F.col("partition").cast("int").alias("msg_partition"), F.col("offset").alias("msg_offset"),
+                         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+                         F.col("timestamp").alias("msg_ts"))
+
+
 def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
