@@ -32,13 +32,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="output folder of a query")
     parser.add_argument("--run-date", help="run date of build-marts (default: today)")
     parser.add_argument("--master", help="Spark master (default: from the environment)")
+    parser.add_argument("--format", default="parquet", choices=["parquet", "csv"],
+                        help="format of the HR exports read by ingest-staging")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
     def table(name: str):
         return read_table(spark, args.data_dir, name)
     if args.job == "ingest-staging":
-        report = jobs.ingest_staging(spark, {n: table(n) for n in HR_SOURCES}, args.target)
+        report = jobs.ingest_staging(spark, jobs.read_exports(spark, args.data_dir, args.format, HR_SOURCES),
+                                     args.target)
     elif args.job == "build-warehouse":
         report = jobs.build_warehouse(spark, table("payroll"), table("training"), table("performance"), args.target)
     elif args.job == "build-marts":

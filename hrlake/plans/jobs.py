@@ -40,6 +40,18 @@ def _run_all(tasks) -> list:
         return list(pool.map(lambda task: task(), tasks))
 
 
+def read_exports(spark: SparkSession, folder: str, fmt: str = "parquet",
+                 names: tuple[str, ...] = ("payroll", "performance", "training")) -> dict[str, DataFrame]:
+    """The HR exports of a folder: ``<name>.parquet`` tables, or ``<name>.csv`` files with a header.
+
+    CSV columns are read as text (null tokens become NULL) so that ``ingest_staging`` can
+    quarantine values that do not fit their declared type instead of failing the read.
+    """
+    if fmt == "csv":
+        return {n: csv.read_csv_text(spark, f"{folder.rstrip('/')}/{n}.csv", SCHEMAS[n]) for n in names}
+    return {n: spark.read.parquet(f"{folder.rstrip('/')}/{n}.parquet") for n in names}
+
+
 def ingest_staging(spark: SparkSession, sources: dict[str, DataFrame], target: str) -> DataFrame:
     """Stage each source whole under its declared types; rows with a value that cannot take its
     type go to ``<target>/rejects`` with the source and reason.

@@ -123,3 +123,20 @@ def test_staging_rejects_values_that_cannot_take_their_type(spark):
     assert (report["rows_read"], report["rows_loaded"], report["rows_rejected"]) == (2, 1, 1)
     reason = spark.read.parquet(f"{target}/rejects").first()["reason"]
     assert "age" in reason
+
+
+def test_csv_exports_stage_with_quarantine(spark, odd_dir):
+    folder = tempfile.mkdtemp(prefix="exports-")
+    for name in ("payroll", "performance", "training"):
+        csv.write_csv(read_table(spark, odd_dir, name), f"{folder}/{name}.csv")
+    # A made-up broken export row: an age that is not a number.
+    broken = spark.createDataFrame([("1", "X", "F", "old", "Ops", "Clerk", "1", "2", "2024-01-31")],
+                                   ",".join(f"{c} string" for c in read_table(spark, odd_dir, "payroll").columns))
+    csv.write_csv(broken, f"{folder}/extra")
+    exports = jobs.read_exports(spark, folder, "csv")
+    exports["payroll"] = exports["payroll"].unionByName(csv.read_csv_text(spark, f"{folder}/extra",
+                                                                          exports["payroll"].schema))
+    report = {r["source"]: r for r in jobs.ingest_staging(spark, exports, tempfile.mkdtemp(prefix="stage-")).collect()}
+    n = duck(odd_dir).execute("SELECT count(*) FROM payroll").fetchone()[0]
+    assert (report["payroll"]["rows_read"], report["payroll"]["rows_rejected"]) == (n + 1, 1)
+    assert report["training"]["rows_rejected"] == 0 and report["performance"]["rows_rejected"] == 0
