@@ -70,6 +70,14 @@ class HrFact:
             (F.col("_t") * F.coalesce(F.col("_nr"), F.lit(0))).alias("_rated"),
             (F.col("_t") * F.col("_sr")).alias("_rating_sum"))
 
+    def pairing_counts(self) -> DataFrame:
+        """Rows per employeeid of the training-and-review pairing: t * max(1, r) (NULL ids: t)."""
+        trainings = self.training.groupBy("employeeid").agg(F.count(F.lit(1)).alias("_t"))
+        reviews = self.performance.groupBy("employeeid").agg(F.count(F.lit(1)).alias("_r"))
+        joined = trainings.join(reviews, "employeeid", "left")
+        return joined.select("employeeid", (F.col("_t") * F.greatest(F.coalesce(F.col("_r"), F.lit(0)), F.lit(1)))
+                             .cast("bigint").alias("n"))
+
     def _weighted(self, keys: list[str], derive: dict[str, Column] | None) -> DataFrame:
         base = self.payroll_rows()
         for name, expr in (derive or {}).items():

@@ -50,7 +50,8 @@ def fact_hr(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL or repeated employeeid per warehouse table whose declared key is employeeid.
 
-    The fact's per-id row counts come from the factorized fact, without the fan-out.
+    The per-id row counts of the pairing and the fact come from per-employee counts
+    (t * max(1, r) and p * that), without materializing either fan-out.
     """
     payroll, training, performance = _hr(spark, data_dir)
     fact = HrFact(payroll, training, performance)
@@ -59,14 +60,15 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         "dim_employee_salary": warehouse.dim_employee_salary(payroll),
         "dim_employee_training": warehouse.dim_employee_training(training),
         "dim_employee_performance": warehouse.dim_employee_performance(performance),
-        "dim_training_review": warehouse.dim_training_review(training, performance),
     }
     report = keys.key_report(tables)
-    fact_counts = fact.row_counts(["employeeid"])
-    fact_report = (fact_counts.filter(fact_counts.employeeid.isNull() | (fact_counts.n > 1))
-                   .selectExpr("'fact_hr' AS table_name", "CAST(employeeid AS BIGINT) AS employeeid",
-                               "n AS row_count"))
-    return report.unionByName(fact_report)
+    # The two fan-out tables are counted per id without building them.
+    for name, counts in (("dim_training_review", fact.pairing_counts()),
+                         ("fact_hr", fact.row_counts(["employeeid"]))):
+        report = report.unionByName(
+            counts.filter(counts.employeeid.isNull() | (counts.n > 1))
+            .selectExpr(f"'{name}' AS table_name", "CAST(employeeid AS BIGINT) AS employeeid", "n AS row_count"))
+    return report
 
 
 def staging_types(spark: SparkSession, data_dir: str) -> DataFrame:
