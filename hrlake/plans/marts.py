@@ -12,57 +12,57 @@ from hrlake.plans.warehouse import DIM_EMPLOYEE_SQL, FACT_HR_SQL
 from hrlake.sources.tables import read_table
 
 
-def hr_fact(spark: SparkSession, data_dir: str) -> HrFact:
+def _hr_fact(spark: SparkSession, data_dir: str) -> HrFact:
     return HrFact(read_table(spark, data_dir, "payroll"), read_table(spark, data_dir, "training"),
                   read_table(spark, data_dir, "performance"))
 
 
 def employee_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.employee_total(hr_fact(spark, data_dir), RUN_DATE)
+    return marts.employee_total(_hr_fact(spark, data_dir), RUN_DATE)
 
 
 def employees_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.employees_by_age(hr_fact(spark, data_dir), RUN_DATE)
+    return marts.employees_by_age(_hr_fact(spark, data_dir), RUN_DATE)
 
 
 def employee_average_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.employee_average_age(hr_fact(spark, data_dir), RUN_DATE)
+    return marts.employee_average_age(_hr_fact(spark, data_dir), RUN_DATE)
 
 
 def employees_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.employees_by_age_band(hr_fact(spark, data_dir), RUN_DATE)
+    return marts.employees_by_age_band(_hr_fact(spark, data_dir), RUN_DATE)
 
 
 def employee_gender_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.employee_gender_ratio(hr_fact(spark, data_dir), RUN_DATE)
+    return marts.employee_gender_ratio(_hr_fact(spark, data_dir), RUN_DATE)
 
 
 def employee_department_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.employee_department_ratio(hr_fact(spark, data_dir), RUN_DATE)
+    return marts.employee_department_ratio(_hr_fact(spark, data_dir), RUN_DATE)
 
 
 def job_title_pay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.job_title_pay(hr_fact(spark, data_dir), RUN_DATE)
+    return marts.job_title_pay(_hr_fact(spark, data_dir), RUN_DATE)
 
 
 def top_salary_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.top_salary_by_title(hr_fact(spark, data_dir), RUN_DATE)
+    return marts.top_salary_by_title(_hr_fact(spark, data_dir), RUN_DATE)
 
 
 def performance_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.performance_by_title(hr_fact(spark, data_dir), RUN_DATE)
+    return marts.performance_by_title(_hr_fact(spark, data_dir), RUN_DATE)
 
 
 def top_overtime(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.top_overtime(hr_fact(spark, data_dir), RUN_DATE)
+    return marts.top_overtime(_hr_fact(spark, data_dir), RUN_DATE)
 
 
 def age_band_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.age_band_by_department(hr_fact(spark, data_dir))
+    return marts.age_band_by_department(_hr_fact(spark, data_dir))
 
 
 def rating_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.rating_by_title(hr_fact(spark, data_dir))
+    return marts.rating_by_title(_hr_fact(spark, data_dir))
 
 
 def candidate_total(spark: SparkSession, data_dir: str) -> DataFrame:
