@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hrlake.operators.skew import hot_keys, skew_split_join
 from hrlake.session import checkpoint_root
 from hrlake.operators.warehouse import (
-    EMPLOYEE_SALARY_COLUMNS, dim_employee_performance, dim_employee_salary, fact_hr)
+    EMPLOYEE_SALARY_COLUMNS, dim_employee_performance, dim_employee_salary, fact_hr, pairing_counts)
 
 REVIEW_PAIR = ("trainingreview", "trainingrating")
 
@@ -72,11 +72,7 @@ class HrFact:
 
     def pairing_counts(self) -> DataFrame:
         """Rows per employeeid of the training-and-review pairing: t * max(1, r) (NULL ids: t)."""
-        trainings = self.training.groupBy("employeeid").agg(F.count(F.lit(1)).alias("_t"))
-        reviews = self.performance.groupBy("employeeid").agg(F.count(F.lit(1)).alias("_r"))
-        joined = trainings.join(reviews, "employeeid", "left")
-        return joined.select("employeeid", (F.col("_t") * F.greatest(F.coalesce(F.col("_r"), F.lit(0)), F.lit(1)))
-                             .cast("bigint").alias("n"))
+        return pairing_counts(self.training, self.performance)
 
     def _weighted(self, keys: list[str], derive: dict[str, Column] | None) -> DataFrame:
         base = self.payroll_rows()
@@ -112,8 +108,9 @@ class HrFact:
         # The reviews are the side that can hold a hot id, so they lead the (salted) join.
         # Hot ids are found on the raw review ids (one column scan; a superset of the hot
         # ids after deduplication) rather than by recomputing the derived rows.
+        # The people side holds one row per (id, department, title), so it cannot be hot.
         paired = skew_split_join(reviews, people, "employeeid", "inner",
-                                 hot=hot_keys(self.performance, "employeeid"))
+                                 hot=hot_keys(self.performance, "employeeid"), hot_right=[])
         # Employees without training, or trained but never reviewed, pair with (NULL, NULL).
         unpaired = (people.join(reviews.select("employeeid").distinct(), "employeeid", "left_anti")
                     .select(*keys, *[F.lit(None).cast(t).alias(c) for c, t in zip(REVIEW_PAIR, ("string", "double"))]))

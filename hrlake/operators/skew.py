@@ -1,15 +1,19 @@
 """Joins that stay balanced when a few keys hold a large share of the rows.
 
-Payroll carries a catch-all id (agency pool staff) that can hold a tenth or more of all rows.
-A plain sort-merge join sends every row of that id to one task. Here the rows of such hot
-keys are spread over ``buckets`` salt values, chosen by a hash of the whole row so a retried
-task rebuilds exactly the same split, and the other side's rows for those keys are copied
-into every bucket. Cold keys keep salt 0 and join as usual.
+Payroll carries a catch-all id (agency pool staff) that can hold a tenth or more of all rows,
+and any id may be just as hot among trainings or reviews. A plain sort-merge join sends all
+rows of a key to one task. Here each key that is hot on one side has that side's rows
+spread over ``buckets`` salt values, chosen by a hash of the whole row (so a retried task
+rebuilds exactly the same split), while the other side's rows for the key are copied into
+every bucket. Every matching pair then meets in exactly one bucket. Cold keys keep salt 0.
+
+A left join is the salted inner join plus the left rows whose key has no match (a salted
+anti-join), so a hot key on either side never lands in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 32
@@ -33,25 +37,47 @@ def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE, min_
     return [r[0] for r in rows]
 
 
+def _salt(df: DataFrame, key: str, spread: list, copied: list, buckets: int) -> DataFrame:
+    """Add ``_salt``: a row hash bucket for keys in ``spread``, every bucket for keys in ``copied``."""
+    salt: Column = F.array(F.lit(0).cast("bigint"))
+    if copied:
+        salt = F.when(F.col(key).isin(copied), F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))) \
+            .otherwise(salt)
+    if spread:
+        row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
+        salt = F.when(F.col(key).isin(spread), F.array(row_hash)).otherwise(salt)
+    return df.withColumn("_salt", F.explode(salt))
+
+
+def _salted(left: DataFrame, right: DataFrame, key: str, how: str, hot_left: list, hot_right: list,
+            buckets: int) -> DataFrame:
+    joined = _salt(left, key, hot_left, hot_right, buckets).join(
+        _salt(right, key, hot_right, hot_left, buckets), [key, "_salt"], how)
+    return joined.drop("_salt")
+
+
 def skew_split_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
                     buckets: int = DEFAULT_BUCKETS, hot_share: float = DEFAULT_HOT_SHARE,
-                    hot: list | None = None) -> DataFrame:
-    """``left.join(right, key, how)`` with the hot keys of ``left`` split over ``buckets`` tasks.
+                    hot: list | None = None, hot_right: list | None = None) -> DataFrame:
+    """``left.join(right, key, how)`` for 'inner' or 'left' with hot keys of either side split over tasks.
 
-    Supports 'inner' and 'left' joins (every left row keeps exactly one salt, and each hot
-    right row exists once per salt, so the matches are unchanged).
+    ``hot`` and ``hot_right`` may be given (e.g. found on a cheaper source of the same ids);
+    otherwise they are detected with ``hot_keys``.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_split_join supports inner and left joins")
     if hot is None:
         hot = hot_keys(left, key, hot_share)
-    if not hot or buckets <= 1:
+    if hot_right is None:
+        hot_right = hot_keys(right, key, hot_share)
+    hot_right = [k for k in hot_right if k not in set(hot)]
+    if buckets <= 1 or (not hot and not hot_right):
         return left.join(right, key, how)
-    is_hot = F.col(key).isin(hot)
-    salted_left = left.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets)))
-        .otherwise(F.lit(0)))
-    salted_right = right.withColumn(
-        "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1)))
-                           .otherwise(F.array(F.lit(0).cast("bigint")))))
-    return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")
+    if how == "inner" or not hot_right:
+        # Salting only the left side keeps left-join semantics: each left row sits in one bucket.
+        return _salted(left, right, key, how, hot, hot_right, buckets)
+    matched = _salted(left, right, key, "inner", hot, hot_right, buckets)
+    right_keys = right.select(key).distinct()
+    unmatched = _salted(left, right_keys, key, "left_anti", hot, [], buckets)
+    filler = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
+    return matched.unionByName(unmatched.select(*left.columns, *filler))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hrlake.operators.keys import with_dense_key
-from hrlake.operators.skew import skew_split_join
+from hrlake.operators.skew import DEFAULT_HOT_SHARE, skew_split_join
 
 EMPLOYEE_SALARY_COLUMNS = ("employeeid", "employeename", "gender", "age", "department", "title",
                            "employeesalary", "bonusovertime", "salarydate")
@@ -64,18 +64,41 @@ def dim_training_review(training: DataFrame, performance: DataFrame, **skew) ->
     """Each training enrolment paired with every review of the same employee (left join on id).
 
     Reviews of employees without training are dropped, as the pairing starts from training.
+    Ids that are hot among enrolments or among reviews are split across tasks.
     """
     left = dim_employee_training(training)
     right = dim_employee_performance(performance).drop("employeename")
     return skew_split_join(left, right, "employeeid", "left", **skew).select(*TRAINING_COLUMNS, *REVIEW_COLUMNS)
 
 
+def pairing_counts(training: DataFrame, performance: DataFrame) -> DataFrame:
+    """Rows per employeeid of the training-and-review pairing: t * max(1, r) (NULL ids: t)."""
+    trainings = training.groupBy("employeeid").agg(F.count(F.lit(1)).alias("_t"))
+    reviews = performance.groupBy("employeeid").agg(F.count(F.lit(1)).alias("_r"))
+    return trainings.join(reviews, "employeeid", "left").select(
+        "employeeid", (F.col("_t") * F.greatest(F.coalesce(F.col("_r"), F.lit(0)), F.lit(1))).cast("bigint").alias("n"))
+
+
+def hot_pairing_ids(training: DataFrame, performance: DataFrame, hot_share: float = DEFAULT_HOT_SHARE) -> list:
+    """Ids holding at least ``hot_share`` of the pairing's rows, from per-employee counts.
+
+    The pairing itself is never built for this; at most 1 / hot_share ids qualify.
+    """
+    counts = pairing_counts(training, performance).filter(F.col("employeeid").isNotNull())
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    if total == 0:
+        return []
+    return [r[0] for r in counts.filter(F.col("n") >= max(1, int(total * hot_share))).select("employeeid").collect()]
+
+
 def fact_hr(payroll: DataFrame, training: DataFrame, performance: DataFrame, **skew) -> DataFrame:
     """Each payment joined with every training-and-review pair of the same employee.
 
-    The hot payroll ids are split across tasks (see ``skew_split_join``). The fan-out is
-    p x t x max(1, r) rows per employee; marts that only count or dedupe should use
-    ``hrlake.operators.fact.HrFact`` instead of materializing it.
+    Ids that are hot among payments or among pairs are split across tasks (see
+    ``skew_split_join``). The fan-out is p x t x max(1, r) rows per employee; marts that
+    only count or dedupe should use ``hrlake.operators.fact.HrFact`` instead.
     """
     pairs = dim_training_review(training, performance, **skew).drop("employeename")
-    return skew_split_join(dim_employee_salary(payroll), pairs, "employeeid", "left", **skew).select(*FACT_COLUMNS)
+    hot_pairs = hot_pairing_ids(training, performance, skew.get("hot_share", DEFAULT_HOT_SHARE))
+    return skew_split_join(dim_employee_salary(payroll), pairs, "employeeid", "left", hot_right=hot_pairs,
+                           **skew).select(*FACT_COLUMNS)

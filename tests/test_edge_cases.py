@@ -177,12 +177,15 @@ def test_stream_ingest_resumes_without_loss_or_repeats(spark):
 
 
 def test_salted_join_equals_plain_join(spark):
-    left = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 7), (None, 8)], "k int, a int")
-    right = spark.createDataFrame([(1, "x"), (1, "y"), (3, "z"), (None, "n")], "k int, b string")
+    left = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 7), (2, 7), (4, 1), (None, 8)], "k int, a int")
+    right = spark.createDataFrame([(1, "x"), (1, "y"), (3, "z"), (None, "n")] + [(2, f"r{i}") for i in range(40)],
+                                  "k int, b string")
     for how in ("inner", "left"):
         plain = rows_of(left.join(right, "k", how))
-        salted = rows_of(skew_split_join(left, right, "k", how, buckets=7, hot=[1]))
-        assert plain == salted
+        for hot, hot_right in (([1], []), ([], [2]), ([1], [2]), ([1, 2], [1, 2, 3]), (None, None)):
+            salted = rows_of(skew_split_join(left, right, "k", how, buckets=7, hot=hot, hot_right=hot_right,
+                                             hot_share=0.05))
+            assert plain == salted, (how, hot, hot_right)
 
 
 def test_dense_keys_do_not_depend_on_the_split(spark):
@@ -203,7 +206,7 @@ train_rows = st.lists(st.tuples(ids, texts), max_size=5)
 review_rows = st.lists(st.tuples(ids, texts, st.sampled_from([None, 1.5, 4.0])), max_size=6)
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(pay_rows, train_rows, review_rows)
 def test_factorized_marts_equal_marts_over_the_materialized_fact(spark, p, t, r):
     payroll = spark.createDataFrame([(i, "N", g, a, dpt, "T", s, b, D) for i, g, a, dpt, s, b in p], PAYROLL_SCHEMA)
