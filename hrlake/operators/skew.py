@@ -6,6 +6,9 @@ rows of a key to one task. Here each key that is hot on one side has that side's
 spread over ``buckets`` salt values, chosen by a hash of the whole row (so a retried task
 rebuilds exactly the same split), while the other side's rows for the key are copied into
 every bucket. Every matching pair then meets in exactly one bucket. Cold keys keep salt 0.
+The number of buckets of a key grows with its row count (about ``rows_per_bucket`` rows
+per task, at least ``buckets``, at most ``max_buckets``), so a key holding a third of a
+very large table is still cut into task-sized pieces.
 
 A left join is the salted inner join plus the left rows whose key has no match (a salted
 anti-join), so a hot key on either side never lands in a single task.
@@ -18,51 +21,67 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 32
 DEFAULT_HOT_SHARE = 0.01
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 4096
 
 
-def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE, min_rows: int = 1) -> list:
-    """Keys holding at least ``hot_share`` of the rows (and ``min_rows``).
+def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE, min_rows: int = 1) -> dict:
+    """{key: row count} for keys holding at least ``hot_share`` of the rows (and ``min_rows``).
 
-    At most 1 / hot_share keys can qualify, so the collected list has a proven bound.
+    At most 1 / hot_share keys can qualify, so the collected result has a proven bound.
     Both passes read only the key column.
     """
     if not 0 < hot_share <= 1:
         raise ValueError("hot_share must lie in (0, 1]")
     total = df.select(key).count()
     if total == 0:
-        return []
+        return {}
     threshold = max(min_rows, int(total * hot_share))
     counts = df.groupBy(key).count()
-    rows = counts.filter((F.col("count") >= threshold) & F.col(key).isNotNull()).select(key).collect()
-    return [r[0] for r in rows]
+    rows = counts.filter((F.col("count") >= threshold) & F.col(key).isNotNull()).collect()
+    return {r[0]: r[1] for r in rows}
 
 
-def _salt(df: DataFrame, key: str, spread: list, copied: list, buckets: int) -> DataFrame:
-    """Add ``_salt``: a row hash bucket for keys in ``spread``, every bucket for keys in ``copied``."""
+def bucket_counts(hot, buckets: int = DEFAULT_BUCKETS, rows_per_bucket: int = ROWS_PER_BUCKET,
+                  max_buckets: int = MAX_BUCKETS) -> dict:
+    """Salt buckets per hot key: ``buckets`` at least, one more per ``rows_per_bucket`` rows, capped."""
+    if not isinstance(hot, dict):
+        return {k: buckets for k in hot}
+    return {k: int(min(max_buckets, max(buckets, -(-int(n) // rows_per_bucket)))) for k, n in hot.items()}
+
+
+def _per_key(key: str, sizes: dict) -> Column:
+    expr = None
+    for k, n in sizes.items():
+        cond = F.col(key) == F.lit(k)
+        expr = F.when(cond, F.lit(n)) if expr is None else expr.when(cond, F.lit(n))
+    return expr.cast("bigint")
+
+
+def _salt(df: DataFrame, key: str, spread: dict, copied: dict) -> DataFrame:
+    """Add ``_salt``: a row-hash bucket for keys in ``spread``, all of the key's buckets for keys in ``copied``."""
     salt: Column = F.array(F.lit(0).cast("bigint"))
     if copied:
-        salt = F.when(F.col(key).isin(copied), F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))) \
-            .otherwise(salt)
+        salt = F.when(F.col(key).isin(list(copied)),
+                      F.sequence(F.lit(0).cast("bigint"), _per_key(key, copied) - 1)).otherwise(salt)
     if spread:
-        row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
-        salt = F.when(F.col(key).isin(spread), F.array(row_hash)).otherwise(salt)
+        row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), _per_key(key, spread))
+        salt = F.when(F.col(key).isin(list(spread)), F.array(row_hash)).otherwise(salt)
     return df.withColumn("_salt", F.explode(salt))
 
 
-def _salted(left: DataFrame, right: DataFrame, key: str, how: str, hot_left: list, hot_right: list,
-            buckets: int) -> DataFrame:
-    joined = _salt(left, key, hot_left, hot_right, buckets).join(
-        _salt(right, key, hot_right, hot_left, buckets), [key, "_salt"], how)
+def _salted(left: DataFrame, right: DataFrame, key: str, how: str, hot_left: dict, hot_right: dict) -> DataFrame:
+    joined = _salt(left, key, hot_left, hot_right).join(_salt(right, key, hot_right, hot_left), [key, "_salt"], how)
     return joined.drop("_salt")
 
 
 def skew_split_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
                     buckets: int = DEFAULT_BUCKETS, hot_share: float = DEFAULT_HOT_SHARE,
-                    hot: list | None = None, hot_right: list | None = None) -> DataFrame:
+                    hot=None, hot_right=None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """``left.join(right, key, how)`` for 'inner' or 'left' with hot keys of either side split over tasks.
 
-    ``hot`` and ``hot_right`` may be given (e.g. found on a cheaper source of the same ids);
-    otherwise they are detected with ``hot_keys``.
+    ``hot`` and ``hot_right`` ({key: rows} or a list of keys) may be given, e.g. found on a
+    cheaper source of the same ids; otherwise they are detected with ``hot_keys``.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_split_join supports inner and left joins")
@@ -70,14 +89,15 @@ def skew_split_join(left: DataFrame, right: DataFrame, key: str, how: str = "lef
         hot = hot_keys(left, key, hot_share)
     if hot_right is None:
         hot_right = hot_keys(right, key, hot_share)
-    hot_right = [k for k in hot_right if k not in set(hot)]
+    hot = bucket_counts(hot, buckets, rows_per_bucket)
+    hot_right = {k: n for k, n in bucket_counts(hot_right, buckets, rows_per_bucket).items() if k not in hot}
     if buckets <= 1 or (not hot and not hot_right):
         return left.join(right, key, how)
     if how == "inner" or not hot_right:
         # Salting only the left side keeps left-join semantics: each left row sits in one bucket.
-        return _salted(left, right, key, how, hot, hot_right, buckets)
-    matched = _salted(left, right, key, "inner", hot, hot_right, buckets)
+        return _salted(left, right, key, how, hot, hot_right)
+    matched = _salted(left, right, key, "inner", hot, hot_right)
     right_keys = right.select(key).distinct()
-    unmatched = _salted(left, right_keys, key, "left_anti", hot, [], buckets)
+    unmatched = _salted(left, right_keys, key, "left_anti", hot, {})
     filler = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
     return matched.unionByName(unmatched.select(*left.columns, *filler))

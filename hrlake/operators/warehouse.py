@@ -79,16 +79,18 @@ def pairing_counts(training: DataFrame, performance: DataFrame) -> DataFrame:
         "employeeid", (F.col("_t") * F.greatest(F.coalesce(F.col("_r"), F.lit(0)), F.lit(1))).cast("bigint").alias("n"))
 
 
-def hot_pairing_ids(training: DataFrame, performance: DataFrame, hot_share: float = DEFAULT_HOT_SHARE) -> list:
-    """Ids holding at least ``hot_share`` of the pairing's rows, from per-employee counts.
+def hot_pairing_ids(training: DataFrame, performance: DataFrame, hot_share: float = DEFAULT_HOT_SHARE) -> dict:
+    """{id: pairing rows} for ids holding at least ``hot_share`` of the pairing's rows.
 
-    The pairing itself is never built for this; at most 1 / hot_share ids qualify.
+    Computed from per-employee counts; the pairing itself is never built for this. At most
+    1 / hot_share ids qualify.
     """
     counts = pairing_counts(training, performance).filter(F.col("employeeid").isNotNull())
     total = counts.agg(F.sum("n")).first()[0] or 0
     if total == 0:
-        return []
-    return [r[0] for r in counts.filter(F.col("n") >= max(1, int(total * hot_share))).select("employeeid").collect()]
+        return {}
+    hot = counts.filter(F.col("n") >= max(1, int(total * hot_share))).collect()
+    return {r["employeeid"]: r["n"] for r in hot}
 
 
 def fact_hr(payroll: DataFrame, training: DataFrame, performance: DataFrame, **skew) -> DataFrame:

@@ -182,12 +182,19 @@ def test_salted_join_equals_plain_join(spark):
                                   "k int, b string")
     for how in ("inner", "left"):
         plain = rows_of(left.join(right, "k", how))
-        for hot, hot_right in (([1], []), ([], [2]), ([1], [2]), ([1, 2], [1, 2, 3]), (None, None)):
+        for hot, hot_right in (([1], []), ([], [2]), ([1], [2]), ([1, 2], [1, 2, 3]), (None, None),
+                               ({1: 50, 2: 3}, {2: 40, 3: 1})):
             salted = rows_of(skew_split_join(left, right, "k", how, buckets=7, hot=hot, hot_right=hot_right,
-                                             hot_share=0.05))
+                                             hot_share=0.05, rows_per_bucket=4))
             assert plain == salted, (how, hot, hot_right)
 
 
+def test_bucket_counts_grow_with_the_key():
+    from hrlake.operators.skew import bucket_counts
+    assert bucket_counts({1: 10, 2: 50_000_000, 3: 10**12}) == {1: 32, 2: 50, 3: 4096}
+    assert bucket_counts([7], buckets=5) == {7: 5}
+
+
 def test_dense_keys_do_not_depend_on_the_split(spark):
     base = spark.createDataFrame([(f"t{i % 13}", i % 5, None if i % 7 == 0 else i) for i in range(300)],
                                  "title string, dept int, salary int").distinct()
