@@ -87,17 +87,17 @@ def leaf_counts(docs: DataFrame, max_depth: int = 64) -> list:
             frontier = frontier.persist(StorageLevel.MEMORY_AND_DISK)
             persisted.append(frontier)
             counted.append(frontier.filter(F.col("_t").isin(*SCALAR_TYPES))
-                           .groupBy("table_name", "path", "raw_table", "raw_path", "_t")
-                           .agg(F.count(F.lit(1)).alias("n")))
+                           .select("table_name", "path", "raw_table", "raw_path", "_t"))
             nested = frontier.filter(F.col("_t").isin(OBJECT, ARRAY))
             if nested.isEmpty():
                 break
             frontier = _children(nested)
         else:
             raise ValueError(f"documents nest deeper than {max_depth} levels")
-        totals = counted[0]
+        leaves = counted[0]
         for part in counted[1:]:
-            totals = totals.unionByName(part)
+            leaves = leaves.unionByName(part)
+        totals = leaves.groupBy("table_name", "path", "raw_table", "raw_path", "_t").agg(F.count(F.lit(1)).alias("n"))
         return (totals.select(
             "table_name", F.when(F.col("path") == "", F.lit(ELEMENT_PATH)).otherwise(F.col("path")).alias("path"),
             F.col("_t").alias("type"), "raw_table", "raw_path", "n").collect())
