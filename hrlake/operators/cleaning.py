@@ -48,9 +48,9 @@ def conform(df: DataFrame, schema: T.StructType, max_text: int | None = MAX_TEXT
             markers: tuple[str, ...] | None = None, date_columns: tuple[str, ...] = ()) -> DataFrame:
     """Apply declared column types and text rules, adding ``_reason`` (NULL for a good row).
 
-    A value that cannot take its declared type, text longer than ``max_text`` code points,
-    (unless ``max_text`` is None) or (for ``date_columns``, given as text) a date that is not a real 'YYYY-MM-DD' day
-    rejects the row; the reason names each failing column. With ``markers``, text equal to a
+    A row is rejected when a value cannot take its declared type, when text is longer than
+    ``max_text`` code points (no limit when ``max_text`` is None), or when a ``date_columns``
+    text is not a real 'YYYY-MM-DD' day; the reason names each failing column. With ``markers``, text equal to a
     missing-value marker is read as NULL first.
     """
     source_types = {f.name: f.dataType for f in df.schema.fields}

@@ -12,7 +12,8 @@ columns come from payroll alone. So a mart never needs the fan-out itself:
 * ``StoredFact`` answers the same questions from a materialized fact table, for marts run
   on a warehouse that already holds one.
 
-Both expose the same four methods, and give identical results.
+Both expose ``payroll_rows``, ``rows``, ``row_counts``, ``rating_totals`` and
+``review_pairs``, and give identical results.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hrlake.operators.skew import hot_keys, skew_split_join
-from hrlake.session import checkpoint_root
 from hrlake.operators.warehouse import (
     EMPLOYEE_SALARY_COLUMNS, dim_employee_performance, dim_employee_salary, fact_hr, pairing_counts)
+from hrlake.session import checkpoint_root
 
 REVIEW_PAIR = ("trainingreview", "trainingrating")
 
