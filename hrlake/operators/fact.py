@@ -19,6 +19,7 @@ Both expose ``payroll_rows``, ``rows``, ``row_counts``, ``rating_totals`` and
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hrlake.operators.skew import hot_keys, skew_split_join
@@ -27,27 +28,34 @@ from hrlake.operators.warehouse import (
 from hrlake.session import checkpoint_root
 
 REVIEW_PAIR = ("trainingreview", "trainingrating")
+# Payroll columns the count marts group by; a stored profile keeps payments per combination.
+PROFILE_COLUMNS = ("employeeid", "age", "gender", "department")
 
 
 class HrFact:
     """The fact as payroll rows plus per-employee fan-out weights."""
 
     def __init__(self, payroll: DataFrame, training: DataFrame, performance: DataFrame,
-                 weights: DataFrame | None = None):
+                 weights: DataFrame | None = None, profile: DataFrame | None = None):
         self.payroll = payroll
         self.training = training
         self.performance = performance
         self._weights = weights
+        self._profile = profile
 
-    def with_stored_weights(self) -> "HrFact":
-        """The same fact with its per-employee weights computed once and checkpointed.
+    def prepared(self) -> "HrFact":
+        """The same fact with its per-employee weights and payroll profile checkpointed.
 
-        Jobs that build several marts reuse them instead of re-aggregating training and
-        reviews per mart. The checkpoint goes to the session's shared checkpoint folder.
+        The profile holds payments per (employeeid, age, gender, department); both tables
+        are about the size of the workforce, not of payroll. Jobs that build several marts
+        then scan payroll once for all count marts instead of once per mart. Checkpoints go
+        to the session's shared checkpoint folder.
         """
         checkpoint_root(self.payroll.sparkSession)
         weights = self.employee_weights().checkpoint(eager=True)
-        return HrFact(self.payroll, self.training, self.performance, weights)
+        profile = (self.payroll_rows().groupBy(*PROFILE_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
+                   .checkpoint(eager=True))
+        return HrFact(self.payroll, self.training, self.performance, weights, profile)
 
     def payroll_rows(self) -> DataFrame:
         """The fact's first nine columns; each payroll row occurs at least once in the fact."""
@@ -75,13 +83,27 @@ class HrFact:
         """Rows per employeeid of the training-and-review pairing: t * max(1, r) (NULL ids: t)."""
         return pairing_counts(self.training, self.performance)
 
-    def _weighted(self, keys: list[str], derive: dict[str, Column] | None) -> DataFrame:
+    def _per_employee(self, keys: list[str], derive: dict[str, Column] | None) -> DataFrame:
+        """Payments per (employeeid, keys), from the stored profile when it holds the columns."""
+        derive = derive or {}
+        plain = [k for k in keys if k not in derive]
+        if self._profile is not None and set(plain) <= set(PROFILE_COLUMNS):
+            base = self._profile
+            try:
+                for name, expr in derive.items():
+                    base = base.withColumn(name, expr)
+            except AnalysisException:
+                base = None
+            if base is not None:
+                return base.groupBy("employeeid", *keys).agg(F.sum("_c").alias("_c"))
         base = self.payroll_rows()
-        for name, expr in (derive or {}).items():
+        for name, expr in derive.items():
             base = base.withColumn(name, expr)
         # Pre-aggregate payroll per employee and key before the shuffle join.
-        per_employee = base.groupBy("employeeid", *keys).agg(F.count(F.lit(1)).alias("_c"))
-        return per_employee.join(self.employee_weights(), "employeeid", "left")
+        return base.groupBy("employeeid", *keys).agg(F.count(F.lit(1)).alias("_c"))
+
+    def _weighted(self, keys: list[str], derive: dict[str, Column] | None) -> DataFrame:
+        return self._per_employee(keys, derive).join(self.employee_weights(), "employeeid", "left")
 
     def row_counts(self, keys: list[str], derive: dict[str, Column] | None = None) -> DataFrame:
         """Fact rows per distinct ``keys`` combination (NULL groups included), as column ``n``.

@@ -116,7 +116,7 @@ def build_marts(spark: SparkSession, fact: HrFact, candidates: DataFrame, target
     """
     day = run_date_once(spark, run_date)
     if isinstance(fact, HrFact):
-        fact = fact.with_stored_weights()
+        fact = fact.prepared()
     computed = {name: fn(fact, day) for name, fn in marts.EMPLOYEE_MARTS.items()}
     computed.update({name: fn(candidates, day) for name, fn in marts.CANDIDATE_MARTS.items()})
 

@@ -250,3 +250,15 @@ def test_late_record_never_replaces_newer_state(spark):
                                output_mode="update")
     assert sorted(map(tuple, stream.latest_counts(spark, f"{root}/counts", "gender").collect())) == [("F", 1), ("M", 1)]
     assert stream.rejects(spark, f"{root}/rejects").first()["reason"] == "value is NULL"
+
+
+def test_prepared_fact_gives_the_same_marts(spark, odd_dir):
+    from hrlake.sources.tables import read_table
+    fact = HrFact(*(read_table(spark, odd_dir, n) for n in ("payroll", "training", "performance")))
+    prepared = fact.prepared()
+    for name, mart in marts.EMPLOYEE_MARTS.items():
+        assert rows_of(mart(prepared, DAY)) == rows_of(mart(fact, DAY)), name
+    assert rows_of(marts.age_band_by_department(prepared)) == rows_of(marts.age_band_by_department(fact))
+    assert rows_of(marts.rating_by_title(prepared)) == rows_of(marts.rating_by_title(fact))
+    plan = marts.employees_by_age_band(prepared, DAY)._jdf.queryExecution().executedPlan().toString()
+    assert "payroll.parquet" not in plan
