@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import argparse
 
-from hrlake.operators import documents, ml
+from hrlake.operators import ml
 from hrlake.operators.fact import HrFact
 from hrlake.plans import cleaning, jobs, marts, reports, warehouse
 from hrlake.session import build_session
@@ -54,9 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "ingest-candidates":
         report = jobs.ingest_candidates(spark, table("candidates"), f"{args.target}/topic", args.target)
     elif args.job == "documents-to-staging":
-        for name, df in documents.child_tables(table("candidate_documents")).items():
-            df.write.mode("overwrite").parquet(f"{args.target}/{name}")
-        report = spark.read.parquet(f"{args.target}/candidate_documents").groupBy().count()
+        report = jobs.documents_to_staging(spark, table("candidate_documents"), args.target)
     elif args.job == "train-model":
         model = ml.fit_hire_model(table("candidates"))
         ml.save_model(model, f"{args.target}/model")

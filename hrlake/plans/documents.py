@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hrlake.operators import documents, ml
+from hrlake.plans import jobs
 from hrlake.session import scratch_path
 from hrlake.sources import jsonl
 from hrlake.sources.tables import read_table
@@ -66,19 +67,7 @@ def documents_jsonl_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every document into the root and child tables, store them, and count their rows."""
-    target = scratch_path(spark, "document_staging")
-    tables = documents.child_tables(_docs(spark, data_dir))
-    rows = []
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
-        stored = spark.read.parquet(f"{target}/{name}")
-        rows.append(stored.agg(F.count(F.lit(1)).alias("row_count"))
-                    .select(F.lit(name).alias("table_name"), "row_count",
-                            F.lit(len(stored.columns)).alias("column_count")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    return jobs.documents_to_staging(spark, _docs(spark, data_dir), scratch_path(spark, "document_staging"))
 
 
 def score_candidate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

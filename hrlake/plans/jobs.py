@@ -165,3 +165,31 @@ def ingest_candidates(spark: SparkSession, candidates: DataFrame, topic_path: st
     stream.run_until_caught_up(stream.read_table_stream(spark, raw, raw_schema), stream.ingest(docs, rejects),
                                f"{target}/checkpoints/ingest")
     return stream.documents(spark, docs)
+
+
+def documents_to_staging(spark: SparkSession, docs: DataFrame, target: str, model=None,
+                         jdbc_url: str | None = None, root_table: str = "candidate_documents") -> DataFrame:
+    """Flatten every document into the root table and one table per array, and store them.
+
+    With ``model`` (a fitted hiring model) the root table also gets hire_probability and
+    predicted_hire; with ``jdbc_url`` the root table is loaded into that database as
+    ``root_table`` (created from its types when absent, appended otherwise). Returns
+    (table_name, row_count, column_count) read back from the stored tables.
+    """
+    from hrlake.operators import documents, ml
+    from hrlake.sources import jdbc
+
+    tables = documents.child_tables(docs)
+    if model is not None:
+        scores = ml.score(model, documents.candidate_fields(docs), keep=("doc_id",))
+        tables[documents.ROOT_TABLE] = tables[documents.ROOT_TABLE].join(scores, "doc_id", "left")
+    _run_all([lambda n=name, df=df: df.write.mode("overwrite").parquet(f"{target}/{n}") for name, df in tables.items()])
+    if jdbc_url:
+        jdbc.create_append(spark.read.parquet(f"{target}/{documents.ROOT_TABLE}"), jdbc_url, root_table)
+    reports = []
+    for name in tables:
+        stored = spark.read.parquet(f"{target}/{name}")
+        reports.append(stored.agg(F.count(F.lit(1)).alias("row_count"))
+                       .select(F.lit(name).alias("table_name"), "row_count",
+                               F.lit(len(stored.columns)).alias("column_count")))
+    return _union(reports)

@@ -111,3 +111,21 @@ def test_score_documents_and_staging_tables(spark, odd_dir):
         "SELECT coalesce(sum(json_array_length(doc, '$.skills')), 0) FROM candidate_documents "
         "WHERE json_type(doc, '$.skills') = 'ARRAY'").fetchone()[0]
     assert staged.get("candidate_documents_skills", 0) == skills
+
+
+def test_staging_job_with_scores_and_database_load(spark, small_dir):
+    import tempfile
+    import uuid
+    from hrlake.operators import ml
+    from hrlake.plans import jobs
+    from hrlake.sources import jdbc
+    from hrlake.sources.tables import read_table
+    docs = read_table(spark, small_dir, "candidate_documents")
+    model = ml.fit_hire_model(read_table(spark, small_dir, "candidates"))
+    url = jdbc.in_memory_derby_url(f"docs_{uuid.uuid4().hex[:8]}")
+    target = tempfile.mkdtemp(prefix="docstage-")
+    report = {r["table_name"]: r["row_count"] for r in jobs.documents_to_staging(spark, docs, target, model, url).collect()}
+    assert report["candidate_documents"] == docs.count()
+    root = spark.read.parquet(f"{target}/candidate_documents")
+    assert "hire_probability" in root.columns
+    assert jdbc.table_scan(spark, url, "candidate_documents").count() == docs.count()
