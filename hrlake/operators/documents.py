@@ -29,7 +29,13 @@ _SPARK_TYPES = {"int": T.LongType(), "float": T.DoubleType(), "str": T.StringTyp
 
 
 def parsed(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
-    """doc_id and the document as a Variant ``v``; a document that is not JSON fails the job."""
+    """doc_id and the document as a Variant ``v``; a document that is not JSON fails the job.
+
+    Documents that are already parsed (a ``v`` column) pass through, so a job can parse
+    once, checkpoint, and hand the parsed rows to every flattening step.
+    """
+    if "v" in docs.columns and doc_col not in docs.columns:
+        return docs.select("doc_id", "v")
     return docs.select("doc_id", F.parse_json(F.col(doc_col)).alias("v"))
 
 

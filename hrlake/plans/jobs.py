@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hrlake.operators import cleaning, keys, marts, warehouse
 from hrlake.operators.fact import HrFact
 from hrlake.sources import csv, snapshots
+from hrlake.session import checkpoint_root
 from hrlake.sources.tables import SCHEMAS
 from hrlake.operators.warehouse import FACT_COLUMNS
 
@@ -179,9 +180,12 @@ def documents_to_staging(spark: SparkSession, docs: DataFrame, target: str, mode
     from hrlake.operators import documents, ml
     from hrlake.sources import jdbc
 
-    tables = documents.child_tables(docs)
+    # Parse once; every table and the scores read the checkpointed Variant rows.
+    checkpoint_root(spark)
+    parsed = documents.parsed(docs).checkpoint(eager=True)
+    tables = documents.child_tables(parsed)
     if model is not None:
-        scores = ml.score(model, documents.candidate_fields(docs), keep=("doc_id",))
+        scores = ml.score(model, documents.candidate_fields(parsed), keep=("doc_id",))
         tables[documents.ROOT_TABLE] = tables[documents.ROOT_TABLE].join(scores, "doc_id", "left")
     _run_all([lambda n=name, df=df: df.write.mode("overwrite").parquet(f"{target}/{n}") for name, df in tables.items()])
     if jdbc_url:
