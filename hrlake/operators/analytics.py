@@ -149,3 +149,19 @@ def overtime_share_by_department(payroll: DataFrame) -> DataFrame:
         F.sum("salary").cast("bigint").alias("total_salary"), F.sum("overtimepay").cast("bigint").alias("total_overtime"))
     return out.withColumn("overtime_share",
                           share_half_up("total_overtime", F.col("total_salary") + F.col("total_overtime"), 3))
+
+
+def attrition_by_department(payroll: DataFrame) -> DataFrame:
+    """Leavers per (department, title, month of leaving).
+
+    A leaver is an employee whose last dated payment falls in a month before the latest
+    month in payroll; department and title are those of that last payment (as in
+    ``employee_tenure``). The latest month is a scalar subquery over the per-employee rows.
+    """
+    tenure = employee_tenure(payroll)
+    last_month = tenure.agg(F.max(F.trunc("last_payment", "month"))).scalar()
+    leavers = tenure.withColumn("leave_month", F.trunc("last_payment", "month")).filter(
+        F.col("leave_month") < last_month)
+    return (leavers.groupBy(F.col("latest_department").alias("department"), F.col("latest_title").alias("title"),
+                            "leave_month")
+            .agg(F.count(F.lit(1)).alias("leavers")))

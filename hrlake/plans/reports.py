@@ -138,3 +138,15 @@ SELECT department, year, total_salary, total_overtime,
        CASE WHEN total_salary + total_overtime > 0 THEN
        CAST(((2000 * total_overtime + (total_salary + total_overtime)) // (2 * (total_salary + total_overtime))) AS DOUBLE) / 1000 END AS overtime_share
 FROM t"""
+
+
+def attrition_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.attrition_by_department(read_table(spark, data_dir, "payroll"))
+
+
+ATTRITION_BY_DEPARTMENT_SQL = f"""
+WITH t AS ({EMPLOYEE_TENURE_SQL}),
+m AS (SELECT MAX(date_trunc('month', last_payment)) AS last_month FROM t)
+SELECT latest_department AS department, latest_title AS title,
+       CAST(date_trunc('month', last_payment) AS DATE) AS leave_month, COUNT(*) AS leavers
+FROM t, m WHERE date_trunc('month', last_payment) < m.last_month GROUP BY 1, 2, 3"""
