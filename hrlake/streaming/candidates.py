@@ -37,8 +37,9 @@ def read_topic(spark: SparkSession, folder: str, file_glob: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic as a stream from its earliest record: a folder of message files.
 
-    With Kafka, use ``spark.readStream.format('kafka').option('startingOffsets', 'earliest')``
-    and map partition/offset/key/value/timestamp to the same five columns.
+    ``file_glob`` picks files by name (a single landed file can be read this way), and
+    ``max_files_per_trigger`` bounds a micro-batch. A broker topic is read with
+    ``read_kafka_topic`` into the same five columns.
     """
     reader = spark.readStream.schema(CANDIDATE_MESSAGES_SCHEMA)
     if file_glob:
@@ -64,6 +65,7 @@ def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic_name: st
 
 
 def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table (raw records, documents) as a stream of its new files."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -72,6 +74,7 @@ def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trig
 
 def start(stream: DataFrame, handler, checkpoint: str, available_now: bool = True,
           output_mode: str = "append") -> StreamingQuery:
+    """Start ``handler`` on every micro-batch with a checkpoint; ``available_now`` stops once caught up."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).outputMode(output_mode)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
     return writer.start()
