@@ -92,9 +92,9 @@ def candidate_stream_restart(spark: SparkSession, data_dir: str, poll_seconds: f
 
 def candidate_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = _documents(spark, data_dir, "candidate_state")
-    docs = stream.read_table_stream(spark, ws.docs, DOCS_SCHEMA)
-    stream.run_until_caught_up(docs, stream.latest_state(ws.out), f"{ws.checkpoints}/state")
-    return stream.current_state(spark, ws.out)
+    docs = stream.read_table_stream(spark, ws.docs, DOCS_SCHEMA, max_files_per_trigger=2)
+    stream.run_until_caught_up(docs, stream.upsert_state(ws.out), f"{ws.checkpoints}/state")
+    return stream.state_table(spark, ws.out)
 
 
 def _running_count(spark: SparkSession, data_dir: str, key: str) -> DataFrame:

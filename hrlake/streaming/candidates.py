@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from hrlake.operators import ml
 from hrlake.sources import topic
 from hrlake.sources.tables import CANDIDATE_MESSAGES_SCHEMA, CANDIDATES_SCHEMA
-from hrlake.streaming.sinks import append_new_positions, read_log, read_positions, replace_batch
+from hrlake.streaming.sinks import (
+    append_new_positions, read_keyed, read_log, read_positions, replace_batch, upsert_newest)
 
 MESSAGE_COLUMNS = ["msg_partition", "msg_offset", "key", "value", "msg_ts"]
 DOCUMENT_SCHEMA = T.StructType(
@@ -108,8 +109,22 @@ def ingest(docs_path: str, rejects_path: str):
     return handle
 
 
+def upsert_state(table_path: str, buckets: int = 64):
+    """Handler: upsert each batch's newest record per candidate into a keyed table."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        upsert_newest(newest_per_candidate(batch.select(*DOCUMENT_COLUMNS)), table_path, "candidateid",
+                      newest_per_candidate, buckets)
+    return handle
+
+
+def state_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The keyed current-state table written by ``upsert_state``."""
+    rows = read_keyed(spark, table_path, DOCUMENT_SCHEMA)
+    return rows.select(*topic.CANDIDATE_COLUMNS, F.col("msg_ts").alias("updated_at"))
+
+
 def latest_state(log_path: str):
-    """Handler: upsert by candidateid; each batch logs its newest record per candidate."""
+    """Handler (merge-on-read alternative): each batch logs its newest record per candidate."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         replace_batch(newest_per_candidate(batch.select(*DOCUMENT_COLUMNS)), batch_id, log_path)
     return handle
@@ -128,7 +143,7 @@ def newest_per_candidate(docs: DataFrame) -> DataFrame:
 
 
 def current_state(spark: SparkSession, log_path: str) -> DataFrame:
-    """The keyed table: for each candidate, the newest record across all logged batches."""
+    """The state view of a ``latest_state`` log: for each candidate, the newest logged record."""
     log = read_log(spark, log_path, DOCUMENT_SCHEMA).drop("batch_id")
     latest = newest_per_candidate(log)
     return latest.select(*topic.CANDIDATE_COLUMNS, F.col("msg_ts").alias("updated_at"))

@@ -244,6 +244,10 @@ def test_late_record_never_replaces_newer_state(spark):
     stream.run_until_caught_up(docs, stream.latest_state(f"{root}/state"), f"{root}/ck/state")
     state = stream.current_state(spark, f"{root}/state").collect()
     assert [(r["candidateid"], r["gender"], r["status"]) for r in state] == [(7, "F", "Interviewed")]
+    docs = stream.read_table_stream(spark, f"{root}/docs", DOCS_SCHEMA, max_files_per_trigger=1)
+    stream.run_until_caught_up(docs, stream.upsert_state(f"{root}/table", buckets=4), f"{root}/ck/table")
+    table = stream.state_table(spark, f"{root}/table").collect()
+    assert [(r["candidateid"], r["gender"], r["status"]) for r in table] == [(7, "F", "Interviewed")]
     counts = stream.count_stream(stream.read_table_stream(spark, f"{root}/docs", DOCS_SCHEMA, max_files_per_trigger=1),
                                  "gender")
     stream.run_until_caught_up(counts, stream.running_counts("gender", f"{root}/counts"), f"{root}/ck/counts",
