@@ -5,10 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from conftest import rows_of
 from hrlake.operators import cleaning, keys, marts, warehouse

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, duck, rows_of
 from hrlake.operators import marts
