@@ -29,16 +29,15 @@ def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE, min_
     """{key: row count} for keys holding at least ``hot_share`` of the rows (and ``min_rows``).
 
     At most 1 / hot_share keys can qualify, so the collected result has a proven bound.
-    Both passes read only the key column.
+    The key column is scanned once: the total is a scalar subquery over the per-key counts,
+    which reuses their shuffle.
     """
     if not 0 < hot_share <= 1:
         raise ValueError("hot_share must lie in (0, 1]")
-    total = df.select(key).count()
-    if total == 0:
-        return {}
-    threshold = max(min_rows, int(total * hot_share))
-    counts = df.groupBy(key).count()
-    rows = counts.filter((F.col("count") >= threshold) & F.col(key).isNotNull()).collect()
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    threshold = F.greatest(F.lit(min_rows).cast("bigint"), F.floor(total * F.lit(hot_share)).cast("bigint"))
+    rows = counts.filter((F.col("_n") >= threshold) & F.col(key).isNotNull()).collect()
     return {r[0]: r[1] for r in rows}
 
 
