@@ -86,10 +86,9 @@ def hot_pairing_ids(training: DataFrame, performance: DataFrame, hot_share: floa
     1 / hot_share ids qualify.
     """
     counts = pairing_counts(training, performance).filter(F.col("employeeid").isNotNull())
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    if total == 0:
-        return {}
-    hot = counts.filter(F.col("n") >= max(1, int(total * hot_share))).collect()
+    total = counts.agg(F.sum("n")).scalar()
+    threshold = F.greatest(F.lit(1).cast("bigint"), F.floor(total * F.lit(hot_share)).cast("bigint"))
+    hot = counts.filter(F.col("n") >= threshold).collect()
     return {r["employeeid"]: r["n"] for r in hot}
 
 
