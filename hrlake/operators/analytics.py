@@ -165,3 +165,17 @@ def attrition_by_department(payroll: DataFrame) -> DataFrame:
     return (leavers.groupBy(F.col("latest_department").alias("department"), F.col("latest_title").alias("title"),
                             "leave_month")
             .agg(F.count(F.lit(1)).alias("leavers")))
+
+
+def training_completion_by_program(training: DataFrame) -> DataFrame:
+    """Per programme: enrolments, completed, ongoing and planned (status text exact) and the completion rate.
+
+    The rate is completed / enrolments rounded half up to 3 decimals; other spellings of a
+    status ('completed', 'In Progress', NULL) count as enrolments only.
+    """
+    def flag(value: str):
+        return F.sum(F.when(F.col("status") == value, 1).otherwise(0)).cast("bigint")
+    out = training.groupBy("trainingprogram").agg(
+        F.count(F.lit(1)).alias("enrolments"), flag("Completed").alias("completed"),
+        flag("Ongoing").alias("ongoing"), flag("Planned").alias("planned"))
+    return out.withColumn("completion_rate", share_half_up("completed", "enrolments", 3))

@@ -150,3 +150,17 @@ m AS (SELECT MAX(date_trunc('month', last_payment)) AS last_month FROM t)
 SELECT latest_department AS department, latest_title AS title,
        CAST(date_trunc('month', last_payment) AS DATE) AS leave_month, COUNT(*) AS leavers
 FROM t, m WHERE date_trunc('month', last_payment) < m.last_month GROUP BY 1, 2, 3"""
+
+
+def training_completion_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.training_completion_by_program(read_table(spark, data_dir, "training"))
+
+
+TRAINING_COMPLETION_BY_PROGRAM_SQL = """
+WITH t AS (
+  SELECT trainingprogram, COUNT(*) AS enrolments,
+         COUNT(*) FILTER (WHERE status = 'Completed') AS completed,
+         COUNT(*) FILTER (WHERE status = 'Ongoing') AS ongoing,
+         COUNT(*) FILTER (WHERE status = 'Planned') AS planned
+  FROM training GROUP BY trainingprogram)
+SELECT *, CAST(((2000 * completed + enrolments) // (2 * enrolments)) AS DOUBLE) / 1000 AS completion_rate FROM t"""

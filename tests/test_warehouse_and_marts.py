@@ -47,6 +47,7 @@ CASES = [
     (reports.review_coverage, reports.REVIEW_COVERAGE_SQL),
     (reports.overtime_share_by_department, reports.OVERTIME_SHARE_BY_DEPARTMENT_SQL),
     (reports.attrition_by_department, reports.ATTRITION_BY_DEPARTMENT_SQL),
+    (reports.training_completion_by_program, reports.TRAINING_COMPLETION_BY_PROGRAM_SQL),
     (cleaning.fill_unknown, cleaning.FILL_UNKNOWN_SQL),
     (cleaning.drop_incomplete, cleaning.DROP_INCOMPLETE_SQL),
     (cleaning.fill_zero, cleaning.FILL_ZERO_SQL),
