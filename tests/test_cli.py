@@ -26,3 +26,10 @@ def test_staging_from_csv_exports(spark, small_dir):
     main(["ingest-staging", "--data-dir", folder, "--format", "csv", "--target", f"{folder}/staging"])
     assert spark.read.parquet(f"{folder}/staging/payroll").count() == spark.read.parquet(
         f"{small_dir}/payroll.parquet").count()
+
+
+def test_documents_to_staging_command(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="cli-docs-")
+    main(["documents-to-staging", "--data-dir", small_dir, "--target", out])
+    assert spark.read.parquet(f"{out}/candidate_documents").count() == spark.read.parquet(
+        f"{small_dir}/candidate_documents.parquet").count()

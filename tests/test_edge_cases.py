@@ -264,3 +264,12 @@ def test_prepared_fact_gives_the_same_marts(spark, odd_dir):
     assert rows_of(marts.rating_by_title(prepared)) == rows_of(marts.rating_by_title(fact))
     plan = marts.employees_by_age_band(prepared, DAY)._jdf.queryExecution().executedPlan().toString()
     assert "payroll.parquet" not in plan
+
+
+def test_hot_keys_have_a_proven_bound(spark):
+    from hrlake.operators.skew import hot_keys
+    # 1,000 keys of 10 rows each plus one key with 5,000 rows.
+    df = spark.range(10_000).selectExpr("id % 1000 AS k").unionByName(spark.range(5_000).selectExpr("5000 AS k"))
+    hot = hot_keys(df, "k", hot_share=0.01)
+    assert hot == {5000: 5000}
+    assert len(hot_keys(df, "k", hot_share=0.0005)) <= 2000
