@@ -14,11 +14,11 @@ import argparse
 
 from hrlake.operators import ml
 from hrlake.operators.fact import HrFact
-from hrlake.plans import cleaning, jobs, marts, reports, warehouse
+from hrlake.plans import cleaning, documents, jobs, marts, reports, warehouse
 from hrlake.session import build_session
 from hrlake.sources.tables import HR_SOURCES, read_table
 
-QUERY_MODULES = (warehouse, marts, reports, cleaning)
+QUERY_MODULES = (warehouse, marts, reports, cleaning, documents)
 
 
 def main(argv: list[str] | None = None) -> None:
