@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from hrlake.llm import mixing, quality, rules, secrets
+from hrlake.llm import bpe, mixing, phrases, quality, rules, secrets
 from hrlake.llm.text import span_list
 
 
@@ -53,3 +55,19 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [count_kind("found", kind) for kind in secrets.KINDS]
     return found.select("doc_id", *counts[:-1], F.sha2(span_list(known), 256).alias("base_sha256"),
                         span_list(F.col("found")).alias("spans"), counts[-1])
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Token counts and digests of every document's ids and of the text they decode to."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return bpe.encode_documents(read(spark, data_dir), vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def phrase_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and its edited copy, and how alike neighbours are."""
+    return phrases.compare_neighbours(read(spark, data_dir)).select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+        "near_edited", "near_next")

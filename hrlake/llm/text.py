@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, functions as F
 
 from hrlake.llm.words import WORD
+from hrlake.session import ship_package
+
+
+def in_python(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` on workers that have this package."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
 
 
 def words(text: Column) -> Column:
