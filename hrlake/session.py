@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_shipped: set[str] = set()
 
 
 def build_session(master: str | None = None, app_name: str = "hrlake",
@@ -63,11 +65,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/hrlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain-file helpers can use the path."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors' Python workers, once for each application.
 
-
-def ensure_local_dir(path: str) -> None:
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(local_path(path), exist_ok=True)
+    Jobs with Python functions then also run where the package is not installed.
+    """
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        package = os.path.dirname(os.path.abspath(__file__))
+        folder = tempfile.mkdtemp(prefix="hrlake-package-")
+        context.addPyFile(shutil.make_archive(f"{folder}/hrlake", "zip", os.path.dirname(package), os.path.basename(package)))
+        _shipped.add(context.applicationId)
