@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from hrlake.llm import bpe, mixing, phrases, quality, rules, secrets
+from hrlake.llm import bpe, class_model, mixing, phrases, private, quality, rules, secrets
 from hrlake.llm.text import span_list
 
 
@@ -71,3 +71,19 @@ def phrase_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return phrases.compare_neighbours(read(spark, data_dir)).select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
         "near_edited", "near_next")
+
+
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probabilities of every document under a class model trained outside fold 1."""
+    docs = read(spark, data_dir)
+    scores = class_model.score_documents(docs, docs.where(~in_fold(1)))
+    return scores.select("doc_id", in_fold(1).alias("held_out"), *scores.columns[1:])
+
+
+def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest for full formats, and all spans."""
+    docs = read(spark, data_dir)
+    found = private.find_private(docs, private.fit_detector(docs))
+    full = F.filter("spans", lambda s: s["kind"].isin(*private.KINDS[:4]))
+    return found.select("doc_id", *(count_kind("spans", kind) for kind in private.KINDS[:4]),
+                        F.sha2(span_list(full), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))

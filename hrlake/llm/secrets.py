@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from hrlake.llm.text import bind, matches
+from hrlake.llm.text import bind, matches, redact
 
 #: Kind -> pattern, group whose length counts, least length.
 FORMATS = {
@@ -93,14 +93,7 @@ class SecretScan(NamedTuple):
 
     def redact(self, text: Column, mark: str = "[SECRET]") -> Column:
         """The text with every span, or run of overlapping spans, replaced by a mark."""
-        def cut(spans: Column) -> Column:
-            def add(state: Column, s: Column) -> Column:
-                gap = F.when(s["start"] >= state["at"], F.concat(
-                    F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mark))).otherwise("")
-                return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["done"], gap).alias("done"))
-            return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("done")), add,
-                               lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.char_length(text))))
-        return bind(self.spans(text), lambda s: F.when(F.size(s) == 0, text).otherwise(cut(s)))
+        return redact(text, self.spans(text), mark)
 
 
 def fit_secret_scan(docs: DataFrame, false_findings: float = FALSE_FINDINGS) -> SecretScan:

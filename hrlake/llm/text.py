@@ -57,3 +57,19 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
 def span_list(spans: Column) -> Column:
     """Spans (structs with kind, start, end) as ``kind:start:end``, comma-joined."""
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+
+def redact(text: Column, spans: Column, mark: str) -> Column:
+    """The text with every span, or run of overlapping spans, replaced by a mark.
+
+    ``spans`` are structs with start and end in code points, sorted by start.
+    """
+    def add(state: Column, s: Column) -> Column:
+        gap = F.when(s["start"] >= state["at"], F.concat(
+            F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mark))).otherwise("")
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["done"], gap).alias("done"))
+
+    def cut(found: Column) -> Column:
+        return F.aggregate(found, F.struct(F.lit(0).alias("at"), F.lit("").alias("done")), add,
+                           lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.char_length(text))))
+    return bind(spans, lambda s: F.when(F.size(s) == 0, text).otherwise(cut(s)))

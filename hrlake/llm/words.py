@@ -58,6 +58,7 @@ class Words(NamedTuple):
 
     hashes: np.ndarray
     offsets: np.ndarray
+    lengths: np.ndarray  # in bytes
 
     def owners(self) -> np.ndarray:
         """For each word, the index of its text."""
@@ -70,7 +71,7 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     size = int(ends[-1] - ends[0])
     if not size:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
+        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.int64))
     data = np.frombuffer(texts.buffers()[2], np.uint8, size, int(ends[0]))
     ends = ends - ends[0]
     inner = ~_SPACE[data]
@@ -83,7 +84,7 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     power, inverse = _power_tables(size)
     sums = np.cumsum((_LOWER_BYTE if lower else _BYTE)[data] * power, dtype=np.uint64)
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
-    return Words(mix((sums[stops] - before) * inverse[starts]), np.searchsorted(starts, ends))
+    return Words(mix((sums[stops] - before) * inverse[starts]), np.searchsorted(starts, ends), stops + 1 - starts)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
