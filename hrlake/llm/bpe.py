@@ -155,8 +155,8 @@ class Encoder:
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
-def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Token ids and the decoded text of every document: doc_id, ids, decoded.
+def encode_documents(docs: DataFrame, vocabulary: str, decode: bool = True) -> DataFrame:
+    """Token ids and, if asked for, the text they decode to for every document: doc_id, ids, decoded.
 
     Takes ``doc_id`` and ``text``; NULL and empty texts have no ids. ``vocabulary`` is a file
     that the driver reads and sends to the executors once.
@@ -171,8 +171,9 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
                 found = [own.encode(t or "") for t in batch.column("text").to_pylist()]
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 flat = np.frombuffer(b"".join(x.tobytes() for x in found), np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.ListArray.from_arrays(ends, flat), pa.array([own.decode(x) for x in found], pa.string())],
-                    ["doc_id", "ids", "decoded"])
+                columns = {"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(ends, flat)}
+                if decode:
+                    columns["decoded"] = pa.array([own.decode(x) for x in found], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return in_python(docs.select("doc_id", "text"), encode, f"doc_id {kind}, ids array<int>, decoded string")
+    return in_python(docs.select("doc_id", "text"), encode, f"doc_id {kind}, ids array<int>" + ", decoded string" * decode)

@@ -25,7 +25,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-NUMBER = re.compile(r"[+(]?[0-9](?:[\x20()./-]{0,3}[0-9]){6,}+")
+NUMBER = re.compile(r"(?<![0-9A-Za-z])[+(]?[0-9](?:[\x20()./-]{0,3}[0-9]){6,}+(?![0-9A-Za-z])")
 HANDLE = re.compile(r"(?<!\S)[^\s@]{1,64}@[^\s@]{3,255}(?!\S)")
 CUES = re.compile(r"(?i)\b(tel|phone|call|fax|mobile|e-?mail|contact|card|visa|iban|ssn|passport|account|address|ip)\W*$")
 HOLDS_ANY = "[0-9@]"

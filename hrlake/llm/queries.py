@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from hrlake.llm import bpe, class_model, mixing, phrases, private, quality, rules, secrets
+from hrlake.llm import bpe, class_model, mixing, near_copies, phrases, private, quality, repeats, rules, secrets
 from hrlake.llm.text import span_list
 
 
@@ -87,3 +87,14 @@ def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     full = F.filter("spans", lambda s: s["kind"].isin(*private.KINDS[:4]))
     return found.select("doc_id", *(count_kind("spans", kind) for kind in private.KINDS[:4]),
                         F.sha2(span_list(full), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 13 words that an earlier one holds."""
+    return repeats.remove_repeats(read(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_copies.group_near_copies(read(spark, data_dir))

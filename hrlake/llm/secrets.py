@@ -95,6 +95,11 @@ class SecretScan(NamedTuple):
         """The text with every span, or run of overlapping spans, replaced by a mark."""
         return redact(text, self.spans(text), mark)
 
+    def redact_documents(self, docs: DataFrame) -> DataFrame:
+        """All columns, with secrets hidden in ``text`` and ``n_chars``, if there, brought up to date."""
+        hidden = docs.withColumn("text", self.redact(F.col("text")))
+        return hidden.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else hidden
+
 
 def fit_secret_scan(docs: DataFrame, false_findings: float = FALSE_FINDINGS) -> SecretScan:
     """Set the thresholds from the z scores of all candidate strings of the column ``text``.
