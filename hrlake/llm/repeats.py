@@ -13,13 +13,16 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from hrlake.llm.text import in_python
 from hrlake.llm.words import WORD, Words, _power_tables, hash_words, mix, seeded, slices, windows
+from hrlake.session import checkpoint_root
 
 #: Words in a passage that counts as repeated.
 PASSAGE = 13
@@ -55,27 +58,43 @@ def parse(words: Words, rounds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return names, low, high
 
 
-def passage_keys(words: Words, length: int = PASSAGE, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each window: its hash, the position of its first word, and the key of its interior symbol.
+class Stretches(NamedTuple):
+    """Windows of a batch in stretches: neighbours that are represented by the same symbol."""
 
-    The key is a hash of all words that decide the symbol. Among several symbols the one with
-    the smallest name stands for the window. A window without one (one of long runs) is its own key.
+    hashes: np.ndarray  # of each window
+    at: np.ndarray  # first word of each window
+    stretch: np.ndarray  # index of each window's stretch
+    texts: np.ndarray  # text of each stretch
+    symbols: np.ndarray  # hash of the words that decide its symbol
+    contents: np.ndarray  # hash of all words in its windows
+
+
+def represent(words: Words, length: int = PASSAGE, rounds: int = ROUNDS) -> Stretches:
+    """Choose the symbol that stands for each window: of those decided inside, the smallest name.
+
+    A window without one (of long runs) stands for itself.
     """
     found, at = windows(words, length)
     if not len(at):
-        return found, at, found
+        return Stretches(found, at, at, at, found, found)
     names, low, high = parse(words, rounds)
     power, inverse = _power_tables(len(words.hashes) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes * power[:-1])])
-    a, b = np.clip(low, 0, len(sums) - 1), np.clip(high, 0, len(sums) - 1)
-    context = mix((sums[b] - sums[a]) * inverse[a])
     begin, end = np.searchsorted(low, at, "left"), np.searchsorted(high, at + length, "right")
     best, chosen = np.full(len(at), np.iinfo(np.uint64).max), np.full(len(at), -1)
     for k in range(int((end - begin).max(initial=0))):
         place = np.minimum(begin + k, len(names) - 1)
         better = (begin + k < end) & (names[place] < best)
         best, chosen = np.where(better, names[place], best), np.where(better, place, chosen)
-    return found, at, np.where(chosen >= 0, context[chosen], found)
+    texts = words.owners()[at]
+    new = np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (chosen[1:] < 0) | (texts[1:] != texts[:-1])])
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(at)) - 1
+    symbol = chosen[first]
+    part = lambda a, b: mix((sums[b] - sums[a]) * inverse[a] + (b - a).astype(np.uint64))
+    inside = symbol >= 0
+    decided = part(np.where(inside, low[symbol], at[first]), np.where(inside, high[symbol], at[first] + length))
+    return Stretches(found, at, np.cumsum(new) - 1, texts[first], decided, part(at[first], at[last] + length))
 
 
 def within(owners: np.ndarray, hashes: np.ndarray, lists: pa.Array) -> np.ndarray:
@@ -87,74 +106,97 @@ def within(owners: np.ndarray, hashes: np.ndarray, lists: pa.Array) -> np.ndarra
     return np.isin(tagged(owners, hashes), tagged(np.repeat(np.arange(len(lists)), sizes), listed))
 
 
+def mark(symbols: np.ndarray, contents: np.ndarray, ids: np.ndarray, first: bool, last: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Judge stretches sorted by symbol, content and document: repeated for sure, and to be compared.
+
+    A stretch repeats the one before it if that has the same content and a smaller id. Others with
+    the symbol of a neighbour may hold some repeated windows. ``first`` and ``last``: may there be
+    such neighbours before and behind these rows?
+    """
+    same = symbols[1:] == symbols[:-1]
+    repeated = np.concatenate([[False], same & (contents[1:] == contents[:-1]) & (ids[:-1] < ids[1:])])
+    return repeated, ~repeated & (np.append(first, same) | np.append(same, last))
+
+
+def find_marks(docs: DataFrame, length: int) -> DataFrame:
+    """For each document with an id its stretches that are ``repeated`` and those to ``compare``.
+
+    Ranges of (symbol, content, document) are sorted and read as streams, so stretches that very many
+    documents share are spread over tasks. What a task cannot tell at its borders is compared.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            own = represent(hash_words(batch.column("text")), length)
+            order = np.lexsort((own.contents, own.texts))
+            texts, contents = own.texts[order], own.contents[order]
+            new = np.concatenate([[True], (texts[1:] != texts[:-1]) | (contents[1:] != contents[:-1])])[:len(order)]
+            # 48 bits are enough to bring candidates together, and less to shuffle.
+            symbols = (own.symbols[order][new] >> np.uint64(16)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(texts[new])), pa.array(symbols), pa.array(contents[new].view(np.int64))],
+                                             ["doc_id", "symbol", "content"])
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(flags: tuple[np.ndarray, np.ndarray], keep: slice) -> pa.RecordBatch:
+            repeated, open_ = (f[keep] for f in flags)
+            some = repeated | open_
+            return pa.RecordBatch.from_arrays([pa.array(held[2][keep][some]), pa.array(held[1][keep][some]), pa.array(repeated[some])], ["doc_id", "content", "repeated"])
+        held, start = None, 0
+        for batch in batches:
+            new = [batch.column(c).to_numpy() for c in ("symbol", "content", "doc_id")]
+            held = new if held is None else [np.concatenate(x) for x in zip(held, new)]
+            if len(held[0]) > 1:
+                yield rows(mark(*held, start == 0, False), slice(start, -1))
+                held, start = [x[-2:] for x in held], 1  # the last row waits for its neighbour
+        if held and len(held[0]):
+            yield rows(mark(*held, start == 0, True), slice(start, None))
+    stretches = in_python(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), find, f"doc_id {kind}, symbol long, content long")
+    return (in_python(stretches.repartitionByRange("symbol", "content", "doc_id").sortWithinPartitions("symbol", "content", "doc_id"),
+                      judge, f"doc_id {kind}, content long, repeated boolean")
+            .groupBy("doc_id").agg(F.collect_list(F.when(F.col("repeated"), F.col("content"))).alias("repeated"),
+                                   F.collect_list(F.when(~F.col("repeated"), F.col("content"))).alias("compare")))
+
+
 def remove_repeats(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
     """Remove each word in a passage of ``length`` words that also starts in a document with a smaller id.
 
-    Takes ``doc_id`` and ``text`` and returns one row for each row: doc_id, n_words, n_removed and
-    kept (the other words, joined by blanks). Passages are judged on the input. NULL texts have no
-    words; a document without id neither loses words nor makes others lose any; rows with equal
-    ids do not affect each other.
+    Takes ``doc_id`` (an integer) and ``text`` and returns one row for each row: doc_id, n_words,
+    n_removed and kept (the other words, joined by blanks). Passages are judged on the input.
+    NULL texts have no words; a document without id neither loses words nor makes others lose
+    any; rows with equal ids do not affect each other.
     """
+    checkpoint_root(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("same"))
-
-    def several(pairs: DataFrame, key: str) -> DataFrame:
-        """Keys of more than one document, with the smallest id."""
-        return (pairs.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                .where("first < last").select(key, "first"))
-
-    def listed(pairs: DataFrame, key: str, later: bool) -> DataFrame:
-        """For each document its keys that others have too; ``later``: that an earlier one has."""
-        found = pairs.join(several(pairs, key), key)
-        return (found.where("doc_id > first") if later else found).groupBy("doc_id").agg(F.collect_list(key).alias(key))
-
-    def distinct(batch: pa.RecordBatch, owners: np.ndarray, hashes: np.ndarray, name: str) -> pa.RecordBatch:
-        """One row for each text and hash."""
-        order = np.lexsort((hashes, owners))
-        owners, hashes = owners[order], hashes[order]
-        new = np.concatenate([[True], (owners[1:] != owners[:-1]) | (hashes[1:] != hashes[:-1])])[:len(order)]
-        return pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owners[new])), pa.array(hashes[new].view(np.int64))], ["doc_id", name])
-
-    def find_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words = hash_words(batch.column("text"))
-            _, at, keys = passage_keys(words, length)
-            yield distinct(batch, words.owners()[at], keys, "symbol")
+    rows = docs.select("doc_id", "text")
+    marks = find_marks(docs, length).checkpoint()
 
     def find_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            chosen = whole.filter(pa.compute.and_not(whole.column("symbol").is_valid(), whole.column("copy")))
-            for batch in slices([chosen]):
-                words = hash_words(batch.column("text"))
-                hashes, at, keys = passage_keys(words, length)
-                owners = words.owners()[at]
-                shared = within(owners, keys, batch.column("symbol"))
-                yield distinct(batch, owners[shared], hashes[shared], "passage")
+            for batch in slices([whole.filter(pc.greater(pc.fill_null(pc.list_value_length(whole.column("compare")), 0), 0))]):
+                own = represent(hash_words(batch.column("text")), length)
+                open_ = within(own.texts, own.contents, batch.column("compare"))[own.stretch]
+                ids = batch.column("doc_id").take(pa.array(own.texts[own.stretch[open_]]))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(own.hashes[open_].view(np.int64))], ["doc_id", "passage"])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts, copies = batch.column("text").to_pylist(), batch.column("copy").to_pylist()
             words = hash_words(batch.column("text"))
-            hashes, at = windows(words, length)
-            repeated = at[within(words.owners()[at], hashes, batch.column("passage"))]
-            edges = np.zeros(len(words.hashes) + length + 1, np.int64)
-            np.add.at(edges, repeated, 1)
-            np.add.at(edges, repeated + length, -1)
+            own = represent(words, length)
+            gone = own.at[within(own.texts, own.contents, batch.column("repeated"))[own.stretch]
+                          | within(own.texts[own.stretch], own.hashes, batch.column("passages"))]
+            edges = np.bincount(gone, minlength=len(words.hashes) + length) - np.bincount(gone + length, minlength=len(words.hashes) + length)
             stay = np.cumsum(edges)[:len(words.hashes)] == 0
             kept, removed = [], []
-            for i, text in enumerate(texts):
-                own = stay[words.offsets[i]:words.offsets[i + 1]]
-                if copies[i] and len(own) >= length:
-                    own = np.zeros(len(own), bool)
-                removed.append(len(own) - int(own.sum()))
-                kept.append(" ".join(compress(_WORD.findall(text), own)) if removed[-1] else _SPACES.sub(" ", text or "").strip(" "))
+            for i, text in enumerate(batch.column("text").to_pylist()):
+                mine = stay[words.offsets[i]:words.offsets[i + 1]]
+                removed.append(len(mine) - int(mine.sum()))
+                kept.append(" ".join(compress(_WORD.findall(text), mine)) if removed[-1] else _SPACES.sub(" ", text or "").strip(" "))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(words.offsets)), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
                                              ["doc_id", "n_words", "n_removed", "kept"])
-    symbols = in_python(rows.select("doc_id", "text"), find_keys, f"doc_id {kind}, symbol long")
-    copies = listed(rows.select("doc_id", "same"), "same", True).withColumnRenamed("same", "copied")
-    copy = F.coalesce(F.array_contains("copied", F.col("same")), F.lit(False)).alias("copy")
     # Outer joins keep the shuffled texts the same for both uses, so that they are shuffled once.
-    suspects = rows.join(listed(symbols, "symbol", False).join(copies, "doc_id", "full"), "doc_id", "left")
-    passages = in_python(suspects.select("doc_id", "text", "symbol", copy), find_passages, f"doc_id {kind}, passage long")
-    found = rows.join(listed(passages, "passage", True).join(copies, "doc_id", "full"), "doc_id", "left")
-    return in_python(found.select("doc_id", "text", "passage", copy), remove, f"doc_id {kind}, n_words long, n_removed long, kept string")
+    passages = in_python(rows.join(marks.select("doc_id", "compare"), "doc_id", "left"), find_passages, f"doc_id {kind}, passage long")
+    first = passages.groupBy("passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    later = (passages.join(first, "passage").where("doc_id > first").groupBy("doc_id").agg(F.collect_list("passage").alias("passages")))
+    found = rows.join(marks.select("doc_id", "repeated").join(later, "doc_id", "left"), "doc_id", "left")
+    return in_python(found.select("doc_id", "text", "repeated", "passages"), remove, f"doc_id {kind}, n_words long, n_removed long, kept string")
