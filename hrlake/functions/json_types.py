@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Whole decimals this large or larger are integers that a BIGINT cannot hold.
+BIGINT_END = float(1 << 63)
+
 INT, FLOAT, STR, BOOL, OBJECT, ARRAY = "int", "float", "str", "bool", "object", "array"
 SCALAR_TYPES = (INT, FLOAT, STR, BOOL)
 
@@ -22,11 +25,31 @@ def json_type(v: Column) -> Column:
             .when(s.startswith("OBJECT"), F.lit(OBJECT))
             .when(s.startswith("ARRAY"), F.lit(ARRAY))
             .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit(INT))
+            .when(s.rlike(r"^DECIMAL\(\d+,0\)$") & (F.abs(F.try_variant_get(v, "$", "double")) >= BIGINT_END), F.lit(INT))
             .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), F.lit(FLOAT))
             .when(s == "STRING", F.lit(STR))
             .when(s == "BOOLEAN", F.lit(BOOL)))
 
 
+def parse_whole(text: Column) -> Column:
+    """JSON text as a Variant; NULL unless all of the text is one value.
+
+    Spark's parser stops behind the first value. As the first of two elements, with the second
+    known, a value with anything behind it no longer gives such a pair.
+    """
+    pairs = [F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{k}]"))) for k in (0, 1)]
+    whole = [(F.size(F.try_variant_get(p, "$", "array<variant>")) == 2) & (F.try_variant_get(p, "$[1]", "int") == k)
+             for k, p in enumerate(pairs)]
+    return F.when(whole[0] & whole[1], F.try_variant_get(pairs[0], "$[0]", "variant"))
+
+
+def parse_or_fail(text: Column) -> Column:
+    """Like ``parse_whole``, but text that is not one JSON value fails the job."""
+    v = parse_whole(text)
+    return F.when(text.isNull() | v.isNotNull(), v).otherwise(
+        F.parse_json(F.concat(F.lit("not one JSON value: "), text)))  # raises, and names the text
+
+
 def field(v: Column, path: str) -> Column:
     """The Variant value at a JSON path such as '$.contact.city' (NULL when missing)."""
     return F.try_variant_get(v, path, "variant")

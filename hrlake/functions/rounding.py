@@ -14,17 +14,26 @@ def _sql(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _whole(c: Column | str) -> Column:
+    return _sql(c).cast("decimal(30,0)")
+
+
+def _quotient(x: Column, y: Column) -> Column:
+    """x / y without the remainder. Taking it off first leaves a division that decimals hold exactly."""
+    return F.when(y != 0, (x - x % y) / y)
+
+
 def share_half_up(n: Column | str, total: Column | str, places: int) -> Column:
     """n / total for non-negative integers, rounded half up to ``places`` decimals, as a double."""
     scale = 10 ** places
-    n, total = _sql(n).cast("long"), _sql(total).cast("long")
+    n, total = _whole(n), _whole(total)
     # floor((2*scale*n + total) / (2*total)) == round_half_up(scale * n / total)
-    q = F.floor(((n * (2 * scale) + total).cast("decimal(38,0)")) / (total * 2).cast("decimal(38,0)"))
+    q = _quotient(n * F.lit(2 * scale) + total, total * 2)
     return F.when(total > 0, q.cast("double") / F.lit(float(scale)))
 
 
 def mean_half_up(total: Column | str, count: Column | str) -> Column:
     """total / count rounded half away from zero to a whole number, as a double; NULL if count is 0."""
-    total, count = _sql(total).cast("decimal(38,0)"), _sql(count).cast("decimal(38,0)")
-    magnitude = F.floor((F.abs(total) * 2 + count) / (count * 2))
+    total, count = _whole(total), _whole(count)
+    magnitude = _quotient(F.abs(total) * 2 + count, count * 2)
     return F.when(count > 0, (F.signum(total) * magnitude).cast("double"))

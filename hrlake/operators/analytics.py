@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hrlake.functions.rounding import share_half_up
@@ -179,3 +180,33 @@ def training_completion_by_program(training: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("enrolments"), flag("Completed").alias("completed"),
         flag("Ongoing").alias("ongoing"), flag("Planned").alias("planned"))
     return out.withColumn("completion_rate", share_half_up("completed", "enrolments", 3))
+
+
+def training_overdue(training: DataFrame, payroll: DataFrame, run_date: str) -> DataFrame:
+    """Ongoing enrolments past their end date, per programme and department of the latest payment.
+
+    Payroll is first reduced to one row an employee, so many payments count an enrolment once.
+    """
+    latest = (payroll.groupBy("employeeid").agg(F.max(F.struct("paymentdate", "department")).alias("_last"))
+              .select("employeeid", F.col("_last.department").alias("department")))
+    day = F.lit(run_date).cast("date")
+    overdue = training.filter((F.col("status") == "Ongoing") & (F.col("enddate") < day))
+    return (overdue.join(latest, "employeeid", "left").groupBy("trainingprogram", "department")
+            .agg(F.count(F.lit(1)).alias("overdue"), F.countDistinct("employeeid").alias("employees")).withColumn("date", day))
+
+
+def salary_history(payroll: DataFrame) -> DataFrame:
+    """Each change of department, title or salary from one pay date of an employee to the next.
+
+    One state is kept for each employee and pay date before anything is ordered, so an id with very
+    many payments has no more rows to order than there are days.
+    """
+    state = F.struct("department", "position", "salary")
+    states = (payroll.filter(F.col("paymentdate").isNotNull()).groupBy("employeeid", "paymentdate")
+              .agg(F.max(state).alias("_new")))
+    in_order = Window.partitionBy("employeeid").orderBy("paymentdate")
+    steps = states.withColumn("_old", F.lag("_new").over(in_order)).withColumn("previous_date", F.lag("paymentdate").over(in_order))
+    changed = steps.filter(F.col("previous_date").isNotNull() & ~F.col("_old").eqNullSafe(F.col("_new")))
+    both = [F.col(f"_{age}.{field}").alias(f"{age}_{name}") for field, name in
+            (("department", "department"), ("position", "title"), ("salary", "salary")) for age in ("old", "new")]
+    return changed.select("employeeid", F.col("paymentdate").alias("changed_on"), "previous_date", *both)

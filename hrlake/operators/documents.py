@@ -20,11 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hrlake.functions.json_types import ARRAY, OBJECT, SCALAR_TYPES, field, field_of_type, json_type, typed
+from hrlake.functions.json_types import ARRAY, OBJECT, SCALAR_TYPES, field, field_of_type, json_type, parse_or_fail, typed
+from hrlake.session import checkpoint_root
 
 ROOT_TABLE = "candidate_documents"
 SEP = "_"
 ELEMENT_PATH = "val"
+KEY_NAMES = ("doc_id", "pos")
+# Nesting levels that one query plan may cover.
+PLAN_LEVELS = 12
 _SPARK_TYPES = {"int": T.LongType(), "float": T.DoubleType(), "str": T.StringType(), "bool": T.BooleanType()}
 
 
@@ -36,7 +40,7 @@ def parsed(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     """
     if "v" in docs.columns and doc_col not in docs.columns:
         return docs.select("doc_id", "v")
-    return docs.select("doc_id", F.parse_json(F.col(doc_col)).alias("v"))
+    return docs.select("doc_id", parse_or_fail(F.col(doc_col)).alias("v"))
 
 
 def json_path(segments) -> str:
@@ -57,25 +61,25 @@ def _children(nested: DataFrame) -> DataFrame:
     A child keeps its Variant value only when it is itself an object or array; scalars
     carry just their type, so long text is never held between passes.
     """
-    objects = nested.filter(F.col("_t") == OBJECT).select(
-        "table_name", "path", "raw_table", "raw_path",
-        F.explode(F.try_variant_get(F.col("v"), "$", "map<string,variant>")).alias("_k", "_v"))
-    fields = objects.select(
-        "table_name", _join_name(F.col("path"), F.col("_k")).alias("path"), "raw_table",
-        F.concat(F.col("raw_path"), F.array(F.col("_k"))).alias("raw_path"), "_v")
-    arrays = nested.filter(F.col("_t") == ARRAY).select(
-        F.concat(F.col("table_name"), F.lit(SEP),
-                 F.when(F.col("path") == "", F.lit(ELEMENT_PATH)).otherwise(F.col("path"))).alias("table_name"),
-        F.lit("").alias("path"),
-        F.concat(F.col("raw_table"), F.array(F.concat_ws("\u0000", F.col("raw_path")))).alias("raw_table"),
-        F.array().cast("array<string>").alias("raw_path"),
-        F.explode(F.try_variant_get(F.col("v"), "$", "array<variant>")).alias("_v"))
-    both = fields.unionByName(arrays).withColumn("_t", json_type(F.col("_v")))
+    is_object = F.col("_t") == OBJECT
+    fields = F.map_entries(F.try_variant_get(F.col("v"), "$", "map<string,variant>"))
+    elements = F.transform(F.try_variant_get(F.col("v"), "$", "array<variant>"),
+                           lambda e: F.struct(F.lit(None).cast("string").alias("key"), e.alias("value")))
+    # One explode for both kinds: a union would double the partitions on every level.
+    opened = nested.select("*", is_object.alias("_o"), F.explode(F.when(is_object, fields).otherwise(elements)).alias("_e"))
+    child = F.concat(F.col("table_name"), F.lit(SEP), F.when(F.col("path") == "", F.lit(ELEMENT_PATH)).otherwise(F.col("path")))
+    both = opened.select(
+        F.when(F.col("_o"), F.col("table_name")).otherwise(child).alias("table_name"),
+        F.when(F.col("_o"), _join_name(F.col("path"), F.col("_e.key"))).otherwise("").alias("path"),
+        F.when(F.col("_o"), F.col("raw_table")).otherwise(
+            F.concat("raw_table", F.array(F.concat_ws("\u0000", "raw_path")))).alias("raw_table"),
+        F.when(F.col("_o"), F.concat("raw_path", F.array("_e.key"))).otherwise(F.array().cast("array<string>")).alias("raw_path"),
+        F.col("_e.value").alias("_v")).withColumn("_t", json_type(F.col("_v")))
     return both.select("table_name", "path", "raw_table", "raw_path", "_t",
                        F.when(F.col("_t").isin(OBJECT, ARRAY), F.col("_v")).alias("v"))
 
 
-def leaf_counts(docs: DataFrame, max_depth: int = 64) -> list:
+def leaf_counts(docs: DataFrame) -> list:
     """Rows of (table_name, path, type, raw_table, raw_path, n) for every scalar value found.
 
     One nesting level per pass: scalars are counted, objects and arrays are opened. Each
@@ -83,37 +87,39 @@ def leaf_counts(docs: DataFrame, max_depth: int = 64) -> list:
     released at the end. Only the per-(table, path, type) counts reach the driver; their
     number is the number of distinct fields, not of documents.
     """
+    checkpoint_root(docs.sparkSession)
     root = parsed(docs).select(
         F.lit(ROOT_TABLE).alias("table_name"), F.lit("").alias("path"),
         F.array().cast("array<string>").alias("raw_table"), F.array().cast("array<string>").alias("raw_path"),
         json_type(F.col("v")).alias("_t"), F.col("v"))
-    frontier, persisted, counted = root, [], []
+    frontier, persisted, counts = root, [], []
     try:
-        for _ in range(max_depth):
-            frontier = frontier.persist(StorageLevel.MEMORY_AND_DISK)
-            persisted.append(frontier)
-            counted.append(frontier.filter(F.col("_t").isin(*SCALAR_TYPES))
-                           .select("table_name", "path", "raw_table", "raw_path", "_t"))
+        while True:
+            if frontier is not root:  # whole documents are cheaper to read again than to keep
+                if len(persisted) % PLAN_LEVELS == PLAN_LEVELS - 1:
+                    frontier = frontier.checkpoint()  # keeps the plan of deep documents short
+                frontier = frontier.persist(StorageLevel.MEMORY_AND_DISK)
+                persisted.append(frontier)
+                counts += (frontier.filter(F.col("_t").isin(*SCALAR_TYPES))
+                           .groupBy("table_name", F.when(F.col("path") == "", F.lit(ELEMENT_PATH)).otherwise(F.col("path")).alias("path"),
+                                    F.col("_t").alias("type"), "raw_table", "raw_path").agg(F.count(F.lit(1)).alias("n")).collect())
             nested = frontier.filter(F.col("_t").isin(OBJECT, ARRAY))
-            if nested.isEmpty():
-                break
+            if persisted and nested.isEmpty():
+                return counts
             frontier = _children(nested)
-        else:
-            raise ValueError(f"documents nest deeper than {max_depth} levels")
-        leaves = counted[0]
-        for part in counted[1:]:
-            leaves = leaves.unionByName(part)
-        totals = leaves.groupBy("table_name", "path", "raw_table", "raw_path", "_t").agg(F.count(F.lit(1)).alias("n"))
-        return (totals.select(
-            "table_name", F.when(F.col("path") == "", F.lit(ELEMENT_PATH)).otherwise(F.col("path")).alias("path"),
-            F.col("_t").alias("type"), "raw_table", "raw_path", "n").collect())
     finally:
         for df in persisted:
             df.unpersist()
 
 
 def check_names(rows) -> None:
-    """Fail when two different key paths would get the same table and column name."""
+    """Fail when two different key paths would get the same table, or table and column, name."""
+    tables: dict[str, set] = {}
+    for r in rows:
+        tables.setdefault(r["table_name"], set()).add(tuple(r["raw_table"]))
+    shared = sorted(name for name, raw in tables.items() if len(raw) > 1)
+    if shared:
+        raise ValueError(f"two arrays map to the table {shared[0]}")
     sources: dict[tuple[str, str], set] = {}
     for r in rows:
         sources.setdefault((r["table_name"], r["path"]), set()).add((tuple(r["raw_table"]), tuple(r["raw_path"])))
@@ -123,9 +129,9 @@ def check_names(rows) -> None:
         raise ValueError(f"two document paths map to the name {table}.{path}")
 
 
-def discover_schema(docs: DataFrame, max_depth: int = 64) -> DataFrame:
+def discover_schema(docs: DataFrame) -> DataFrame:
     """(table_name, path, type, n): every output table, field path and JSON type, with value counts."""
-    rows = leaf_counts(docs, max_depth)
+    rows = leaf_counts(docs)
     check_names(rows)
     totals: dict[tuple[str, str, str], int] = {}
     for r in rows:
@@ -137,20 +143,30 @@ def discover_schema(docs: DataFrame, max_depth: int = 64) -> DataFrame:
 
 
 def root_columns(schema_rows: list[tuple[str, list[str], str]]) -> list[tuple[str, list[str], str]]:
-    """(column name, key path, type) for a table's scalar fields, with mixed fields split by type."""
+    """(column name, key path, type) for a table's scalar fields, with mixed fields split by type.
+
+    Names differ even when case is ignored, and from the key columns: fields of one type keep
+    theirs first, and a name that is taken gets the next free number.
+    """
     types: dict[tuple[str, tuple[str, ...]], set[str]] = {}
     for name, raw_path, kind in schema_rows:
         types.setdefault((name, tuple(raw_path)), set()).add(kind)
-    cols = []
-    for (name, raw_path), kinds in sorted(types.items()):
+    cols, taken = [], set(KEY_NAMES)
+    for (name, raw_path), kinds in sorted(types.items(), key=lambda item: (len(item[1]) > 1, item[0])):
         for kind in sorted(kinds):
-            cols.append((name if len(kinds) == 1 else f"{name}{SEP}{kind}", list(raw_path), kind))
-    return cols
+            wanted = free = name if len(kinds) == 1 else f"{name}{SEP}{kind}"
+            number = 1
+            while free.lower() in taken:
+                number += 1
+                free = f"{wanted}{SEP}{number}"
+            taken.add(free.lower())
+            cols.append((free, list(raw_path), kind))
+    return sorted(cols)
 
 
-def flatten_root(docs: DataFrame, max_depth: int = 64) -> DataFrame:
+def flatten_root(docs: DataFrame) -> DataFrame:
     """One row per document with one column per discovered root path (and type, when mixed)."""
-    rows = [r for r in leaf_counts(docs, max_depth) if r["table_name"] == ROOT_TABLE]
+    rows = [r for r in leaf_counts(docs) if r["table_name"] == ROOT_TABLE]
     check_names(rows)
     cols = root_columns([(r["path"], r["raw_path"], r["type"]) for r in rows])
     v = F.col("v")
@@ -244,13 +260,13 @@ def jsonl_lines(docs: DataFrame) -> DataFrame:
     return docs.select(F.regexp_replace(F.col("doc"), "[\\r\\n]+", " ").alias("value"))
 
 
-def child_tables(docs: DataFrame, max_depth: int = 64) -> dict[str, DataFrame]:
+def child_tables(docs: DataFrame) -> dict[str, DataFrame]:
     """The root table and one table per array path, keyed by table name.
 
     A child table row is one array element: doc_id, the positions of its enclosing
     elements (``<array>_pos``), its own ``pos``, then its typed fields.
     """
-    rows = leaf_counts(docs, max_depth)
+    rows = leaf_counts(docs)
     check_names(rows)
     tables: dict[str, dict] = {}
     for r in rows:

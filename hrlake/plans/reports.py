@@ -117,10 +117,10 @@ REVIEW_COVERAGE_SQL = """
 WITH paid AS (SELECT DISTINCT employeeid, CAST(year(paymentdate) AS VARCHAR) || '-Q' || CAST(quarter(paymentdate) AS VARCHAR) AS quarter
               FROM payroll WHERE paymentdate IS NOT NULL),
 rv AS (SELECT DISTINCT employeeid,
-         CASE WHEN regexp_full_match(reviewperiod, '\\s*([0-9]{4})[-\\s]?[Qq]([1-4])\\s*')
-              THEN regexp_extract(reviewperiod, '([0-9]{4})[-\\s]?[Qq]([1-4])', 1) || '-Q' || regexp_extract(reviewperiod, '([0-9]{4})[-\\s]?[Qq]([1-4])', 2)
-              WHEN regexp_full_match(reviewperiod, '\\s*[Qq]([1-4])[-\\s]?([0-9]{4})\\s*')
-              THEN regexp_extract(reviewperiod, '[Qq]([1-4])[-\\s]?([0-9]{4})', 2) || '-Q' || regexp_extract(reviewperiod, '[Qq]([1-4])[-\\s]?([0-9]{4})', 1)
+         CASE WHEN regexp_full_match(reviewperiod, '\\s*([0-9]{4})[-\\s][Qq]([1-4])\\s*')
+              THEN regexp_extract(reviewperiod, '([0-9]{4})[-\\s][Qq]([1-4])', 1) || '-Q' || regexp_extract(reviewperiod, '([0-9]{4})[-\\s][Qq]([1-4])', 2)
+              WHEN regexp_full_match(reviewperiod, '\\s*[Qq]([1-4])-([0-9]{4})\\s*')
+              THEN regexp_extract(reviewperiod, '[Qq]([1-4])-([0-9]{4})', 2) || '-Q' || regexp_extract(reviewperiod, '[Qq]([1-4])-([0-9]{4})', 1)
          END AS quarter
        FROM performance),
 j AS (SELECT p.quarter, COUNT(*) AS paid_employees, COUNT(r.employeeid) AS reviewed_employees
@@ -164,3 +164,35 @@ WITH t AS (
          COUNT(*) FILTER (WHERE status = 'Planned') AS planned
   FROM training GROUP BY trainingprogram)
 SELECT *, CAST(((2000 * completed + enrolments) // (2 * enrolments)) AS DOUBLE) / 1000 AS completion_rate FROM t"""
+
+
+def training_overdue(spark: SparkSession, data_dir: str, run_date: str = "2025-01-31") -> DataFrame:
+    return analytics.training_overdue(read_table(spark, data_dir, "training"), read_table(spark, data_dir, "payroll"), run_date)
+
+
+TRAINING_OVERDUE_SQL = """
+WITH latest AS (
+  SELECT employeeid, department FROM payroll
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY employeeid ORDER BY paymentdate DESC NULLS LAST, department DESC NULLS LAST) = 1)
+SELECT trainingprogram, department, COUNT(*) AS overdue, COUNT(DISTINCT t.employeeid) AS employees, DATE '2025-01-31' AS date
+FROM training t LEFT JOIN latest USING (employeeid)
+WHERE status = 'Ongoing' AND enddate < DATE '2025-01-31' GROUP BY 1, 2"""
+
+
+def salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.salary_history(read_table(spark, data_dir, "payroll"))
+
+
+SALARY_HISTORY_SQL = """
+WITH states AS (
+  SELECT employeeid, paymentdate, department, position, salary FROM payroll WHERE paymentdate IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY employeeid, paymentdate
+    ORDER BY department DESC NULLS LAST, position DESC NULLS LAST, salary DESC NULLS LAST) = 1),
+steps AS (
+  SELECT *, LAG(paymentdate) OVER w AS previous_date, LAG(department) OVER w AS old_department,
+         LAG(position) OVER w AS old_title, LAG(salary) OVER w AS old_salary
+  FROM states WINDOW w AS (PARTITION BY employeeid ORDER BY paymentdate))
+SELECT employeeid, paymentdate AS changed_on, previous_date, old_department, department AS new_department,
+       old_title, position AS new_title, old_salary, salary AS new_salary
+FROM steps WHERE previous_date IS NOT NULL AND (old_department IS DISTINCT FROM department
+  OR old_title IS DISTINCT FROM position OR old_salary IS DISTINCT FROM salary)"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from hrlake.operators import ml
+from hrlake.plans import jobs
 from hrlake.session import scratch_path
 from hrlake.sources import topic
 from hrlake.sources.tables import CANDIDATE_MESSAGES_SCHEMA, read_table
@@ -174,3 +175,9 @@ SELECT CAST(candidateid AS VARCHAR) AS key, candidateid,
        COALESCE(status, 'unknown value') AS status, COALESCE(interviewdate, 'unknown value') AS interviewdate,
        COALESCE(offerstatus, 'unknown value') AS offerstatus
 FROM candidates"""
+
+
+def ingest_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recruitment file published on the topic, consumed from its start and read back as documents."""
+    return jobs.ingest_candidates(spark, read_table(spark, data_dir, "candidates"), scratch_path(spark, "ingest_topic"),
+                                  scratch_path(spark, "ingest_documents"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hrlake.functions.json_types import parse_or_fail
 from hrlake.operators.documents import jsonl_lines
 
 
@@ -16,7 +17,7 @@ def write_documents(docs: DataFrame, path: str) -> None:
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read a dump back as (doc_id from each object's ``_id``, doc); an unparsable line fails the read."""
     lines = spark.read.text(path)
-    parsed = lines.select(F.col("value").alias("doc"), F.parse_json(F.col("value")).alias("_v"))
+    parsed = lines.select(F.col("value").alias("doc"), parse_or_fail(F.col("value")).alias("_v"))
     return parsed.select(F.try_variant_get(F.col("_v"), "$._id", "string").alias("doc_id"), "doc")
 
 

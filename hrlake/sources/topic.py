@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hrlake.functions.json_types import field, json_type
+from hrlake.functions.json_types import field, json_type, parse_whole
 from hrlake.functions.text import UNKNOWN_VALUE
 
 # Value fields in message order, with the column each one comes from.
@@ -98,7 +98,7 @@ def decode(messages: DataFrame) -> DataFrame:
     JSON integer, Age a JSON integer (fitting INT) or null, and the other seven text or
     null. Extra fields are ignored. Text is kept exactly as sent.
     """
-    v = F.try_parse_json(F.col("value"))
+    v = parse_whole(F.col("value"))
     checks: list[Column] = [
         F.when(F.col("value").isNull(), F.lit("value is NULL")),
         F.when(F.col("value").isNotNull() & v.isNull(), F.lit("value is not valid JSON")),

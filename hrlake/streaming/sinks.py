@@ -12,8 +12,6 @@ repeat changes nothing:
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -36,15 +34,11 @@ def append_new_positions(batch: DataFrame, path: str, bucket_width: int = BUCKET
     rows = batch.dropDuplicates(list(POSITION)).withColumn(
         BUCKET, F.floor(F.col("msg_offset") / F.lit(bucket_width)).cast("bigint"))
     if path_exists(spark, path):
-        touched = rows.select("msg_partition", BUCKET).distinct().collect()
-        if not touched:
-            return
-        # Read only the (partition, bucket) folders this batch can collide with.
-        wanted = reduce(lambda a, b: a | b, [
-            (F.col("msg_partition") == r["msg_partition"]) & (F.col(BUCKET) == r[BUCKET]) for r in touched])
+        # Only the (partition, bucket) folders this batch can collide with matter: a join prunes them.
+        touched = rows.select("msg_partition", BUCKET).distinct()
         # An explicit schema also reads a table whose earlier batches stored no rows.
-        stored = (spark.read.schema(rows.schema).parquet(path).filter(wanted)
-                  .select("msg_partition", BUCKET, "msg_offset"))
+        stored = (spark.read.schema(rows.schema).parquet(path)
+                  .select("msg_partition", BUCKET, "msg_offset").join(touched, ["msg_partition", BUCKET], "left_semi"))
         rows = rows.join(stored, ["msg_partition", BUCKET, "msg_offset"], "left_anti")
     rows.write.mode("append").partitionBy("msg_partition", BUCKET).parquet(path)
 

@@ -127,16 +127,16 @@ def test_conform_candidates_dates_and_markers(spark):
 
 
 def test_five_sample_candidates_fill_and_drop(spark):
-    # Five made-up candidates shaped like the recruitment file.
-    rows = [(1, "A", "Male", 29, "Data Engineer", "2023-07-20", "Interviewed", "2023-11-24", None),
-            (2, "B", "Female", 52, "HR Manager", "2023-11-08", "Interviewed", "2024-06-29", "Hired"),
-            (3, "C", "Male", 45, "Technical Support", "2023-07-29", "Rejected", "2023-10-26", "Hired"),
-            (4, "D", "Female", 50, "UI/UX Designer", "2023-10-10", "Interviewed", "2023-10-09", None),
-            (5, "C", "Male", 42, "Data Engineer", "2023-10-12", "Rejected", None, None)]
+    # Made up for this test: four missing values in three rows.
+    rows = [(1, "A", "Female", 29, "Archivist", "2024-02-01", "Interviewed", "2024-02-20", "Hired"),
+            (2, "B", "Male", 52, "Welder", "2024-03-04", "Applied", "2024-05-06", None),
+            (3, "C", "Female", 45, "Night Nurse", "2023-12-12", "Interviewed", "2024-01-15", None),
+            (4, "D", "Male", 50, "Archivist", "2024-04-02", "Applied", "2024-04-30", "Hired"),
+            (5, "E", "Male", 42, "Tailor", "2024-06-18", "Applied", None, None)]
     df = spark.createDataFrame(rows, CANDIDATES_SCHEMA)
     filled = cleaning.fill_unknown(df).collect()
     assert sum(v == "unknown value" for r in filled for v in r) == 4
-    assert sorted(r["candidateid"] for r in cleaning.drop_incomplete(df).collect()) == [2, 3]
+    assert sorted(r["candidateid"] for r in cleaning.drop_incomplete(df).collect()) == [1, 4]
     zeros = cleaning.fill_zero(df).filter("candidateid = 5").first()
     assert zeros["interviewdate"] == "0" and zeros["offerstatus"] == "0"
 
