@@ -32,7 +32,8 @@ _END = "\n"
 SPACE = r"\t-\r\x20\x85\xa0  -     　"
 CHUNK = regex.compile(f"[^{SPACE}]+")
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
-CACHED_WORDS = 200_000
+#: Words kept with their ids by each worker: so many in use, and as many older ones.
+CACHED_WORDS = 300_000
 _NEVER = 1 << 40
 
 
@@ -58,7 +59,8 @@ class Encoder:
         data = json.loads(self.source)
         vocabulary, merges = data["model"]["vocab"], data["model"]["merges"]
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
-        self.tokens = {i: t for t, i in (vocabulary | self.special).items()}
+        named = {i: t for t, i in (vocabulary | self.special).items()}
+        self.tokens = [named.get(i, "") for i in range(max(named) + 1)]
         self.bytes = byte_characters()
         self.pairs: dict[tuple[int, int], int] = {}  # two tokens -> rank of their merge
         self.parts: dict[int, tuple[int, int, int]] = {}  # merged token -> left, right, rank
@@ -70,6 +72,7 @@ class Encoder:
         self.fits: dict[tuple[int, int], bool] = {}
         self.whole: dict[int, bool] = {}
         self.cache: dict[str, array] = {}
+        self.older: dict[str, array] = {}
         self.automaton = ahocorasick.Automaton()
         for token, i in vocabulary.items():
             text = token.removesuffix(END) + _END if token.endswith(END) and token != END else token
@@ -106,10 +109,12 @@ class Encoder:
 
     def _word(self, word: str) -> list[int]:
         """Ids of one piece of text: the unique last token of every prefix, then back from the end."""
-        text = "".join(map(self.bytes.__getitem__, word.encode())) + _END
+        text = (word if word.isascii() and word.isprintable() else "".join(map(self.bytes.__getitem__, word.encode()))) + _END
         last = [(-1, 0)] * (len(text) + 1)
         fits = self.fits
         for end, (token, length) in self.automaton.iter(text):
+            if last[end + 1][1]:
+                continue  # there is only one
             before = last[end + 1 - length][0]
             if end + 1 == length:
                 good = self._intact(token)
@@ -128,24 +133,32 @@ class Encoder:
             at -= length
         return ids[::-1]
 
+    def _chunk(self, chunk: str) -> array:
+        """Ids of text without white space, kept for later. Words in use outlive those seen once."""
+        found = self.older.get(chunk)
+        if found is None:
+            pieces = PIECE.findall(chunk)
+            found = (array("i", self._word(chunk)) if pieces == [chunk] else
+                     array("i", chain.from_iterable(self.cache.get(p) or self._chunk(p) for p in pieces)))
+        if len(self.cache) >= CACHED_WORDS:
+            self.older, self.cache = self.cache, {}
+            if len(self.fits) > 10 * CACHED_WORDS:
+                self.fits.clear()
+        self.cache[chunk] = found
+        return found
+
     def encode(self, text: str) -> array:
         """Token ids of a text; strings of special tokens give their ids."""
         if not self.ready:
             self._prepare()
-        ids, cache = array("i"), self.cache
+        ids = array("i")
         for part in self.splitter.split(text) if self.splitter and "<" in text else (text,):
             if part in self.special:
                 ids.append(self.special[part])
                 continue
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             for chunk in CHUNK.findall(part):
-                found = cache.get(chunk)
-                if found is None:
-                    if len(cache) >= CACHED_WORDS:
-                        cache.clear()
-                        self.fits.clear()
-                    found = cache[chunk] = array("i", chain.from_iterable(map(self._word, PIECE.findall(chunk))))
-                ids.extend(found)
+                ids.extend(self.cache.get(chunk) or self._chunk(chunk))
         return ids
 
     def decode(self, ids: array) -> str:
