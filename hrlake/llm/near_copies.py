@@ -173,7 +173,8 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, k: n + k)
     # Similar sets differ in (100 - s) / (100 + s) of all their shingles at most, and sketches in no more.
     close = (100 + SIMILAR) * differing <= (100 - SIMILAR) * (F.col("n_a") + F.col("n_b"))
-    pairs = neighbours(first).join(narrow("a"), "a").join(narrow("b"), "b").where(close).select("a", "b")
+    sizes = 100 * F.least("n_a", "n_b") >= SIMILAR * F.greatest("n_a", "n_b")
+    pairs = neighbours(first).join(narrow("a"), "a").join(narrow("b"), "b").where(sizes & close).select("a", "b")
     links = compare(pairs, docs.where("doc_id IS NOT NULL"))
     # Rows with equal ids but different texts are one document, too.
     same_id = known.join(equal, "same").select(F.col("doc_id").cast("long").alias("a"), F.col("first").cast("long").alias("b")).where("a <> b")
