@@ -135,8 +135,8 @@ def neighbours(sets: DataFrame) -> DataFrame:
             a, b = np.unique(np.sort(np.concatenate(pairs, 1), 0), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
     rows = (sets.select("doc_id", "orders", F.explode("keys").alias("key"))
-            .select(F.col("doc_id").cast("long"), "key", F.get("orders", F.col("key").bitwiseAND(F.lit(ORDERS - 1)).cast("int")).alias("order"))
-            .repartitionByRange("key", "order").sortWithinPartitions("key", "order", "doc_id"))
+            .select(F.col("doc_id").cast("long"), "key", F.shiftright(F.get("orders", F.col("key").bitwiseAND(F.lit(ORDERS - 1)).cast("int")), 32).cast("int").alias("order"))
+            .repartitionByRange("key", "order").sortWithinPartitions("key", "order", "doc_id").select("doc_id", "key"))
     return in_python(rows, pair, "a long, b long").distinct()
 
 
@@ -169,7 +169,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     # Copies with equal sets need no comparison: the smallest id stands for all.
     equal = known.groupBy("same").agg(F.min("doc_id").alias("first"))
     first = known.join(equal, (known["same"] == equal["same"]) & (known["doc_id"] == equal["first"])).select(known["*"])
-    narrow = lambda side: first.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}"), F.col("n_shingles").alias(f"n_{side}"))
+    narrow = lambda side: known.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}"), F.col("n_shingles").alias(f"n_{side}"))
     differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, k: n + k)
     # Similar sets differ in (100 - s) / (100 + s) of all their shingles at most, and sketches in no more.
     close = (100 + SIMILAR) * differing <= (100 - SIMILAR) * (F.col("n_a") + F.col("n_b"))
