@@ -27,6 +27,12 @@ ROOT_TABLE = "candidate_documents"
 SEP = "_"
 ELEMENT_PATH = "val"
 KEY_NAMES = ("doc_id", "pos")
+# The column that holds a document's inputs to the hiring model until it is scored.
+MODEL_INPUTS = "_model_inputs"
+# A JSON number with a fraction or exponent, and all that may stand between two of them: texts as a
+# whole, integers, and anything else. Possessive, so long documents need no deep recursion.
+DECIMAL = r"-?[0-9]++[.eE][0-9.eE+-]*+"
+BEFORE_DECIMAL = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)'
 # Nesting levels that one query plan may cover.
 PLAN_LEVELS = 12
 _SPARK_TYPES = {"int": T.LongType(), "float": T.DoubleType(), "str": T.StringType(), "bool": T.BooleanType()}
@@ -164,14 +170,17 @@ def root_columns(schema_rows: list[tuple[str, list[str], str]]) -> list[tuple[st
     return sorted(cols)
 
 
-def flatten_root(docs: DataFrame) -> DataFrame:
-    """One row per document with one column per discovered root path (and type, when mixed)."""
+def flatten_root(docs: DataFrame, *more: Column) -> DataFrame:
+    """One row per document with one column per discovered root path (and type, when mixed).
+
+    ``more`` are further columns computed from the parsed document ``v``.
+    """
     rows = [r for r in leaf_counts(docs) if r["table_name"] == ROOT_TABLE]
     check_names(rows)
     cols = root_columns([(r["path"], r["raw_path"], r["type"]) for r in rows])
     v = F.col("v")
     return parsed(docs).select("doc_id", *[field_of_type(v, json_path(raw), kind).alias(name)
-                                          for name, raw, kind in cols])
+                                          for name, raw, kind in cols], *more)
 
 
 def typed_columns(v: Column, path: str, prefix: str) -> list[Column]:
@@ -234,25 +243,24 @@ def document_stats(docs: DataFrame) -> DataFrame:
                        F.char_length("doc").cast("int").alias("n_chars"))
 
 
-def candidate_fields(docs: DataFrame) -> DataFrame:
-    """The model inputs of each document: text fields when text, Age when a JSON integer."""
+def model_inputs() -> Column:
+    """The model's inputs from a parsed document: text fields when text, Age when a JSON integer."""
     v = F.col("v")
-    return parsed(docs).select(
-        "doc_id",
+    return F.struct(
         field_of_type(v, "$.Gender", "str").alias("gender"),
         field_of_type(v, "$.Age", "int").alias("age"),
         field_of_type(v, "$.Position", "str").alias("position"),
-        field_of_type(v, "$.Status", "str").alias("status"))
+        field_of_type(v, "$.Status", "str").alias("status")).alias(MODEL_INPUTS)
 
 
 def canonical_digest(doc: Column) -> Column:
     """A digest equal for two JSON texts exactly when they hold the same keys, values and JSON types.
 
-    Variant parsing drops white space and orders object keys; the type schema keeps
-    integer, decimal and text apart.
+    Variant parsing drops white space and orders object keys, but writes 4.0 like 4. A second
+    copy, in which every number with a fraction or exponent is a word, keeps those apart.
     """
-    v = F.parse_json(doc)
-    return F.sha2(F.concat_ws("\u0001", F.to_json(v), F.schema_of_variant(v)), 256)
+    marked = F.regexp_replace(doc, BEFORE_DECIMAL + DECIMAL, '$1"decimal"')
+    return F.sha2(F.concat_ws("\u0001", F.to_json(F.parse_json(doc)), F.to_json(F.parse_json(marked))), 256)
 
 
 def jsonl_lines(docs: DataFrame) -> DataFrame:
@@ -260,11 +268,12 @@ def jsonl_lines(docs: DataFrame) -> DataFrame:
     return docs.select(F.regexp_replace(F.col("doc"), "[\\r\\n]+", " ").alias("value"))
 
 
-def child_tables(docs: DataFrame) -> dict[str, DataFrame]:
+def child_tables(docs: DataFrame, *more: Column) -> dict[str, DataFrame]:
     """The root table and one table per array path, keyed by table name.
 
     A child table row is one array element: doc_id, the positions of its enclosing
-    elements (``<array>_pos``), its own ``pos``, then its typed fields.
+    elements (``<array>_pos``), its own ``pos``, then its typed fields. ``more`` are further
+    columns of the root table computed from the parsed document ``v``.
     """
     rows = leaf_counts(docs)
     check_names(rows)
@@ -284,5 +293,5 @@ def child_tables(docs: DataFrame) -> dict[str, DataFrame]:
             keys = keys + [pos_name]
         cols = root_columns(entry["rows"])
         out[name] = frame.select(*keys, *[field_of_type(F.col("v"), json_path(raw), kind).alias(col)
-                                          for col, raw, kind in cols])
+                                          for col, raw, kind in cols], *(more if name == ROOT_TABLE else ()))
     return out

@@ -72,11 +72,9 @@ def documents_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_candidate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document with the hiring model fitted on the recruitment file; store with the root table."""
     model = ml.fit_hire_model(read_table(spark, data_dir, "candidates"))
-    docs = _docs(spark, data_dir)
-    fields = documents.candidate_fields(docs)
-    scored = ml.score(model, fields, keep=("doc_id",))
+    rows = documents.flatten_root(_docs(spark, data_dir), documents.model_inputs())
     path = scratch_path(spark, "scored_documents")
-    documents.flatten_root(docs).join(scored, "doc_id", "left").write.mode("overwrite").parquet(path)
+    ml.score_beside(model, rows, documents.MODEL_INPUTS).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("doc_id", "hire_probability", "predicted_hire")
 
 

@@ -10,7 +10,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hrlake.operators import cleaning, keys, marts, warehouse
@@ -21,10 +21,8 @@ from hrlake.sources.tables import SCHEMAS
 from hrlake.operators.warehouse import FACT_COLUMNS
 
 
-def _count_rows(spark: SparkSession, label_col: str, label: str, path: str, fmt: str = "parquet",
-                reader=None) -> DataFrame:
-    stored = reader() if reader else spark.read.format(fmt).load(path)
-    return stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(label).alias(label_col), "row_count")
+def _count_rows(spark: SparkSession, label_col: str, label: str, path: str) -> DataFrame:
+    return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(label).alias(label_col), "row_count")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -136,16 +134,17 @@ def build_marts(spark: SparkSession, fact: HrFact, candidates: DataFrame, target
 
 
 def bi_export(spark: SparkSession, fact: DataFrame, candidates: DataFrame, target: str) -> DataFrame:
-    """Export the full fact and candidate tables as two CSV data sets; return (file, row_count)."""
+    """Export the full fact and candidate tables as two CSV data sets; return (file, row_count).
+
+    Rows are counted while they are written.
+    """
     files = {"employees": fact.select(*FACT_COLUMNS), "candidates": candidates}
     reports = []
     for name, df in files.items():
-        csv.write_csv(df, f"{target}/{name}")
-        schema = df.schema
-        reports.append(_count_rows(spark, "file", name, f"{target}/{name}",
-                                   reader=lambda p=f"{target}/{name}", s=schema: csv.read_csv_text(spark, p, s)))
-    return _union(reports)
-
+        written = Observation(f"{name} written")
+        csv.write_csv(df.observe(written, F.count(F.lit(1)).alias("n")), f"{target}/{name}")
+        reports.append((name, written.get.get("n", 0)))
+    return spark.createDataFrame(reports, "file string, row_count long")
 
 
 def ingest_candidates(spark: SparkSession, candidates: DataFrame, topic_path: str, target: str) -> DataFrame:
@@ -183,10 +182,9 @@ def documents_to_staging(spark: SparkSession, docs: DataFrame, target: str, mode
     # Parse once; every table and the scores read the checkpointed Variant rows.
     checkpoint_root(spark)
     parsed = documents.parsed(docs).checkpoint(eager=True)
-    tables = documents.child_tables(parsed)
+    tables = documents.child_tables(parsed, *([documents.model_inputs()] if model is not None else []))
     if model is not None:
-        scores = ml.score(model, documents.candidate_fields(parsed), keep=("doc_id",))
-        tables[documents.ROOT_TABLE] = tables[documents.ROOT_TABLE].join(scores, "doc_id", "left")
+        tables[documents.ROOT_TABLE] = ml.score_beside(model, tables[documents.ROOT_TABLE], documents.MODEL_INPUTS)
     _run_all([lambda n=name, df=df: df.write.mode("overwrite").parquet(f"{target}/{n}") for name, df in tables.items()])
     if jdbc_url:
         jdbc.create_append(spark.read.parquet(f"{target}/{documents.ROOT_TABLE}"), jdbc_url, root_table)

@@ -11,8 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hrlake.operators import ml
 from hrlake.sources import topic
 from hrlake.sources.tables import CANDIDATE_MESSAGES_SCHEMA, CANDIDATES_SCHEMA
-from hrlake.streaming.sinks import (
-    append_new_positions, read_keyed, read_log, read_positions, replace_batch, upsert_newest)
+from hrlake.streaming.sinks import append_new_positions, read_log, read_positions, replace_batch
 
 MESSAGE_COLUMNS = ["msg_partition", "msg_offset", "key", "value", "msg_ts"]
 DOCUMENT_SCHEMA = T.StructType(
@@ -109,22 +108,12 @@ def ingest(docs_path: str, rejects_path: str):
     return handle
 
 
-def upsert_state(table_path: str, buckets: int = 64):
-    """Handler: upsert each batch's newest record per candidate into a keyed table."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_newest(newest_per_candidate(batch.select(*DOCUMENT_COLUMNS)), table_path, "candidateid",
-                      newest_per_candidate, buckets)
-    return handle
-
-
-def state_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The keyed current-state table written by ``upsert_state``."""
-    rows = read_keyed(spark, table_path, DOCUMENT_SCHEMA)
-    return rows.select(*topic.CANDIDATE_COLUMNS, F.col("msg_ts").alias("updated_at"))
-
-
 def latest_state(log_path: str):
-    """Handler (merge-on-read alternative): each batch logs its newest record per candidate."""
+    """Handler: upsert each batch's newest record per candidate into a table that merges on read.
+
+    A batch writes only its own candidates into its own partition. What earlier batches stored is
+    never touched, so an interrupted write loses nothing and a repeated batch changes nothing.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         replace_batch(newest_per_candidate(batch.select(*DOCUMENT_COLUMNS)), batch_id, log_path)
     return handle

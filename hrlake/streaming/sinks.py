@@ -64,40 +64,3 @@ def read_positions(spark: SparkSession, path: str, schema: StructType) -> DataFr
         return spark.createDataFrame([], schema)
     full = StructType(schema.fields + [StructField(BUCKET, LongType())])
     return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
-
-
-KEY_BUCKET = "key_bucket"
-
-
-def upsert_newest(batch: DataFrame, path: str, key: str, newest, buckets: int = 64) -> None:
-    """Insert or update the batch's rows in a keyed table, keeping the newest row per ``key``.
-
-    The table is partitioned into ``buckets`` by a hash of the key. Only the buckets the
-    batch touches are read, merged with the batch through ``newest`` (a DataFrame ->
-    DataFrame function keeping one row per key), checkpointed (so the write does not read
-    the files it replaces) and written back with dynamic partition overwrite; other buckets
-    stay untouched. Running the same batch again leaves the same table.
-    """
-    from hrlake.session import checkpoint_root
-
-    spark = batch.sparkSession
-    rows = batch.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    if path_exists(spark, path):
-        touched = [r[0] for r in rows.select(KEY_BUCKET).distinct().collect()]
-        if not touched:
-            return
-        stored = spark.read.schema(rows.schema).parquet(path).filter(F.col(KEY_BUCKET).isin(touched))
-        rows = newest(stored.unionByName(rows).drop(KEY_BUCKET)).withColumn(
-            KEY_BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    checkpoint_root(spark)
-    merged = rows.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(KEY_BUCKET).parquet(path))
-
-
-def read_keyed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A keyed table's rows (``schema`` order); empty if nothing was stored."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    full = StructType(schema.fields + [StructField(KEY_BUCKET, LongType())])
-    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())

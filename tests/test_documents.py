@@ -98,6 +98,16 @@ def test_roundtrip_detects_changed_types(spark):
     assert digest(a) != digest(b) and digest(a) == digest(c)
 
 
+@pytest.mark.parametrize("one, other, same", [
+    ("[4,4.0]", "[4.0,4]", False), ("[4,4.0]", "[ 4, 4.0 ]", True), ("[1e2]", "[100]", False),
+    (r'{"a\"1.5":"2.5","b":-3}', r'{"b":-3,"a\"1.5":"2.5"}', True), ('{"a":"4.0"}', '{"a":4.0}', False),
+    ('["' + r"\n" * 20_000 + '",1,1.0]', '["' + r"\n" * 20_000 + '",1.0,1]', False)])
+def test_digest_tells_types_at_every_depth(spark, one, other, same):
+    docs = spark.createDataFrame([(one, other)], "one string, other string")
+    a, b = docs.select(documents.canonical_digest(docs.one), documents.canonical_digest(docs.other)).first()
+    assert (a == b) is same
+
+
 def test_score_documents_and_staging_tables(spark, odd_dir):
     scored = doc_plans.score_candidate_documents(spark, odd_dir)
     n_docs = duck(odd_dir).execute("SELECT count(*) FROM candidate_documents").fetchone()[0]

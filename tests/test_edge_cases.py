@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from conftest import rows_of
 from hrlake.operators import cleaning, keys, marts, warehouse
@@ -242,10 +244,6 @@ def test_late_record_never_replaces_newer_state(spark):
     stream.run_until_caught_up(docs, stream.latest_state(f"{root}/state"), f"{root}/ck/state")
     state = stream.current_state(spark, f"{root}/state").collect()
     assert [(r["candidateid"], r["gender"], r["status"]) for r in state] == [(7, "F", "Interviewed")]
-    docs = stream.read_table_stream(spark, f"{root}/docs", DOCS_SCHEMA, max_files_per_trigger=1)
-    stream.run_until_caught_up(docs, stream.upsert_state(f"{root}/table", buckets=4), f"{root}/ck/table")
-    table = stream.state_table(spark, f"{root}/table").collect()
-    assert [(r["candidateid"], r["gender"], r["status"]) for r in table] == [(7, "F", "Interviewed")]
     counts = stream.count_stream(stream.read_table_stream(spark, f"{root}/docs", DOCS_SCHEMA, max_files_per_trigger=1),
                                  "gender")
     stream.run_until_caught_up(counts, stream.running_counts("gender", f"{root}/counts"), f"{root}/ck/counts",
@@ -254,6 +252,26 @@ def test_late_record_never_replaces_newer_state(spark):
     assert stream.rejects(spark, f"{root}/rejects").first()["reason"] == "value is NULL"
 
 
+def test_interrupted_state_write_loses_no_candidate(spark):
+    root = f"{tempfile.mkdtemp(prefix='state-')}/state"
+    rows = lambda ids, offset: spark.range(*ids).selectExpr(
+        "0 AS msg_partition", f"id + {offset} AS msg_offset", "CAST(id AS STRING) AS key", "id AS candidateid",
+        *[f"CAST({offset} AS {kind}) AS {c}" for c, kind in (
+            ("name", "STRING"), ("gender", "STRING"), ("age", "INT"), ("position", "STRING"), ("applicationdate", "STRING"),
+            ("status", "STRING"), ("interviewdate", "STRING"), ("offerstatus", "STRING"))],
+        "TIMESTAMP '2024-01-01' AS msg_ts")
+    upsert = stream.latest_state(root)
+    state = lambda: {r["candidateid"]: r["name"] for r in stream.current_state(spark, root).collect()}
+    upsert(rows((0, 20), 0), 0)
+    broken = rows((10, 30), 100).withColumn("name", F.expr("IF(candidateid = 29, raise_error('stopped'), name)"))
+    with pytest.raises(Exception, match="stopped"):
+        upsert(broken, 1)
+    assert state() == {i: "0" for i in range(20)}
+    for _ in range(2):
+        upsert(rows((10, 30), 100), 1)
+        assert state() == {i: "0" if i < 10 else "100" for i in range(30)}
+
+
 def test_prepared_fact_gives_the_same_marts(spark, odd_dir):
     from hrlake.sources.tables import read_table
     fact = HrFact(*(read_table(spark, odd_dir, n) for n in ("payroll", "training", "performance")))
