@@ -29,7 +29,8 @@ SIMILAR = 75
 #: Blocks that each set is found by. A pair just similar enough shares each with a chance of
 #: 0.25 at the least, so it shares none with one of 1 in 10^8.
 BLOCKS = 64
-#: Shingles in a block of the smallest set of a size band; bands double in size.
+#: Shingles in a block of the smallest set of a size band; bands double in size. Sets of every band
+#: have two blocks at least, as one block of all shingles would only be shared by equal sets.
 BLOCK_SHINGLES = 2.5
 SKETCH_BITS = 1024
 ORDERS = 4
@@ -71,7 +72,7 @@ def block_keys(found: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> tupl
     keys, texts = [], []
     for up in (0, 1):
         use = sizes > 0 if not up else 100 * sizes >= SIMILAR * 2 ** (band + 1)
-        blocks = np.maximum(1, (2.0 ** (band + up) / BLOCK_SHINGLES).astype(np.int64))
+        blocks = np.maximum(2, (2.0 ** (band + up) / BLOCK_SHINGLES).astype(np.int64))
         deals = -(-BLOCKS // blocks)
         mine = np.flatnonzero(use[owners])
         for deal in range(int(deals[use].max(initial=0))):
