@@ -2,7 +2,8 @@
 
 Emails, IP addresses, card and phone numbers in their full formats are always reported.
 Looser generators propose further numbers and handles. Trees trained on how the full formats
-look and where they stand score those, and only candidates above a calibrated threshold count.
+would look without their marks, and where they stand, score those, and only candidates above a
+calibrated threshold count.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ CUES = re.compile(r"(?i)\b(tel|phone|call|fax|mobile|e-?mail|contact|card|visa|i
 HOLDS_ANY = "[0-9@]"
 #: Documents with digits or an at sign that the trees are fitted on, at most, and candidates from them.
 SAMPLE_DOCUMENTS, SAMPLE_CANDIDATES = 5_000, 50_000
-#: Share of the full formats among accepted candidates that the threshold must reach.
+#: Share of personal data among accepted candidates that the threshold must reach.
 PRECISION = 0.99
+#: Steps of the probability in which candidates are counted.
+STEPS = 1000
 
 Span = tuple[int, int, int]  # start, rank in KINDS, end
 
@@ -43,6 +46,10 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(2 * int(d) - 9 * (d > "4") for d in even)) % 10 == 0
 
 
+def is_card(digits: str) -> bool:
+    return 12 <= len(digits) <= 19 and passes_luhn(digits)
+
+
 def emails(text: str) -> Iterator[Span]:
     """Addresses found from their at signs, so that long words without one cost nothing."""
     free = 0
@@ -62,7 +69,7 @@ def full_formats(text: str) -> list[Span]:
             found.append((m.start(), 1, m.end()))
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
-        if 12 <= len(digits) <= 19 and passes_luhn(digits):
+        if is_card(digits):
             found.append((m.start(), 2, m.end()))
     if "+" in text:
         for m in PHONE.finditer(text):
@@ -86,7 +93,8 @@ def features(text: str, span: Span) -> list[float]:
     return [rank, len(value), count, len(digits), max(map(len, digits), default=0), min(map(len, digits), default=0),
             value[0] in "+(", sum(map(value.count, "()")), value.count("-"), value.count("."), value.count("/"), value.count(" "),
             sum(map(str.isalpha, value)) / len(value), value.rpartition("@")[2].count("."),
-            before[-1:].isalnum(), after.isalnum(), before[-1:] in "\"'=:/", CUES.search(before) is not None]
+            before[-1:].isalnum(), after.isalnum(), before[-1:] in "\"'=:/", CUES.search(before) is not None,
+            is_card("".join(digits))]
 
 
 class Detector(NamedTuple):
@@ -108,12 +116,50 @@ class Detector(NamedTuple):
         return sorted(found + [c for c, good in zip(proposed, likely) if good])
 
 
+def grouping(text: str, span: Span) -> str:
+    """How a candidate is put together: the sizes of its groups of digits, or whether its domain has a dot.
+
+    Empty for digits in one group, as these can be anything.
+    """
+    value = text[span[0]:span[2]]
+    if span[1] == 5:
+        return "@." if "." in value.rpartition("@")[2].strip(".") else "@"
+    groups = re.findall("[0-9]+", value)
+    return "-".join(str(len(g)) for g in groups) + " luhn" * is_card("".join(groups)) if len(groups) > 1 else ""
+
+
+def looser_forms(text: str, span: Span) -> Iterator[tuple[str, Span]]:
+    """Personal data in full format as it could stand in the same place without the marks of that format.
+
+    Phone numbers lose plus sign and country code, cards get other separators, and emails stand for
+    those with letters beyond ASCII. An IP address has no looser form.
+    """
+    start, rank, end = span
+    value, before, after = text[start:end], text[max(0, start - 24):start], text[end:end + 1]
+    groups = re.findall("[0-9]+", value)
+    forms = []
+    if rank == 0:
+        forms = [value]
+    elif rank == 2 and len(groups) > 1:
+        forms = [".".join(groups), "/".join(groups)]
+    elif rank == 3 and len(groups) > 2 and len("".join(groups[1:])) >= 7:
+        forms = [value[1 + len(groups[0]):].lstrip(" .-)"), *(mark.join(groups[1:]) for mark in "- .")]
+    for form in forms:
+        yield before + form + after, (len(before), 4 if rank else 5, len(before) + len(form))
+
+
+def open_candidates(text: str) -> list[Span]:
+    """The candidates that the full formats leave to the trees."""
+    found = full_formats(text)
+    return [c for c in candidates(text) if not any(c[0] < f[2] and f[0] < c[2] for f in found)]
+
+
 def fit_detector(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Detector:
-    """Fit the trees on candidates of a bounded sample of documents (smallest hashed ids).
+    """Fit the trees on a bounded sample of documents (smallest hashed ids).
 
-    A candidate that overlaps a full format is an example of personal data, any other is not. Half
-    of the candidates set the threshold: the lowest that keeps PRECISION among those above it.
-    Without both sorts of candidates only full formats are found.
+    Examples of personal data are the full formats in looser forms. Counterexamples are the
+    candidates that overlap no full format, except those grouped like an example: they may well be
+    personal data. Without both sorts only full formats are found.
     """
     chosen = (docs.where(F.col("text").rlike(HOLDS_ANY)).select("doc_id").where("doc_id IS NOT NULL").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents))
@@ -121,20 +167,47 @@ def fit_detector(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Detector
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text in batch.column("text").to_pylist():
-                known = full_formats(text or "")
-                rows += [[float(any(c[0] < f[2] and f[0] < c[2] for f in known)), *features(text, c)] for c in candidates(text or "")]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64()))], ["row"])
-    sample = in_python(docs.join(F.broadcast(chosen), "doc_id").select("text"), describe, "row array<double>")
-    rows = [r["row"] for r in sample.orderBy(F.xxhash64("row"), "row").limit(SAMPLE_CANDIDATES).collect()]
-    fit, held = np.array(rows[::2], float), np.array(rows[1::2], float)
-    if len(fit) < 2 or len(held) < 2 or len(set(fit[:, 0])) < 2:
+            for text in filter(None, batch.column("text").to_pylist()):
+                rows += [(True, grouping(*form), features(*form)) for f in full_formats(text) for form in looser_forms(text, f)]
+                rows += [(False, grouping(text, c), features(text, c)) for c in open_candidates(text)]
+            known, groups, row = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(known, pa.bool_()), pa.array(groups, pa.string()), pa.array(row, pa.list_(pa.float64()))],
+                                             ["known", "grouping", "row"])
+    sampled = docs.join(F.broadcast(chosen), "doc_id").select("text")
+    sample = in_python(sampled, describe, "known boolean, grouping string, row array<double>")
+    rows = sample.orderBy(F.xxhash64("row"), "row").limit(SAMPLE_CANDIDATES).collect()
+    alike = frozenset(r["grouping"] for r in rows if r["known"] and r["grouping"])
+    rows = [r for r in rows if r["known"] or r["grouping"] not in alike]
+    known = np.array([r["known"] for r in rows], float)
+    if len(set(known)) < 2:
         return Detector([], 1.0)
-    trees = fit_boosted_trees(fit[:, 1:], fit[:, 0])
-    chance = sigmoid(sum(tree.predict(held[:, 1:]) for tree in trees))
-    order = np.argsort(-chance)
-    precise = np.cumsum(held[order, 0]) / np.arange(1, len(order) + 1) >= PRECISION
-    return Detector(trees, float(max(0.5, chance[order][precise].min())) if precise.any() else 2.0)
+    trees = fit_boosted_trees(np.array([r["row"] for r in rows], float), known)
+    return Detector(trees, least_chance(sampled, trees, alike))
+
+
+def least_chance(docs: DataFrame, trees: list[Tree], alike: frozenset[str]) -> float:
+    """The lowest threshold that keeps PRECISION among the accepted candidates of ``docs``.
+
+    Only candidates that overlap no full format count, as no others are judged. Those grouped like
+    known personal data (``alike``) are taken for right. Counts for each step of the probability
+    are all that reaches the driver.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, STEPS + 1), np.int64)
+        for batch in batches:
+            found = [(t, c) for t in filter(None, batch.column("text").to_pylist()) for c in open_candidates(t)]
+            if found:
+                x = np.array([features(*f) for f in found], float)
+                step = np.floor(sigmoid(sum(tree.predict(x) for tree in trees)) * STEPS).astype(int)
+                np.add.at(total, (np.array([grouping(*f) in alike for f in found], int), step), 1)
+        right, step = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(right), pa.array(step), pa.array(total[right, step])], ["right", "step", "n"])
+    total = np.zeros((2, STEPS + 1))
+    for r in in_python(docs.select("text"), count, "right long, step long, n long").groupBy("right", "step").agg(F.sum("n").alias("n")).collect():
+        total[r["right"], r["step"]] = r["n"]
+    wrong, right = np.cumsum(total[:, ::-1], 1)[:, ::-1]
+    precise = np.flatnonzero((right > 0) & (right >= PRECISION * (right + wrong)))
+    return max(0.5, precise[0] / STEPS) if len(precise) else 2.0
 
 
 def find_private(docs: DataFrame, detector: Detector) -> DataFrame:
