@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from hrlake.llm.text import in_python
 from hrlake.llm.trees import Tree, fit_boosted_trees, sigmoid
@@ -30,7 +31,9 @@ NUMBER = re.compile(r"(?<![0-9A-Za-z])[+(]?[0-9](?:[\x20()./-]{0,3}[0-9]){6,}+(?
 HANDLE = re.compile(r"(?<!\S)[^\s@]{1,64}@[^\s@]{3,255}(?!\S)")
 CUES = re.compile(r"(?i)\b(tel|phone|call|fax|mobile|e-?mail|contact|card|visa|iban|ssn|passport|account|address|ip)\W*$")
 HOLDS_ANY = "[0-9@]"
-#: Documents with digits or an at sign that the trees are fitted on, at most, and candidates from them.
+#: Where a text is likely to hold an email, a phone number or a card in full format.
+LIKELY = (r"@[A-Za-z0-9-]+\.[A-Za-z0-9]", r"\+[0-9]([\x20().-]*[0-9]){8}", r"[0-9]{4}[\x20-][0-9]{4}[\x20-][0-9]{4}")
+#: Documents of each sort that the trees are fitted on, at most, and candidates from all of them.
 SAMPLE_DOCUMENTS, SAMPLE_CANDIDATES = 5_000, 50_000
 #: Share of personal data among accepted candidates that the threshold must reach.
 PRECISION = 0.99
@@ -108,7 +111,7 @@ class Detector(NamedTuple):
         found = full_formats(text)
         if not self.trees:
             return found
-        proposed = [c for c in candidates(text) if not any(c[0] < f[2] and f[0] < c[2] for f in found)]
+        proposed = open_candidates(text, found)
         if not proposed:
             return found
         x = np.array([features(text, c) for c in proposed], float)
@@ -148,21 +151,26 @@ def looser_forms(text: str, span: Span) -> Iterator[tuple[str, Span]]:
         yield before + form + after, (len(before), 4 if rank else 5, len(before) + len(form))
 
 
-def open_candidates(text: str) -> list[Span]:
-    """The candidates that the full formats leave to the trees."""
-    found = full_formats(text)
+def open_candidates(text: str, found: list[Span] | None = None) -> list[Span]:
+    """The candidates that the full formats (``found``, if known) leave to the trees."""
+    found = full_formats(text) if found is None else found
     return [c for c in candidates(text) if not any(c[0] < f[2] and f[0] < c[2] for f in found)]
 
 
 def fit_detector(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Detector:
-    """Fit the trees on a bounded sample of documents (smallest hashed ids).
+    """Fit the trees on a bounded sample (smallest hashed ids), and set the threshold over all documents.
+
+    The sample has documents that are likely to hold each full format, however rare, and others.
 
     Examples of personal data are the full formats in looser forms. Counterexamples are the
     candidates that overlap no full format, except those grouped like an example: they may well be
     personal data. Without both sorts only full formats are found.
     """
-    chosen = (docs.where(F.col("text").rlike(HOLDS_ANY)).select("doc_id").where("doc_id IS NOT NULL").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents))
+    held = docs.where(F.col("text").rlike(HOLDS_ANY))
+    sorts = [F.col("text").rlike(pattern) for pattern in LIKELY]
+    chosen = reduce(DataFrame.union, (
+        held.where(sort).select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+        for sort in (*sorts, ~reduce(Column.__or__, sorts)))).distinct()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,14 +183,15 @@ def fit_detector(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Detector
                                              ["known", "grouping", "row"])
     sampled = docs.join(F.broadcast(chosen), "doc_id").select("text")
     sample = in_python(sampled, describe, "known boolean, grouping string, row array<double>")
-    rows = sample.orderBy(F.xxhash64("row"), "row").limit(SAMPLE_CANDIDATES).collect()
+    rows = [r for sort in (F.col("known"), ~F.col("known"))
+            for r in sample.where(sort).orderBy(F.xxhash64("row"), "row").limit(SAMPLE_CANDIDATES // 2).collect()]
     alike = frozenset(r["grouping"] for r in rows if r["known"] and r["grouping"])
     rows = [r for r in rows if r["known"] or r["grouping"] not in alike]
     known = np.array([r["known"] for r in rows], float)
     if len(set(known)) < 2:
         return Detector([], 1.0)
     trees = fit_boosted_trees(np.array([r["row"] for r in rows], float), known)
-    return Detector(trees, least_chance(sampled, trees, alike))
+    return Detector(trees, least_chance(held, trees, alike))
 
 
 def least_chance(docs: DataFrame, trees: list[Tree], alike: frozenset[str]) -> float:
