@@ -3,7 +3,9 @@
 For strings of unknown format the null hypothesis is an ordinary name or code. Three tests
 speak against it, each scaled to the encoding that the characters suggest: evenly used
 characters (chi-squared), frequent changes between digits, lower and upper case (runs), and
-few neighbouring characters that follow each other in order (serial correlation). The
+few neighbouring characters that follow each other in order (serial correlation). Strings of
+letters alone are tested for few changes between vowels and consonants instead of the last,
+and those of one class of characters have no runs test. The
 threshold is set for each length class over the whole corpus so that the expected share of
 false findings stays below a limit (Benjamini-Hochberg).
 """
@@ -27,7 +29,9 @@ RANDOM = "random"
 KINDS = (*FORMATS, RANDOM)
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 #: Encoding -> (what its strings look like, number of characters, chance of a class change between neighbours).
-ENCODINGS = {"hex": (r"^([0-9a-f]+|[0-9A-F]+)$", 16, 0.47), "base32": (r"^([A-Z2-7]+|[a-z2-7]+)$", 32, 0.30),
+#: A chance of 0 means that there is one class only.
+ENCODINGS = {"digits": (r"^[0-9]+$", 10, 0.0), "one case": (r"^([a-z]+|[A-Z]+)$", 26, 0.0), "letters": (r"^[A-Za-z]+$", 52, 0.50),
+             "hex": (r"^([0-9a-f]+|[0-9A-F]+)$", 16, 0.47), "base32": (r"^([A-Z2-7]+|[a-z2-7]+)$", 32, 0.30),
              "base36": (r"^([A-Z0-9]+|[a-z0-9]+)$", 36, 0.40), "base64": ("", 64, 0.60)}
 FALSE_FINDINGS = 0.001
 _STEPS = 10  # z scores are counted in tenths
@@ -39,7 +43,7 @@ def length_class(value: Column) -> Column:
 
 
 def randomness(value: Column) -> Column:
-    """Combined z score of the three tests; high for random strings. NULL without both a digit and a letter."""
+    """Combined z score of the three tests; high for random strings."""
     def by_encoding(k: int) -> Column:
         names = list(ENCODINGS.values())
         column = F.lit(names[-1][k])
@@ -62,9 +66,14 @@ def randomness(value: Column) -> Column:
         codes = F.zip_with(chars, F.slice(chars, 2, n), lambda a, b: F.when(F.abs(F.ascii(a) - F.ascii(b)) <= 1, 1))
         steps = F.size(F.filter(codes, lambda x: x.isNotNull()))
         serial = (0.4 * (n - 1) - steps) / F.sqrt(0.24 * (n - 1))
-        return (even + mixed + F.least(serial, F.lit(3.0))) / math.sqrt(3)
+        # About two in three neighbours in ordinary words are a vowel and a consonant, in random letters one in three.
+        sounds = F.regexp_replace(F.regexp_replace(value, "[AEIOUYaeiouy]", "0"), "[A-Za-z]", "1")
+        turns = F.char_length(F.regexp_replace(sounds, r"(.)\1+", "$1")) - 1
+        unspoken = (0.65 * (n - 1) - turns) / F.sqrt(0.65 * 0.35 * (n - 1))
+        order = F.when(value.rlike("^[A-Za-z]+$"), unspoken).otherwise(F.least(serial, F.lit(3.0)))
+        return F.when(change > 0, (even + mixed + order) / math.sqrt(3)).otherwise((even + order) / math.sqrt(2))
     parts = F.struct(F.split(value, "").alias("chars"), by_encoding(1).alias("size"), by_encoding(2).alias("change"))
-    return F.when(value.rlike("[0-9]") & value.rlike("[A-Za-z]"), bind(parts, body))
+    return bind(parts, body)
 
 
 def tail(z: float) -> float:
@@ -109,7 +118,7 @@ def fit_secret_scan(docs: DataFrame, false_findings: float = FALSE_FINDINGS) ->
     """
     scores = (docs.where(F.col("text").rlike(CANDIDATE))
               .select(F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).alias("value"))
-              .select(length_class(F.col("value")).alias("length"), randomness(F.col("value")).alias("z")).where("z IS NOT NULL"))
+              .select(length_class(F.col("value")).alias("length"), randomness(F.col("value")).alias("z")))
     # Beyond 40 every chance is 0 in double precision, which bounds the number of cells.
     cells = scores.groupBy("length", F.floor(F.least(F.greatest("z", F.lit(-40.0)), F.lit(40.0)) * _STEPS).alias("z")).count().collect()
     thresholds = []
