@@ -8,6 +8,7 @@ chunks that use them and put in place. Decoding joins the table of token bytes.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame
 
-from hrlake.llm.distinct_words import SPACE, number_words, unpack
+from hrlake.llm.distinct_words import SPACE, number_words, pack, pick, unpack, unpack_words
 from hrlake.llm.text import in_python
 
 PATTERN = regex.compile(
@@ -24,6 +25,9 @@ PATTERN = regex.compile(
 #: Stretches that no match of the pattern crosses.
 STRETCH = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]"
 
+#: Words kept with their ids by each worker while it meets them in several chunks.
+KNOWN_WORDS = 1 << 18
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A vocabulary file with a base64 token and its rank, which is its id, in each line."""
@@ -37,7 +41,9 @@ def split(stretch: str) -> list[str]:
 
 
 def encode_corpus(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Token ids of every text: doc_id, ids (array of int), one row for each row of ``docs``.
+    """Token ids of every text: doc_id, ids, one row for each row of ``docs``.
+
+    ``ids`` is binary, as in files of tokens: each id as a little-endian unsigned 32-bit integer.
 
     Takes ``doc_id`` (any type, may repeat or be NULL) and ``text``; NULL and empty texts have no ids.
     ``vocabulary`` is a file that the driver reads. Special tokens in texts are plain text. ``docs`` is
@@ -50,45 +56,40 @@ def encode_corpus(docs: DataFrame, vocabulary: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Words come one by one, so the encoding's own pattern takes all of each.
         encoding = tiktoken.Encoding("words", pat_str="(?s:.+)", mergeable_ranks=ranks.value, special_tokens={})
+        known: dict[str, bytes] = {}
         for batch in batches:
-            words = batch.column("word").dictionary_encode()
-            ids = pa.array([np.array(encoding.encode_ordinary(w), np.int32).tobytes() for w in words.dictionary.to_pylist()],
-                           pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("chunk"), batch.column("number"), ids.take(words.indices)],
-                                             ["chunk", "number", "ids"])
+            sizes, ids = [], []
+            for packed in batch.column("words").to_pylist():
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
+                found = [known.get(w) or known.setdefault(w, array("I", encoding.encode_ordinary(w)).tobytes())
+                         for w in unpack_words(packed)]
+                sizes.append(pack(np.fromiter(map(len, found), np.uint32, len(found)) // 4))
+                ids.append(pack(np.frombuffer(b"".join(found), np.uint32)))
+            yield pa.RecordBatch.from_pydict({"chunk": batch.column("chunk"), "numbers": batch.column("numbers"),
+                                              "sizes": pa.array(sizes, pa.binary()), "ids": pa.array(ids, pa.binary())})
 
     def put_in_place(texts: pa.Table, words: pa.Table) -> pa.Table:
-        number = words.column("number").to_numpy()
-        ids = words.column("ids").combine_chunks()
-        size = np.zeros(len(number), np.int64)
-        start = np.zeros(len(number), np.int64)
-        if len(number):
-            ends = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset:ids.offset + len(ids) + 1] // 4
-            size[number], start[number] = np.diff(ends), ends[:-1]
-            flat = np.frombuffer(ids.buffers()[2], np.int32)
-        found, total = [], [0]
-        for packed in texts.column("numbers").to_pylist():
-            own = unpack(packed)
-            if len(own):
-                sizes = size[own]
-                ends = np.cumsum(sizes)
-                found.append(flat[np.repeat(start[own] - ends + sizes, sizes) + np.arange(ends[-1])])
-            total.append(total[-1] + (len(found[-1]) if len(own) else 0))
-        values = np.concatenate(found) if found else np.zeros(0, np.int32)
-        return pa.table({"doc_id": texts.column("doc_id"), "ids": pa.ListArray.from_arrays(np.array(total, np.int32), values)})
+        number, sizes, flat = (np.concatenate([np.zeros(0, np.uint32), *map(unpack, words.column(name).to_pylist())])
+                               for name in ("numbers", "sizes", "ids"))
+        size, start = np.zeros((2, len(number)), np.int64)
+        size[number], start[number] = sizes, np.cumsum(sizes) - sizes
+        ids = [flat[pick(start, size, unpack(text))].tobytes() for text in texts.column("text").to_pylist()]
+        return pa.table({"doc_id": texts.column("doc_id"), "ids": pa.array(ids, pa.binary())})
 
     numbered = number_words(docs, STRETCH, split)
-    words = numbered.where("word IS NOT NULL").select("word", "chunk", "number")
-    encoded = in_python(words.repartition("word").sortWithinPartitions("word"), encode, "chunk long, number int, ids binary")
-    texts = numbered.where("word IS NULL").select("chunk", "doc_id", "numbers")
+    words = numbered.where("bucket IS NOT NULL").select("bucket", "chunk", "numbers", "words")
+    encoded = in_python(words.repartition("bucket").sortWithinPartitions("bucket"), encode,
+                        "chunk long, numbers binary, sizes binary, ids binary")
+    texts = numbered.where("bucket IS NULL").select("chunk", "doc_id", "text")
     return (texts.groupBy("chunk").cogroup(encoded.groupBy("chunk"))
-            .applyInArrow(put_in_place, f"doc_id {kind}, ids array<int>"))
+            .applyInArrow(put_in_place, f"doc_id {kind}, ids binary"))
 
 
 def decode_corpus(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """The bytes that lists of ids stand for: doc_id, ids, decoded (binary).
 
-    Takes ``doc_id`` and ``ids`` (NULL: none). The table of token bytes is as small as the vocabulary, so
+    Takes ``doc_id`` and ``ids`` as ``encode_corpus`` gives them (NULL: none). The table of token bytes is as small as the vocabulary, so
     each task joins its ids with a copy of it. An id without a token is an error.
     """
     table = encoded.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
@@ -101,12 +102,11 @@ def decode_corpus(encoded: DataFrame, vocabulary: str) -> DataFrame:
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
-                ids = batch.column("ids")
-                joined = tokens.take(pa.array(row[ids.flatten().to_numpy()]))
-                ends = np.frombuffer(joined.buffers()[1], np.int64)
+                ids = [np.frombuffer(x or b"", "<u4") for x in batch.column("ids").to_pylist()]
+                joined = tokens.take(pa.array(row[np.concatenate(ids)]))
+                ends = np.frombuffer(joined.buffers()[1], np.int64)[np.cumsum([0, *map(len, ids)])]
                 text = memoryview(joined.buffers()[2] or b"")
-                at = ends[np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])]
-                decoded = pa.array([bytes(text[a:b]) for a, b in zip(at, at[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, decoded], ["doc_id", "ids", "decoded"])
+                decoded = pa.array([bytes(text[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), decoded], ["doc_id", "ids", "decoded"])
 
-    return in_python(encoded.select("doc_id", "ids"), decode, f"doc_id {kind}, ids array<int>, decoded binary")
+    return in_python(encoded.select("doc_id", "ids"), decode, f"doc_id {kind}, ids binary, decoded binary")

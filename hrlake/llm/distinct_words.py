@@ -1,14 +1,15 @@
 """Cut a corpus into chunks that number their own words, so that work on words is done once for each.
 
-Texts stay lists of small numbers. Only the distinct words of a chunk are shuffled by word, a third
-of all words being the same one adds just one row for each chunk, and what was found out about a
-word goes back to the chunks that use it.
+Texts stay lists of small numbers. Only the distinct words of a chunk are shuffled by word: a word
+that makes up a third of a corpus is sent once for each chunk. What was found out about a word goes
+back to the chunks that use it.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from array import array
 from collections.abc import Callable, Iterator
 
@@ -25,6 +26,10 @@ SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A chunk ends with the text that brings it to so many distinct words, or so many words in all.
 CHUNK_WORDS = 1 << 19
 CHUNK_LENGTH = 1 << 24
+#: Stretches of text kept with their numbers by each worker.
+CACHED_STRETCHES = 1 << 17
+#: Words are shuffled in at least so many groups, and four for each shuffle partition.
+LEAST_GROUPS = 1024
 
 
 class WordNumbers(dict):
@@ -37,72 +42,93 @@ class WordNumbers(dict):
 
     def __missing__(self, stretch: str) -> bytes:
         words = self.words
+        if len(self) >= CACHED_STRETCHES:
+            self.clear()
         self[stretch] = found = array("I", [words.setdefault(w, len(words)) for w in self.split(stretch)]).tobytes()
         return found
 
 
-def pack(numbers: bytes) -> bytes:
-    """32-bit numbers with all their lowest bytes first, then the next ones: small numbers then compress well."""
-    return np.frombuffer(numbers, np.uint8).reshape(-1, 4).T.tobytes()
+def pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed with all lowest bytes first, then all next ones: small numbers take little space."""
+    return zlib.compress(np.ascontiguousarray(numbers, np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+
+
+def pack_words(words: list[bytes]) -> bytes:
+    """Words in UTF-8, where no byte is FF, in one compressed string."""
+    return zlib.compress(b"\xff".join(words), 1)
+
+
+def unpack_words(packed: bytes) -> list[str]:
+    return [word.decode() for word in zlib.decompress(packed).split(b"\xff")]
+
+
+def pick(start: np.ndarray, size: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Positions of the elements of the chosen lists, end to end, where lists lie in one flat array."""
+    sizes = size[chosen]
+    ends = np.cumsum(sizes)
+    return np.repeat(start[chosen] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
 def number_words(docs: DataFrame, stretch: str, split: Callable[[str], list[str]]) -> DataFrame:
-    """Every text as numbers, and every distinct word of each chunk.
+    """Every text as numbers, and the distinct words of each chunk.
 
     ``stretch`` is a pattern whose matches make up the whole text, ``split`` cuts a match into words.
-    Returns rows for texts (chunk, doc_id, numbers; word is NULL) and rows for words (chunk, word,
-    number, uses). NULL texts have no words. A chunk is named after its contents: if a table gives
-    other rows when it is read again, its texts and words do not meet, rather than meet wrongly.
+    Returns a row for each text (chunk, doc_id, text: its numbers; bucket is NULL) and rows with the words
+    of a chunk that belong together by their checksum (chunk, bucket, words, numbers, uses), all packed.
+    NULL texts have no words. A chunk is named after its contents: if a table gives other rows when
+    it is read again, its texts and words do not meet, rather than meet wrongly.
     """
+    spark = docs.sparkSession
     kind = docs.schema["doc_id"].dataType.simpleString()
-    id_type = to_arrow_type(docs.schema["doc_id"].dataType)
+    buckets = max(LEAST_GROUPS, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     pattern = re.compile(stretch)
+    schema = pa.schema({
+        "chunk": pa.int64(), "doc_id": to_arrow_type(docs.schema["doc_id"].dataType), "text": pa.binary(), "bucket": pa.int32(),
+        "words": pa.binary(), "numbers": pa.binary(), "uses": pa.binary()})
+
+    def rows(chunk: int, n: int, **columns: pa.Array) -> pa.RecordBatch:
+        columns["chunk"] = pa.array(np.full(n, chunk))
+        return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in schema], schema=schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, length, known = [], [], 0, WordNumbers(split)
-        name = hashlib.blake2b(str(TaskContext.get().partitionId()).encode(), digest_size=8)
+        def begin():
+            return [], [], 0, WordNumbers(split), hashlib.blake2b(b"%d" % TaskContext.get().partitionId(), digest_size=8)
 
         def finish() -> Iterator[pa.RecordBatch]:
             chunk = int.from_bytes(name.digest(), "little", signed=True)
-            uses = np.zeros(len(known.words), np.int64)
-            at = 0
+            uses, at = np.zeros(len(known.words), np.int64), 0
             for own in ids:
-                part = texts[at:at + len(own)]
+                part = [np.frombuffer(text, np.uint32) for text in texts[at:at + len(own)]]
                 at += len(own)
-                uses += np.bincount(np.frombuffer(b"".join(part), np.uint32), minlength=len(uses))
-                yield rows(chunk, len(own), doc_id=own, numbers=pa.array(map(pack, part), pa.binary()))
-            words = pa.array(known.words, pa.string())
-            for start in range(0, len(words), 10_000):
-                part = words[start:start + 10_000]
-                yield rows(chunk, len(part), word=part, number=pa.array(np.arange(start, start + len(part), dtype=np.int32)),
-                           uses=pa.array(uses[start:start + len(part)]))
-
+                uses += np.bincount(np.concatenate(part), minlength=len(uses))
+                yield rows(chunk, len(own), doc_id=own, text=pa.array(map(pack, part), pa.binary()))
+            words = [word.encode() for word in known.words]
+            bucket = np.fromiter((zlib.crc32(word) % buckets for word in words), np.int32, len(words))
+            order = np.argsort(bucket, kind="stable")
+            present, first = np.unique(bucket[order], return_index=True)
+            groups = np.split(order, first[1:])[:len(present)]
+            yield rows(chunk, len(present), bucket=pa.array(present), words=pa.array([pack_words([words[i] for i in g]) for g in groups], pa.binary()),
+                       numbers=pa.array(map(pack, groups), pa.binary()), uses=pa.array([pack(uses[g]) for g in groups], pa.binary()))
+
+        ids, texts, length, known, name = begin()
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
-                name.update(repr(batch.column("doc_id").to_pylist()).encode())
+                ids.append(batch.column("doc_id"))
+                name.update(repr(ids[-1].to_pylist()).encode())
                 for text in batch.column("text").to_pylist():
                     name.update((text or "").encode() + b"\xff")
                     texts.append(b"".join(map(known.__getitem__, pattern.findall(text or ""))))
                     length += len(texts[-1]) // 4
-                ids.append(batch.column("doc_id"))
                 if len(known.words) >= CHUNK_WORDS or length >= CHUNK_LENGTH:
                     yield from finish()
-                    ids, texts, length, known = [], [], 0, WordNumbers(split)
+                    ids, texts, length, known, name = begin()
         if ids:
             yield from finish()
 
-    types = {"doc_id": None, "numbers": pa.binary(), "word": pa.string(), "number": pa.int32(), "uses": pa.int64()}
-
-    def rows(chunk: int, n: int, **columns: pa.Array) -> pa.RecordBatch:
-        found = {"chunk": pa.array(np.full(n, chunk))}
-        for column, type_ in types.items():
-            found[column] = columns[column] if column in columns else pa.nulls(n, type_ or id_type)
-        return pa.RecordBatch.from_pydict(found)
-
-    return in_python(docs.select("doc_id", "text"), cut,
-                     f"chunk long, doc_id {kind}, numbers binary, word string, number int, uses long")
+    return in_python(docs.select("doc_id", "text"), cut, f"chunk long, doc_id {kind}, text binary, bucket int, "
+                     "words binary, numbers binary, uses binary")

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from hrlake.llm import bpe, byte_bpe, class_model, mixing, near_copies, phrases, private, quality, repeats, rules, secrets
-from hrlake.llm.text import in_python, span_list
+from hrlake.llm.text import span_list
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -106,15 +103,7 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Token counts and digests of every document's byte-level ids and of the bytes they decode to."""
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [hashlib.sha256(x.values.to_numpy().astype("<u4")).hexdigest() for x in batch.column("ids")]
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "n_tokens": batch.column("ids").value_lengths().cast(pa.int64()),
-                "ids_sha256": pa.array(ids, pa.string()), "decoded": batch.column("decoded")})
-
     encoded = byte_bpe.encode_corpus(read(spark, data_dir), vocabulary)
-    return in_python(byte_bpe.decode_corpus(encoded, vocabulary), digest,
-                     "doc_id long, n_tokens long, ids_sha256 string, decoded binary").select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return byte_bpe.decode_corpus(encoded, vocabulary).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

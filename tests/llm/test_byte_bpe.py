@@ -38,13 +38,15 @@ def test_ids_equal_those_of_whole_texts_and_decode_to_them(spark, encoding, monk
     got = byte_bpe.decode_corpus(byte_bpe.encode_corpus(docs, VOCABULARY), VOCABULARY).collect()
     key = lambda row: (row[0] is None, row[0] or 0, row[1], row[2])
     want = [(r[0], encoding.encode_ordinary(r[1] or ""), (r[1] or "").encode()) for r in rows]
-    assert sorted(((r[0], r[1], bytes(r[2])) for r in got), key=key) == sorted(want, key=key)
+    assert sorted(((r[0], np.frombuffer(r[1], "<u4").tolist(), bytes(r[2])) for r in got), key=key) == sorted(want, key=key)
 
 
 def test_empty_table_and_missing_ids(spark):
     docs = spark.createDataFrame([], "doc_id string, text string")
     assert byte_bpe.encode_corpus(docs, VOCABULARY).collect() == []
-    none = spark.createDataFrame([("a", None), ("b", []), ("c", [0])], "doc_id string, ids array<int>")
+    blank = spark.createDataFrame([("a", None), ("b", "")], "doc_id string, text string").coalesce(1)
+    assert sorted(map(tuple, byte_bpe.encode_corpus(blank, VOCABULARY).collect())) == [("a", b""), ("b", b"")]
+    none = spark.createDataFrame([("a", None), ("b", b""), ("c", bytes(4))], "doc_id string, ids binary")
     assert [len(r["decoded"]) for r in byte_bpe.decode_corpus(none, VOCABULARY).orderBy("doc_id").collect()] == [0, 0, 1]
 
 
