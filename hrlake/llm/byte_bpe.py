@@ -77,11 +77,10 @@ def encode_corpus(docs: DataFrame, vocabulary: str) -> DataFrame:
         ids = [flat[pick(start, size, unpack(text))].tobytes() for text in texts.column("text").to_pylist()]
         return pa.table({"doc_id": texts.column("doc_id"), "ids": pa.array(ids, pa.binary())})
 
-    numbered = number_words(docs, STRETCH, split)
-    words = numbered.where("bucket IS NOT NULL").select("bucket", "chunk", "numbers", "words")
+    words = number_words(docs, STRETCH, split, keep_texts=False).select("bucket", "chunk", "numbers", "words")
     encoded = in_python(words.repartition("bucket").sortWithinPartitions("bucket"), encode,
                         "chunk long, numbers binary, sizes binary, ids binary")
-    texts = numbered.where("bucket IS NULL").select("chunk", "doc_id", "text")
+    texts = number_words(docs, STRETCH, split, keep_words=False).select("chunk", "doc_id", "text")
     return (texts.groupBy("chunk").cogroup(encoded.groupBy("chunk"))
             .applyInArrow(put_in_place, f"doc_id {kind}, ids binary"))
 

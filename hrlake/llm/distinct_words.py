@@ -73,13 +73,14 @@ def pick(start: np.ndarray, size: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return np.repeat(start[chosen] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def number_words(docs: DataFrame, stretch: str, split: Callable[[str], list[str]]) -> DataFrame:
+def number_words(docs: DataFrame, stretch: str, split: Callable[[str], list[str]],
+                 keep_texts: bool = True, keep_words: bool = True) -> DataFrame:
     """Every text as numbers, and the distinct words of each chunk.
 
     ``stretch`` is a pattern whose matches make up the whole text, ``split`` cuts a match into words.
     Returns a row for each text (chunk, doc_id, text: its numbers; bucket is NULL) and rows with the words
     of a chunk that belong together by their checksum (chunk, bucket, words, numbers, uses), all packed.
-    NULL texts have no words. A chunk is named after its contents: if a table gives other rows when
+    Either kind can be left out. NULL texts have no words. A chunk is named after its contents: if a table gives other rows when
     it is read again, its texts and words do not meet, rather than meet wrongly.
     """
     spark = docs.sparkSession
@@ -104,8 +105,12 @@ def number_words(docs: DataFrame, stretch: str, split: Callable[[str], list[str]
             for own in ids:
                 part = [np.frombuffer(text, np.uint32) for text in texts[at:at + len(own)]]
                 at += len(own)
-                uses += np.bincount(np.concatenate(part), minlength=len(uses))
-                yield rows(chunk, len(own), doc_id=own, text=pa.array(map(pack, part), pa.binary()))
+                if keep_words:
+                    uses += np.bincount(np.concatenate(part), minlength=len(uses))
+                if keep_texts:
+                    yield rows(chunk, len(own), doc_id=own, text=pa.array(map(pack, part), pa.binary()))
+            if not keep_words:
+                return
             words = [word.encode() for word in known.words]
             bucket = np.fromiter((zlib.crc32(word) % buckets for word in words), np.int32, len(words))
             order = np.argsort(bucket, kind="stable")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from hrlake.llm import bpe, byte_bpe, class_model, mixing, near_copies, phrases, private, quality, repeats, rules, secrets
+from hrlake.llm import alignment, bpe, byte_bpe, class_model, mixing, near_copies, phrases, private, quality, repeats, rules, secrets
 from hrlake.llm.text import span_list
 
 
@@ -107,3 +107,11 @@ def byte_encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str |
     return byte_bpe.decode_corpus(encoded, vocabulary).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, vocabularies: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    folder = vocabularies or os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokens(read(spark, data_dir), os.path.join(folder, "byte_bpe_50k.json"),
+                                  os.path.join(folder, "piece_bpe_32k.model")).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
