@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from hrlake.operators.skew import hot_keys, skew_split_join
+from hrlake.operators.skew import key_counts, skew_split_join
 from hrlake.operators.warehouse import (
     EMPLOYEE_SALARY_COLUMNS, dim_employee_performance, dim_employee_salary, fact_hr, pairing_counts)
 from hrlake.session import checkpoint_root
@@ -128,12 +128,10 @@ class HrFact:
         reviews = (dim_employee_performance(self.performance)
                    .select("employeeid", *REVIEW_PAIR).distinct()
                    .join(trained, "employeeid", "left_semi"))
-        # The reviews are the side that can hold a hot id, so they lead the (salted) join.
-        # Hot ids are found on the raw review ids (one column scan; a superset of the hot
-        # ids after deduplication) rather than by recomputing the derived rows.
-        # The people side holds one row per (id, department, title), so it cannot be hot.
+        # Rows per id are counted on the raw reviews (one column scan, no fewer than after
+        # deduplication) rather than by recomputing the derived rows.
         paired = skew_split_join(reviews, people, "employeeid", "inner",
-                                 hot=hot_keys(self.performance, "employeeid"), hot_right=[])
+                                 left_counts=key_counts(self.performance, "employeeid"))
         # Employees without training, or trained but never reviewed, pair with (NULL, NULL).
         unpaired = (people.join(reviews.select("employeeid").distinct(), "employeeid", "left_anti")
                     .select(*keys, *[F.lit(None).cast(t).alias(c) for c, t in zip(REVIEW_PAIR, ("string", "double"))]))

@@ -1,17 +1,10 @@
-"""Joins that stay balanced when a few keys hold a large share of the rows.
+"""Joins that stay balanced however many rows a key has on either side.
 
-Payroll carries a catch-all id (agency pool staff) that can hold a tenth or more of all rows,
-and any id may be just as hot among trainings or reviews. A plain sort-merge join sends all
-rows of a key to one task. Here each key that is hot on one side has that side's rows
-spread over ``buckets`` salt values, chosen by a hash of the whole row (so a retried task
-rebuilds exactly the same split), while the other side's rows for the key are copied into
-every bucket. Every matching pair then meets in exactly one bucket. Cold keys keep salt 0.
-The number of buckets of a key grows with its row count (about ``rows_per_bucket`` rows
-per task, at least ``buckets``, at most ``max_buckets``), so a key holding a third of a
-very large table is still cut into task-sized pieces.
-
-A left join is the salted inner join plus the left rows whose key has no match (a salted
-anti-join), so a hot key on either side never lands in a single task.
+Payroll carries a catch-all id (agency pool staff) that can hold a tenth or more of all rows, and
+an id with few rows on both sides may still have very many pairs. What a task has to write is the
+pairs, so keys are split by their number: a key with more pairs than a task should write becomes a
+grid of cells. Each left row goes into one row of cells, each right row into one column, so every
+pair meets in exactly one cell. All other keys are joined as usual.
 """
 
 from __future__ import annotations
@@ -19,84 +12,57 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 32
-DEFAULT_HOT_SHARE = 0.01
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
-
-
-def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE, min_rows: int = 1) -> dict:
-    """{key: row count} for keys holding at least ``hot_share`` of the rows (and ``min_rows``).
-
-    At most 1 / hot_share keys can qualify, so the collected result has a proven bound.
-    The key column is scanned once: the total is a scalar subquery over the per-key counts,
-    which reuses their shuffle.
-    """
-    if not 0 < hot_share <= 1:
-        raise ValueError("hot_share must lie in (0, 1]")
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    threshold = F.greatest(F.lit(min_rows).cast("bigint"), F.floor(total * F.lit(hot_share)).cast("bigint"))
-    rows = counts.filter((F.col("_n") >= threshold) & F.col(key).isNotNull()).collect()
-    return {r[0]: r[1] for r in rows}
-
+ROWS_PER_TASK = 1_000_000
+#: At most so many keys are split: with very many pairs in all, a task gets more of them.
+MOST_SPLIT = 100_000
 
-def bucket_counts(hot, buckets: int = DEFAULT_BUCKETS, rows_per_bucket: int = ROWS_PER_BUCKET,
-                  max_buckets: int = MAX_BUCKETS) -> dict:
-    """Salt buckets per hot key: ``buckets`` at least, one more per ``rows_per_bucket`` rows, capped."""
-    if not isinstance(hot, dict):
-        return {k: buckets for k in hot}
-    return {k: int(min(max_buckets, max(buckets, -(-int(n) // rows_per_bucket)))) for k, n in hot.items()}
 
+def key_counts(df: DataFrame, key: str) -> DataFrame:
+    """Rows per key: the key and ``n``."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
 
-def _per_key(key: str, sizes: dict) -> Column:
-    expr = None
-    for k, n in sizes.items():
-        cond = F.col(key) == F.lit(k)
-        expr = F.when(cond, F.lit(n)) if expr is None else expr.when(cond, F.lit(n))
-    return expr.cast("bigint")
 
+def split_keys(left_counts: DataFrame, right_counts: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The keys to split, with the number of cells across (``_left`` pieces) and down (``_right`` pieces).
 
-def _salt(df: DataFrame, key: str, spread: dict, copied: dict) -> DataFrame:
-    """Add ``_salt``: a row-hash bucket for keys in ``spread``, all of the key's buckets for keys in ``copied``."""
-    salt: Column = F.array(F.lit(0).cast("bigint"))
-    if copied:
-        salt = F.when(F.col(key).isin(list(copied)),
-                      F.sequence(F.lit(0).cast("bigint"), _per_key(key, copied) - 1)).otherwise(salt)
-    if spread:
-        row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), _per_key(key, spread))
-        salt = F.when(F.col(key).isin(list(spread)), F.array(row_hash)).otherwise(salt)
-    return df.withColumn("_salt", F.explode(salt))
-
-
-def _salted(left: DataFrame, right: DataFrame, key: str, how: str, hot_left: dict, hot_right: dict) -> DataFrame:
-    joined = _salt(left, key, hot_left, hot_right).join(_salt(right, key, hot_right, hot_left), [key, "_salt"], how)
-    return joined.drop("_salt")
-
-
-def skew_split_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
-                    buckets: int = DEFAULT_BUCKETS, hot_share: float = DEFAULT_HOT_SHARE,
-                    hot=None, hot_right=None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """``left.join(right, key, how)`` for 'inner' or 'left' with hot keys of either side split over tasks.
-
-    ``hot`` and ``hot_right`` ({key: rows} or a list of keys) may be given, e.g. found on a
-    cheaper source of the same ids; otherwise they are detected with ``hot_keys``.
+    A cell has about ``rows_per_task`` pairs. Its sides are as equal as the key's rows allow, which keeps
+    the copies few. A key is listed only if it has more than 1 / ``MOST_SPLIT`` of all pairs, so the
+    list has at most that many rows.
+    """
+    both = (left_counts.withColumnRenamed("n", "_l").join(right_counts.withColumnRenamed("n", "_r"), key)
+            .withColumn("_pairs", F.col("_l").cast("double") * F.col("_r")))
+    limit = F.greatest(F.lit(float(rows_per_task)), both.agg(F.sum("_pairs")).scalar() / MOST_SPLIT)
+    left_piece = F.least(F.col("_l"), F.greatest(F.sqrt("_limit"), F.col("_limit") / F.col("_r")))
+    return (both.withColumn("_limit", limit).where("_pairs > _limit").withColumn("_piece", left_piece)
+            .select(key, F.ceil(F.col("_l") / F.col("_piece")).alias("_left"),
+                    F.ceil(F.col("_r") * F.col("_piece") / F.col("_limit")).alias("_right")))
+
+
+def _into_cells(df: DataFrame, key: str, splits: DataFrame, own: str, other: str) -> DataFrame:
+    """Give each row its cells: one piece of its ``own`` side, chosen by a hash of the row, and all of the ``other``."""
+    piece = F.pmod(F.xxhash64(*df.columns), F.col(own))
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col(other) - 1), lambda k: F.struct(
+        (piece if own == "_left" else k).alias("row"), (k if own == "_left" else piece).alias("column")))
+    one = F.array(F.struct(F.lit(0).cast("long").alias("row"), F.lit(0).cast("long").alias("column")))
+    # A row's place depends on its values only, so a repeated task deals the same rows again.
+    return (df.join(F.broadcast(splits), key, "left").withColumn("_split", F.col(own).isNotNull())
+            .withColumn("_cell", F.explode(F.when(F.col("_split"), cells).otherwise(one))).drop("_left", "_right"))
+
+
+def skew_split_join(left: DataFrame, right: DataFrame, key: str, how: str = "left", left_counts: DataFrame | None = None,
+                    right_counts: DataFrame | None = None, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``left.join(right, key, how)`` for 'inner' or 'left' with the pairs of large keys dealt over tasks.
+
+    ``left_counts`` and ``right_counts`` (the key and ``n``) may be given where rows per key are known
+    without building that side; otherwise they are counted.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_split_join supports inner and left joins")
-    if hot is None:
-        hot = hot_keys(left, key, hot_share)
-    if hot_right is None:
-        hot_right = hot_keys(right, key, hot_share)
-    hot = bucket_counts(hot, buckets, rows_per_bucket)
-    hot_right = {k: n for k, n in bucket_counts(hot_right, buckets, rows_per_bucket).items() if k not in hot}
-    if buckets <= 1 or (not hot and not hot_right):
-        return left.join(right, key, how)
-    if how == "inner" or not hot_right:
-        # Salting only the left side keeps left-join semantics: each left row sits in one bucket.
-        return _salted(left, right, key, how, hot, hot_right)
-    matched = _salted(left, right, key, "inner", hot, hot_right)
-    right_keys = right.select(key).distinct()
-    unmatched = _salted(left, right_keys, key, "left_anti", hot, {})
-    filler = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
-    return matched.unionByName(unmatched.select(*left.columns, *filler))
+    splits = split_keys(left_counts if left_counts is not None else key_counts(left, key),
+                        right_counts if right_counts is not None else key_counts(right, key), key, rows_per_task)
+    rows = _into_cells(left, key, splits, "_left", "_right")
+    others = _into_cells(right, key, splits, "_right", "_left").drop("_split").withColumn("_met", F.lit(True))
+    joined = rows.join(others, [key, "_cell"], how)
+    # A split key has matches, so its left rows are complete without the cells where they met none.
+    found: Column = F.col("_met").isNotNull() | ~F.col("_split")
+    return joined.where(found).drop("_cell", "_split", "_met")

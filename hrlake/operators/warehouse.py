@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hrlake.operators.keys import with_dense_key
-from hrlake.operators.skew import DEFAULT_HOT_SHARE, skew_split_join
+from hrlake.operators.skew import skew_split_join
 
 EMPLOYEE_SALARY_COLUMNS = ("employeeid", "employeename", "gender", "age", "department", "title",
                            "employeesalary", "bonusovertime", "salarydate")
@@ -64,7 +64,7 @@ def dim_training_review(training: DataFrame, performance: DataFrame, **skew) ->
     """Each training enrolment paired with every review of the same employee (left join on id).
 
     Reviews of employees without training are dropped, as the pairing starts from training.
-    Ids that are hot among enrolments or among reviews are split across tasks.
+    Ids with very many pairs are split across tasks.
     """
     left = dim_employee_training(training)
     right = dim_employee_performance(performance).drop("employeename")
@@ -79,27 +79,13 @@ def pairing_counts(training: DataFrame, performance: DataFrame) -> DataFrame:
         "employeeid", (F.col("_t") * F.greatest(F.coalesce(F.col("_r"), F.lit(0)), F.lit(1))).cast("bigint").alias("n"))
 
 
-def hot_pairing_ids(training: DataFrame, performance: DataFrame, hot_share: float = DEFAULT_HOT_SHARE) -> dict:
-    """{id: pairing rows} for ids holding at least ``hot_share`` of the pairing's rows.
-
-    Computed from per-employee counts; the pairing itself is never built for this. At most
-    1 / hot_share ids qualify.
-    """
-    counts = pairing_counts(training, performance).filter(F.col("employeeid").isNotNull())
-    total = counts.agg(F.sum("n")).scalar()
-    threshold = F.greatest(F.lit(1).cast("bigint"), F.floor(total * F.lit(hot_share)).cast("bigint"))
-    hot = counts.filter(F.col("n") >= threshold).collect()
-    return {r["employeeid"]: r["n"] for r in hot}
-
-
 def fact_hr(payroll: DataFrame, training: DataFrame, performance: DataFrame, **skew) -> DataFrame:
     """Each payment joined with every training-and-review pair of the same employee.
 
-    Ids that are hot among payments or among pairs are split across tasks (see
-    ``skew_split_join``). The fan-out is p x t x max(1, r) rows per employee; marts that
-    only count or dedupe should use ``hrlake.operators.fact.HrFact`` instead.
+    Ids with very many fact rows are split across tasks (see ``skew_split_join``); their number is
+    known from per-employee counts, without building the pairs. The fan-out is p x t x max(1, r)
+    rows per employee; marts that only count or dedupe should use ``hrlake.operators.fact.HrFact``.
     """
     pairs = dim_training_review(training, performance, **skew).drop("employeename")
-    hot_pairs = hot_pairing_ids(training, performance, skew.get("hot_share", DEFAULT_HOT_SHARE))
-    return skew_split_join(dim_employee_salary(payroll), pairs, "employeeid", "left", hot_right=hot_pairs,
-                           **skew).select(*FACT_COLUMNS)
+    return skew_split_join(dim_employee_salary(payroll), pairs, "employeeid", "left",
+                           right_counts=pairing_counts(training, performance), **skew).select(*FACT_COLUMNS)

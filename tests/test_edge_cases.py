@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from conftest import rows_of
-from hrlake.operators import cleaning, keys, marts, warehouse
+from hrlake.operators import cleaning, keys, marts, skew, warehouse
 from hrlake.operators.fact import HrFact, StoredFact
 from hrlake.operators.skew import skew_split_join
 from hrlake.sources.tables import CANDIDATES_SCHEMA, PAYROLL_SCHEMA, PERFORMANCE_SCHEMA, TRAINING_SCHEMA
@@ -176,23 +176,46 @@ def test_stream_ingest_resumes_without_loss_or_repeats(spark):
     assert stream.rejects(spark, rejects).count() == 1
 
 
-def test_salted_join_equals_plain_join(spark):
+def test_split_join_equals_plain_join(spark):
     left = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 7), (2, 7), (4, 1), (None, 8)], "k int, a int")
     right = spark.createDataFrame([(1, "x"), (1, "y"), (3, "z"), (None, "n")] + [(2, f"r{i}") for i in range(40)],
                                   "k int, b string")
+    counts = left.groupBy("k").count().withColumnRenamed("count", "n")
     for how in ("inner", "left"):
         plain = rows_of(left.join(right, "k", how))
-        for hot, hot_right in (([1], []), ([], [2]), ([1], [2]), ([1, 2], [1, 2, 3]), (None, None),
-                               ({1: 50, 2: 3}, {2: 40, 3: 1})):
-            salted = rows_of(skew_split_join(left, right, "k", how, buckets=7, hot=hot, hot_right=hot_right,
-                                             hot_share=0.05, rows_per_bucket=4))
-            assert plain == salted, (how, hot, hot_right)
+        for rows_per_task in (1, 4, 30, 90, 1_000_000):
+            assert plain == rows_of(skew_split_join(left, right, "k", how, rows_per_task=rows_per_task))
+        assert plain == rows_of(skew_split_join(left, right, "k", how, left_counts=counts, rows_per_task=9))
 
 
-def test_bucket_counts_grow_with_the_key():
-    from hrlake.operators.skew import bucket_counts
-    assert bucket_counts({1: 10, 2: 50_000_000, 3: 10**12}) == {1: 32, 2: 50, 3: 4096}
-    assert bucket_counts([7], buckets=5) == {7: 5}
+def test_keys_are_split_by_their_pairs(spark):
+    """No key here holds 1% of either side; one has very many pairs, others are large on one side only."""
+    sizes = [(k, 1, 1) for k in range(50_000)] + [(-1, 400, 400), (-2, 450, 2), (-3, 3, 450), (-4, 450, 0)]
+    counts = [spark.createDataFrame([(r[0], r[i]) for r in sizes if r[i]], "k int, n long") for i in (1, 2)]
+    found = {r["k"]: (r["_left"], r["_right"]) for r in skew.split_keys(*counts, "k", rows_per_task=100).collect()}
+    assert set(found) == {-1, -2, -3}
+    for k, l, r in sizes[-4:-1]:
+        across, down = found[k]
+        assert l / across * r / down <= 100 and across * down <= 2 * l * r / 100 + 1, k
+
+
+def test_split_keys_have_a_proven_bound(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MOST_SPLIT", 10)
+    counts = spark.range(1000).selectExpr("id AS k", "IF(id < 5, 100, 10) AS n")
+    found = skew.split_keys(counts, counts, "k", rows_per_task=1).collect()
+    assert len(found) <= 10
+
+
+def test_no_task_gets_more_than_its_share_of_pairs(spark):
+    left = spark.range(2000).selectExpr("1 AS k", "id AS a").unionByName(spark.range(500).selectExpr("id + 2 AS k", "id AS a"))
+    right = spark.range(300).selectExpr("1 AS k", "id AS b")
+    joined = skew_split_join(left.repartition(4), right, "k", "inner", rows_per_task=10_000)
+    plan = joined._jdf.queryExecution().analyzed().toString()
+    assert "_cell" in plan
+    cells = skew._into_cells(left, "k", skew.split_keys(skew.key_counts(left, "k"), skew.key_counts(right, "k"), "k", 10_000), "_left", "_right")
+    others = skew._into_cells(right, "k", skew.split_keys(skew.key_counts(left, "k"), skew.key_counts(right, "k"), "k", 10_000), "_right", "_left")
+    pairs = [r["count"] for r in cells.join(others, ["k", "_cell"]).groupBy("k", "_cell").count().collect()]
+    assert sum(pairs) == 600_000 and max(pairs) < 20_000
 
 
 def test_dense_keys_do_not_depend_on_the_split(spark):
@@ -282,12 +305,3 @@ def test_prepared_fact_gives_the_same_marts(spark, odd_dir):
     assert rows_of(marts.rating_by_title(prepared)) == rows_of(marts.rating_by_title(fact))
     plan = marts.employees_by_age_band(prepared, DAY)._jdf.queryExecution().executedPlan().toString()
     assert "payroll.parquet" not in plan
-
-
-def test_hot_keys_have_a_proven_bound(spark):
-    from hrlake.operators.skew import hot_keys
-    # 1,000 keys of 10 rows each plus one key with 5,000 rows.
-    df = spark.range(10_000).selectExpr("id % 1000 AS k").unionByName(spark.range(5_000).selectExpr("5000 AS k"))
-    hot = hot_keys(df, "k", hot_share=0.01)
-    assert hot == {5000: 5000}
-    assert len(hot_keys(df, "k", hot_share=0.0005)) <= 2000
