@@ -15,30 +15,33 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 3
 def with_dense_key(df: DataFrame, name: str, order_by: list[str], partitions: int | None = None) -> DataFrame:
     """Prepend ``name`` numbering the rows 1..n in ascending ``order_by`` order, NULLs first.
 
-    No single task sees all rows: the rows are range-partitioned on the sort key and sorted
-    within each partition; each partition's row count gives its offset, and the offsets
-    (one row per partition, a proven bound) are broadcast back. The numbering is the rank
-    in the global order, so it does not depend on how the input was split. The ordered rows
-    are checkpointed to the shared checkpoint folder so counts and numbers come from the same
-    materialized partitions even if a task is retried.
+    No single task sees all rows: they are range-partitioned on the sort key and sorted within
+    each partition. The numbering is the rank in the global order, so it does not depend on how
+    the input was split.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     order = [F.col(c).asc_nulls_first() for c in order_by]
-    ordered = (df.repartitionByRange(partitions, *order)
-               .sortWithinPartitions(*order)
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
-    ordered = (ordered.withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS))
-               .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))))
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    return number_rows(df.repartitionByRange(partitions, *order).sortWithinPartitions(*order), name)
+
+
+def number_rows(df: DataFrame, name: str) -> DataFrame:
+    """Prepend ``name`` numbering the rows 1..n in the order they come in.
+
+    Each partition's row count gives its offset, and the offsets (one row per partition, a
+    proven bound) are broadcast back. The rows are checkpointed to the shared checkpoint folder so
+    counts and numbers come from the same materialized partitions even if a task is retried.
+    """
+    checkpoint_root(df.sparkSession)
+    rows = df.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    rows = (rows.withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS))
+            .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))))
+    sizes = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0))).select("_part", "_offset")
-    numbered = ordered.join(F.broadcast(offsets), "_part").withColumn(
+    numbered = rows.join(F.broadcast(offsets), "_part").withColumn(
         name, (F.col("_offset") + F.col("_idx") + 1).cast("bigint"))
     return numbered.select(name, *df.columns)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hrlake.functions.json_types import field, json_type, parse_whole
 from hrlake.functions.text import UNKNOWN_VALUE
+from hrlake.operators.keys import number_rows
 
 # Value fields in message order, with the column each one comes from.
 VALUE_FIELDS = (
@@ -68,8 +69,8 @@ def publish(messages: DataFrame, target: str, fmt: str = "parquet", partitions:
     ``fmt='kafka'`` sends (key, value) to the broker named in ``options`` (topic included);
     the broker assigns partitions, offsets and timestamps. Otherwise messages are appended
     to a Parquet folder the way a broker would store them: a topic partition chosen by key
-    hash, an offset above every stored one (unique and increasing, not necessarily dense)
-    and the publish time.
+    hash, an offset above every stored one and the publish time. Offsets are numbered without
+    gaps over all topic partitions, so that readers find a batch's records in few folders.
     """
     if fmt == "kafka":
         messages.select("key", "value").write.format("kafka").options(**(options or {})).save()
@@ -79,9 +80,10 @@ def publish(messages: DataFrame, target: str, fmt: str = "parquet", partitions:
     if _exists(spark, target):
         top = spark.read.parquet(target).agg(F.max("msg_offset")).first()[0]
         base = 0 if top is None else int(top) + 1
-    (messages.select(F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("msg_partition"),
-                     (F.monotonically_increasing_id() + F.lit(base)).alias("msg_offset"),
-                     "key", "value", F.current_timestamp().alias("msg_ts"))
+    (number_rows(messages.select("key", "value"), "_number")
+     .select(F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("msg_partition"),
+             (F.col("_number") - 1 + base).alias("msg_offset"),
+             "key", "value", F.current_timestamp().alias("msg_ts"))
      .write.mode("append").partitionBy("msg_partition").parquet(target))
 
 

@@ -5,7 +5,7 @@ repeat changes nothing:
 
 * position tables (raw records, documents, rejects, scores) append only rows whose
   (msg_partition, msg_offset) is not stored yet. The tables are partitioned by topic
-  partition and an offset bucket, and the check reads only the buckets the batch touches;
+  partition and an offset bucket, and the check opens only the folders the batch can write to;
 * per-batch logs (state updates, running counts) replace the batch's own ``batch_id``
   partition.
 """
@@ -30,19 +30,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def append_new_positions(batch: DataFrame, path: str, bucket_width: int = BUCKET_WIDTH) -> None:
     """Append the batch's rows whose position is not yet stored at ``path`` (one row per position)."""
-    spark = batch.sparkSession
     rows = batch.dropDuplicates(list(POSITION)).withColumn(
         BUCKET, F.floor(F.col("msg_offset") / F.lit(bucket_width)).cast("bigint"))
-    if path_exists(spark, path):
-        # Only the (partition, bucket) folders this batch can collide with matter: a join prunes them.
-        touched = rows.select("msg_partition", BUCKET).distinct()
-        # An explicit schema also reads a table whose earlier batches stored no rows.
-        stored = (spark.read.schema(rows.schema).parquet(path)
-                  .select("msg_partition", BUCKET, "msg_offset").join(touched, ["msg_partition", BUCKET], "left_semi"))
+    stored = stored_positions(rows, path) if path_exists(batch.sparkSession, path) else None
+    if stored is not None:
         rows = rows.join(stored, ["msg_partition", BUCKET, "msg_offset"], "left_anti")
     rows.write.mode("append").partitionBy("msg_partition", BUCKET).parquet(path)
 
 
+def stored_positions(rows: DataFrame, path: str) -> DataFrame | None:
+    """Stored positions in the folders that ``rows`` would be written to; None if there is none yet.
+
+    A batch writes one folder for each topic partition and offset bucket, so their list is as short as
+    that of the files it writes. Other folders are neither listed nor read, however long the table's past.
+    """
+    folders = [f"{path}/msg_partition={r['msg_partition']}/{BUCKET}={r[BUCKET]}"
+               for r in rows.select("msg_partition", BUCKET).distinct().collect()]
+    found = sorted(folder for folder in folders if path_exists(rows.sparkSession, folder))
+    if not found:
+        return None
+    return (rows.sparkSession.read.schema(rows.schema).option("basePath", path).parquet(*found)
+            .select("msg_partition", BUCKET, "msg_offset"))
+
+
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A per-batch log with its ``batch_id``; empty when no batch has stored rows yet."""
     full = StructType(schema.fields + [StructField("batch_id", LongType())])

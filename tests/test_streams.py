@@ -6,6 +6,8 @@ import pytest
 
 from conftest import assert_matches_sql, duck
 from hrlake.plans import streams
+from hrlake.sources import topic
+from hrlake.streaming import sinks
 
 CASES = [
     (streams.candidates_to_topic, streams.CANDIDATES_TO_TOPIC_SQL),
@@ -54,3 +56,24 @@ def test_recruitment_file_to_documents_and_rerun(spark, odd_dir):
     docs = jobs.ingest_candidates(spark, candidates, f"{root}/topic", f"{root}/lake")
     assert docs.count() == 2 * n
     assert docs.filter("name = 'unknown value'").count() == 2 * candidates.filter("name IS NULL").count()
+
+
+def test_a_batch_reads_only_folders_it_can_write_to(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    past = spark.range(1000).selectExpr("CAST(id % 4 AS INT) AS msg_partition", "id AS msg_offset", "'old' AS value")
+    sinks.append_new_positions(past, path, bucket_width=100)
+    batch = spark.range(950, 1100).where("id % 4 < 2").selectExpr("CAST(id % 4 AS INT) AS msg_partition", "id AS msg_offset", "'new' AS value")
+    rows = batch.withColumn(sinks.BUCKET, (batch.msg_offset / 100).cast("long"))
+    files = sinks.stored_positions(rows, path).inputFiles()
+    assert {f.split("/msg_partition=")[1].rsplit("/", 1)[0] for f in files} == {"0/offset_bucket=9", "1/offset_bucket=9"}
+    for _ in range(2):  # a repeated batch changes nothing
+        sinks.append_new_positions(batch, path, bucket_width=100)
+    stored = spark.read.parquet(path)
+    assert stored.count() == 1050 and stored.where("value = 'new'").count() == 50
+
+
+def test_published_offsets_have_no_gaps(spark, tmp_path):
+    path = f"{tmp_path}/topic"
+    for _ in range(2):
+        topic.publish(spark.range(50).selectExpr("CAST(id AS STRING) AS key", "'v' AS value").repartition(5), path)
+    assert sorted(r[0] for r in spark.read.parquet(path).select("msg_offset").collect()) == list(range(100))
