@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hrlake.functions.rounding import share_half_up
-from hrlake.functions.text import iso_date, payment_quarter, review_quarter
+from hrlake.functions.text import iso_date, payment_quarter, quarter_number, review_quarter
 
 # Relative standard error of the distinct-count sketch: 2^14 registers give about 0.8%.
 HLL_LG_CONFIG_K = 14
@@ -210,3 +210,32 @@ def salary_history(payroll: DataFrame) -> DataFrame:
     both = [F.col(f"_{age}.{field}").alias(f"{age}_{name}") for field, name in
             (("department", "department"), ("position", "title"), ("salary", "salary")) for age in ("old", "new")]
     return changed.select("employeeid", F.col("paymentdate").alias("changed_on"), "previous_date", *both)
+
+
+def training_effect(training: DataFrame, performance: DataFrame) -> DataFrame:
+    """Ratings before and after each completed training, per programme.
+
+    An employee's rating of a quarter is the mean of their reviews for it. Each completion takes the
+    latest rated quarter that ended before it began and the earliest that began after it ended. An
+    employee's ratings fit in one row, as there is at most one for each quarter, and equal
+    completions are counted before they meet them, so no employee's rows pile up in a task.
+    """
+    ratings = (performance.select("employeeid", "rating", quarter_number(F.col("reviewperiod")).alias("quarter"))
+               .where("rating IS NOT NULL AND quarter IS NOT NULL")
+               .groupBy("employeeid", "quarter").agg(F.avg("rating").alias("rating"))
+               .groupBy("employeeid").agg(F.sort_array(F.collect_list(F.struct("quarter", "rating"))).alias("ratings")))
+
+    def quarter_of(day: str):
+        return (F.year(day) * 4 + F.quarter(day) - 1).alias(day)
+    completions = (training.where("status = 'Completed' AND startdate <= enddate")
+                   .groupBy("employeeid", "trainingprogram", quarter_of("startdate"), quarter_of("enddate"))
+                   .agg(F.count(F.lit(1)).alias("n")))
+    rated = completions.join(ratings, "employeeid", "left").select(
+        "trainingprogram", "n",
+        F.try_element_at(F.filter("ratings", lambda r: r["quarter"] < F.col("startdate")), F.lit(-1))["rating"].alias("before"),
+        F.try_element_at(F.filter("ratings", lambda r: r["quarter"] > F.col("enddate")), F.lit(1))["rating"].alias("after"))
+    both = F.when(F.col("before").isNotNull() & F.col("after").isNotNull(), F.col("n"))
+    return rated.groupBy("trainingprogram").agg(
+        F.sum("n").alias("completions"), F.coalesce(F.sum(both), F.lit(0)).alias("compared"),
+        (F.sum(both * F.col("before")) / F.sum(both)).alias("avg_before"),
+        (F.sum(both * F.col("after")) / F.sum(both)).alias("avg_after"))

@@ -196,3 +196,28 @@ SELECT employeeid, paymentdate AS changed_on, previous_date, old_department, dep
        old_title, position AS new_title, old_salary, salary AS new_salary
 FROM steps WHERE previous_date IS NOT NULL AND (old_department IS DISTINCT FROM department
   OR old_title IS DISTINCT FROM position OR old_salary IS DISTINCT FROM salary)"""
+
+
+def training_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.training_effect(read_table(spark, data_dir, "training"), read_table(spark, data_dir, "performance"))
+
+
+TRAINING_EFFECT_SQL = """
+WITH reviews AS (
+  SELECT employeeid, rating, CASE
+    WHEN regexp_full_match(reviewperiod, '[0-9]{4}[- ][Qq][1-4]')
+      THEN CAST(left(reviewperiod, 4) AS INT) * 4 + CAST(right(reviewperiod, 1) AS INT)
+    WHEN regexp_full_match(reviewperiod, '[Qq][1-4]-[0-9]{4}')
+      THEN CAST(right(reviewperiod, 4) AS INT) * 4 + CAST(substr(reviewperiod, 2, 1) AS INT) END AS q
+  FROM performance WHERE rating IS NOT NULL),
+rated AS (SELECT employeeid, q, AVG(rating) AS rating FROM reviews WHERE q IS NOT NULL GROUP BY 1, 2),
+completed AS (
+  SELECT ROW_NUMBER() OVER () AS id, employeeid, trainingprogram, year(startdate) * 4 + quarter(startdate) AS s,
+         year(enddate) * 4 + quarter(enddate) AS e
+  FROM training WHERE status = 'Completed' AND startdate <= enddate),
+compared AS (
+  SELECT id, trainingprogram, arg_max(rating, q) FILTER (q < s) AS b, arg_min(rating, q) FILTER (q > e) AS a
+  FROM completed LEFT JOIN rated USING (employeeid) GROUP BY 1, 2)
+SELECT trainingprogram, COUNT(*) AS completions, COUNT(a + b) AS compared,
+       AVG(b) FILTER (a IS NOT NULL) AS avg_before, AVG(a) FILTER (b IS NOT NULL) AS avg_after
+FROM compared GROUP BY 1"""
