@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hrlake.operators import documents, ml
 from hrlake.plans import jobs
+from hrlake.plans.model import saved_hire_model
 from hrlake.session import scratch_path
 from hrlake.sources import jsonl
 from hrlake.sources.tables import read_table
@@ -70,8 +71,8 @@ def documents_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_candidate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each document with the hiring model fitted on the recruitment file; store with the root table."""
-    model = ml.fit_hire_model(read_table(spark, data_dir, "candidates"))
+    """Score each document with the saved hiring model of the recruitment file; store with the root table."""
+    model = saved_hire_model(spark, data_dir)
     rows = documents.flatten_root(_docs(spark, data_dir), documents.model_inputs())
     path = scratch_path(spark, "scored_documents")
     ml.score_beside(model, rows, documents.MODEL_INPUTS).write.mode("overwrite").parquet(path)

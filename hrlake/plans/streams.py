@@ -12,8 +12,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from hrlake.operators import ml
 from hrlake.plans import jobs
+from hrlake.plans.model import saved_hire_model
 from hrlake.session import scratch_path
 from hrlake.sources import topic
 from hrlake.sources.tables import CANDIDATE_MESSAGES_SCHEMA, read_table
@@ -114,10 +114,8 @@ def stream_candidates_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_candidate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score accepted topic records as they arrive with the model fitted on the recruitment file."""
-    model_path = scratch_path(spark, "hire_model")
-    ml.save_model(ml.fit_hire_model(read_table(spark, data_dir, "candidates")), model_path)
-    model = ml.load_model(model_path)
+    """Score accepted topic records as they arrive with the saved hiring model of the recruitment file."""
+    model = saved_hire_model(spark, data_dir)
     ws = _documents(spark, data_dir, "candidate_scores")
     docs = stream.read_table_stream(spark, ws.docs, DOCS_SCHEMA)
     stream.run_until_caught_up(docs, stream.score(model, ws.out), f"{ws.checkpoints}/score")
