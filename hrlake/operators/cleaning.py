@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,14 +95,19 @@ def conform_candidates(candidates: DataFrame) -> DataFrame:
 
 
 def store_conformed(checked: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write accepted and rejected rows in one pass, split by a partition column.
+    """Write accepted and rejected rows in one pass, split by the partition column ``accepted``.
 
     Returns (accepted rows, rejected rows with ``reason``) read back from ``path``; each is
     a partition-pruned scan, so the checks run once.
     """
     (checked.withColumn("accepted", F.col("_reason").isNull())
      .write.mode("overwrite").partitionBy("accepted").parquet(path))
-    stored = checked.sparkSession.read.parquet(path).withColumn("accepted", F.col("accepted").cast("boolean"))
-    good = stored.filter(F.col("accepted")).drop("accepted", "_reason")
-    bad = stored.filter(~F.col("accepted")).drop("accepted").withColumnRenamed("_reason", "reason")
-    return good.select(*[c for c in checked.columns if c != "_reason"]), bad
+    return read_conformed(checked.sparkSession, path, checked.drop("_reason").schema)
+
+
+def read_conformed(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows, rejected rows with ``reason``) of a table written by ``store_conformed``; either may be empty."""
+    full = T.StructType([*schema.fields, T.StructField("_reason", T.StringType()), T.StructField("accepted", T.BooleanType())])
+    stored = spark.read.schema(full).parquet(path)
+    return (stored.filter(F.col("accepted")).drop("accepted", "_reason"),
+            stored.filter(~F.col("accepted")).drop("accepted").withColumnRenamed("_reason", "reason"))

@@ -52,24 +52,18 @@ def read_exports(spark: SparkSession, folder: str, fmt: str = "parquet",
 
 
 def ingest_staging(spark: SparkSession, sources: dict[str, DataFrame], target: str) -> DataFrame:
-    """Stage each source whole under its declared types; rows with a value that cannot take its
-    type go to ``<target>/rejects`` with the source and reason.
+    """Stage each source whole under its declared types, in one write to ``<target>/<source>``.
 
-    Returns (source, rows_read, rows_loaded, rows_rejected) counted from the stored tables.
+    Rows with a value that cannot take its type are kept apart in the same table with a reason;
+    ``cleaning.read_conformed`` reads either part. Returns (source, rows_read, rows_loaded,
+    rows_rejected) counted from the stored tables.
     """
     reports = []
     for name, df in sources.items():
-        checked = cleaning.conform(df, SCHEMAS[name], max_text=None)
-        stored = f"{target}/{name}_checked"
-        good, bad = cleaning.store_conformed(checked, stored)
-        good.write.mode("overwrite").parquet(f"{target}/{name}")
-        (bad.select(F.lit(name).alias("source"), F.to_json(F.struct(*[c for c in bad.columns if c != "reason"]))
-                    .alias("row"), "reason")
-         .write.mode("overwrite").parquet(f"{target}/rejects/source={name}"))
-        staged = spark.read.parquet(f"{target}/{name}")
-        read = spark.read.parquet(stored)
-        reports.append(read.agg(F.count(F.lit(1)).alias("rows_read"))
-                       .join(staged.agg(F.count(F.lit(1)).alias("rows_loaded")))
+        good, bad = cleaning.store_conformed(cleaning.conform(df, SCHEMAS[name], max_text=None), f"{target}/{name}")
+        # Only the partition column is read, so the counts come from the files' footers.
+        counted = good.select(F.lit(1).alias("_ok")).unionAll(bad.select(F.lit(0)))
+        reports.append(counted.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("_ok") == 1).alias("rows_loaded"))
                        .select(F.lit(name).alias("source"), "rows_read", "rows_loaded",
                                (F.col("rows_read") - F.col("rows_loaded")).alias("rows_rejected")))
     return _union(reports)

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from conftest import assert_matches_sql, duck, rows_of
-from hrlake.operators import marts
+from hrlake.operators import cleaning, marts
 from hrlake.operators.fact import HrFact, StoredFact
 from hrlake.plans import jobs, storage
 from hrlake.plans import marts as mart_plans
@@ -119,8 +119,16 @@ def test_staging_rejects_values_that_cannot_take_their_type(spark):
     target = tempfile.mkdtemp(prefix="stage-")
     report = jobs.ingest_staging(spark, {"payroll": text}, target).first()
     assert (report["rows_read"], report["rows_loaded"], report["rows_rejected"]) == (2, 1, 1)
-    reason = spark.read.parquet(f"{target}/rejects").first()["reason"]
-    assert "age" in reason
+    good, bad = cleaning.read_conformed(spark, f"{target}/payroll", PAYROLL_SCHEMA)
+    assert [r["employeeid"] for r in good.collect()] == [1] and good.schema == PAYROLL_SCHEMA
+    assert [(r["employeeid"], "age" in r["reason"]) for r in bad.collect()] == [(2, True)]
+
+
+def test_staging_an_empty_export(spark):
+    from hrlake.sources.tables import TRAINING_SCHEMA
+    target = tempfile.mkdtemp(prefix="stage-")
+    report = jobs.ingest_staging(spark, {"training": spark.createDataFrame([], TRAINING_SCHEMA)}, target).first()
+    assert tuple(report) == ("training", 0, 0, 0)
 
 
 def test_csv_exports_stage_with_quarantine(spark, odd_dir):
