@@ -6,6 +6,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, duck
 from hrlake.operators import documents
@@ -139,3 +140,18 @@ def test_staging_job_with_scores_and_database_load(spark, small_dir):
     root = spark.read.parquet(f"{target}/candidate_documents")
     assert "hire_probability" in root.columns
     assert jdbc.table_scan(spark, url, "candidate_documents").count() == docs.count()
+
+
+def test_numbers_have_the_type_they_are_written_with(spark):
+    from hrlake.functions.json_types import json_type, parse_whole
+    big, nines = "9" * 40, "9" * 20
+    cases = {
+        "7": "int", big: "int", "-" + big: "int", nines: "int", "9" * 38: "int", nines + ".0": "float", nines + ".000": "float", big + ".0": "float",
+        "-" + nines + ".0": "float", nines + ".5": "float", "1e40": "float", nines + "e0": "float", f'"{nines}.0"': "str", f'"a\\"{big}"': "str",
+        f"{nines} 1": None, f'{nines}"': None, "5,0]": None, "[5,0]": "array", "[5, 0 ],0]": None, f'{{"a": {nines}.0}}"': None,
+    }
+    df = spark.createDataFrame([(t,) for t in cases], "text string")
+    assert {r[0]: r[1] for r in df.select("text", json_type(parse_whole(F.col("text")))).collect()} == cases
+    kept = spark.createDataFrame([(f'{{"a": "{nines}.0 {big}", "b": {nines}.0}}',)], "text string").select(
+        F.expr("1"), F.try_variant_get(parse_whole(F.col("text")), "$.a", "string"), F.try_variant_get(parse_whole(F.col("text")), "$.b", "double")).first()
+    assert tuple(kept)[1:] == (f"{nines}.0 {big}", 1e20)

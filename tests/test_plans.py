@@ -42,6 +42,6 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert payroll_scan and all("salary" not in line and "name" not in line for line in payroll_scan)
 
 
-def test_fact_join_salts_the_hot_id(spark, odd_dir):
+def test_fact_join_splits_large_ids(spark, odd_dir):
     plan = plan_text(warehouse.fact_hr(spark, odd_dir))
-    assert "xxhash64" in plan and "_salt" in plan
+    assert "xxhash64" in plan and "_cell" in plan
