@@ -100,7 +100,9 @@ def decode(messages: DataFrame) -> DataFrame:
     JSON integer, Age a JSON integer (fitting INT) or null, and the other seven text or
     null. Extra fields are ignored. Text is kept exactly as sent.
     """
-    v = parse_whole(F.col("value"))
+    # A column of its own is parsed once, where an expression would be for each of its many uses.
+    parsed = messages.withColumn("_value", parse_whole(F.col("value")))
+    v = F.col("_value")
     checks: list[Column] = [
         F.when(F.col("value").isNull(), F.lit("value is NULL")),
         F.when(F.col("value").isNotNull() & v.isNull(), F.lit("value is not valid JSON")),
@@ -127,7 +129,7 @@ def decode(messages: DataFrame) -> DataFrame:
             checks.append(F.when(present & (kind != "str"), F.lit(f"{name} is not text or null")))
             columns.append(F.try_variant_get(value, "$", "string").alias(column))
     reason = F.concat_ws("; ", *checks)
-    out = messages.select("*", *columns, reason.alias("_reason"))
+    out = parsed.select(*messages.columns, *columns, reason.alias("_reason"))
     return out.withColumn("_reason", F.when(F.col("_reason") != "", F.col("_reason")))
 
 
