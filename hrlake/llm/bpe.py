@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import ahocorasick
@@ -168,11 +168,11 @@ class Encoder:
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, decode: bool = True) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: str, decode: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Token ids and, if asked for, the text they decode to for every document: doc_id, ids, decoded.
 
     Takes ``doc_id`` and ``text``; NULL and empty texts have no ids. ``vocabulary`` is a file
-    that the driver reads and sends to the executors once.
+    that the driver reads and sends to the executors once. Columns named in ``keep`` follow unchanged.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
 
@@ -187,6 +187,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, decode: bool = True) -> D
                 columns = {"doc_id": batch.column("doc_id"), "ids": pa.ListArray.from_arrays(ends, flat)}
                 if decode:
                     columns["decoded"] = pa.array([own.decode(x) for x in found], pa.string())
-                yield pa.RecordBatch.from_pydict(columns)
+                yield pa.RecordBatch.from_pydict(columns | {name: batch.column(name) for name in keep})
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return in_python(docs.select("doc_id", "text"), encode, f"doc_id {kind}, ids array<int>" + ", decoded string" * decode)
+    kept = "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in keep)
+    return in_python(docs.select("doc_id", "text", *keep), encode, f"doc_id {kind}, ids array<int>" + ", decoded string" * decode + kept)
