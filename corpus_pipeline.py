@@ -35,8 +35,9 @@ def order_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), decode=False)
+    """Token ids of every document and its place in the training order."""
+    return bpe.encode_documents(docs.withColumn("position", mixing.stored_order()),
+                                os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), decode=False, keep=["position"])
 
 
 STAGES = [("quality classifier", keep_good), ("n-gram Jaccard join", keep_one_copy), ("secret scans", hide_secrets),
@@ -44,10 +45,10 @@ STAGES = [("quality classifier", keep_good), ("n-gram Jaccard join", keep_one_co
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a folder: doc_id and ids, in training order."""
+    """All stages over the documents of a folder: doc_id, ids and position, in training order."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         path = scratch_path(spark, f"corpus-{name.replace(' ', '-')}")
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+    return docs.orderBy("position")
