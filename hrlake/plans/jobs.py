@@ -141,11 +141,13 @@ def bi_export(spark: SparkSession, fact: DataFrame, candidates: DataFrame, targe
     return spark.createDataFrame(reports, "file string, row_count long")
 
 
-def ingest_candidates(spark: SparkSession, candidates: DataFrame, topic_path: str, target: str) -> DataFrame:
+def ingest_candidates(spark: SparkSession, candidates: DataFrame, topic_path: str, target: str,
+                      document_format: str = "parquet") -> DataFrame:
     """Recruitment file -> candidate topic -> documents, surviving restarts.
 
     Publishes every row with missing text marked, then runs the landing and ingest streams
-    until they have caught up (checkpoints under ``target``). Returns the documents.
+    until they have caught up (checkpoints under ``target``). Documents are stored as files of
+    ``document_format`` (parquet, orc or json). Returns them.
     """
     from hrlake.sources import topic
     from hrlake.sources.tables import CANDIDATE_MESSAGES_SCHEMA
@@ -156,9 +158,9 @@ def ingest_candidates(spark: SparkSession, candidates: DataFrame, topic_path: st
     raw, docs, rejects = f"{target}/raw", f"{target}/documents", f"{target}/rejects"
     stream.run_until_caught_up(stream.read_topic(spark, topic_path), stream.land(raw), f"{target}/checkpoints/land")
     raw_schema = T.StructType(CANDIDATE_MESSAGES_SCHEMA.fields + [T.StructField("offset_bucket", T.LongType())])
-    stream.run_until_caught_up(stream.read_table_stream(spark, raw, raw_schema), stream.ingest(docs, rejects),
+    stream.run_until_caught_up(stream.read_table_stream(spark, raw, raw_schema), stream.ingest(docs, rejects, document_format),
                                f"{target}/checkpoints/ingest")
-    return stream.documents(spark, docs)
+    return stream.documents(spark, docs, document_format)
 
 
 def documents_to_staging(spark: SparkSession, docs: DataFrame, target: str, model=None,

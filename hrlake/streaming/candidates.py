@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hrlake.operators import ml
 from hrlake.sources import topic
 from hrlake.sources.tables import CANDIDATE_MESSAGES_SCHEMA, CANDIDATES_SCHEMA
-from hrlake.streaming.sinks import append_new_positions, read_log, read_positions, replace_batch
+from hrlake.streaming.sinks import append_new_positions, log_and_merge, read_log, read_merged, read_positions, replace_batch
 
 MESSAGE_COLUMNS = ["msg_partition", "msg_offset", "key", "value", "msg_ts"]
 DOCUMENT_SCHEMA = T.StructType(
@@ -31,6 +31,8 @@ DOCUMENT_COLUMNS = DOCUMENT_SCHEMA.fieldNames()
 REJECT_COLUMNS = REJECT_SCHEMA.fieldNames()
 SCORE_COLUMNS = SCORE_SCHEMA.fieldNames()
 RECENCY = ("msg_ts", "msg_partition", "msg_offset")
+#: Micro-batches between two merges of the candidates' current state.
+MERGE_EVERY = 50
 
 
 def read_topic(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -95,12 +97,12 @@ def land(raw_path: str):
     return handle
 
 
-def ingest(docs_path: str, rejects_path: str):
-    """Handler: decode records; accepted ones become documents, the others go to quarantine."""
+def ingest(docs_path: str, rejects_path: str, fmt: str = "parquet"):
+    """Handler: decode records; accepted ones become documents in format ``fmt``, the others go to quarantine."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = topic.decode(batch.select(*MESSAGE_COLUMNS)).persist()
         try:
-            append_new_positions(decoded.filter(F.col("_reason").isNull()).select(*DOCUMENT_COLUMNS), docs_path)
+            append_new_positions(decoded.filter(F.col("_reason").isNull()).select(*DOCUMENT_COLUMNS), docs_path, fmt=fmt)
             append_new_positions(decoded.filter(F.col("_reason").isNotNull())
                                  .withColumnRenamed("_reason", "reason").select(*REJECT_COLUMNS), rejects_path)
         finally:
@@ -108,14 +110,14 @@ def ingest(docs_path: str, rejects_path: str):
     return handle
 
 
-def latest_state(log_path: str):
+def latest_state(log_path: str, merge_every: int = MERGE_EVERY):
     """Handler: upsert each batch's newest record per candidate into a table that merges on read.
 
-    A batch writes only its own candidates into its own partition. What earlier batches stored is
-    never touched, so an interrupted write loses nothing and a repeated batch changes nothing.
+    A batch writes only its own candidates. Every ``merge_every`` batches the whole state is
+    merged into a new base, so reading takes no longer the more batches have passed.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        replace_batch(newest_per_candidate(batch.select(*DOCUMENT_COLUMNS)), batch_id, log_path)
+        log_and_merge(newest_per_candidate(batch.select(*DOCUMENT_COLUMNS)), batch_id, log_path, newest_per_candidate, merge_every)
     return handle
 
 
@@ -133,8 +135,7 @@ def newest_per_candidate(docs: DataFrame) -> DataFrame:
 
 def current_state(spark: SparkSession, log_path: str) -> DataFrame:
     """The state view of a ``latest_state`` log: for each candidate, the newest logged record."""
-    log = read_log(spark, log_path, DOCUMENT_SCHEMA).drop("batch_id")
-    latest = newest_per_candidate(log)
+    latest = newest_per_candidate(read_merged(spark, log_path, DOCUMENT_SCHEMA))
     return latest.select(*topic.CANDIDATE_COLUMNS, F.col("msg_ts").alias("updated_at"))
 
 
@@ -166,8 +167,8 @@ def score(model: PipelineModel, scores_path: str):
     return handle
 
 
-def documents(spark: SparkSession, docs_path: str) -> DataFrame:
-    return read_positions(spark, docs_path, DOCUMENT_SCHEMA)
+def documents(spark: SparkSession, docs_path: str, fmt: str = "parquet") -> DataFrame:
+    return read_positions(spark, docs_path, DOCUMENT_SCHEMA, fmt)
 
 
 def rejects(spark: SparkSession, rejects_path: str) -> DataFrame:

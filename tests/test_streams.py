@@ -77,3 +77,39 @@ def test_published_offsets_have_no_gaps(spark, tmp_path):
     for _ in range(2):
         topic.publish(spark.range(50).selectExpr("CAST(id AS STRING) AS key", "'v' AS value").repartition(5), path)
     assert sorted(r[0] for r in spark.read.parquet(path).select("msg_offset").collect()) == list(range(100))
+
+
+def test_state_merges_every_few_batches(spark, odd_dir):
+    """Batches arrive out of order; a merge that was cut short and a repeated batch change nothing."""
+    from hrlake.session import scratch_path
+    from hrlake.sources.tables import read_table
+    from hrlake.streaming import candidates as stream
+    from pyspark.sql import functions as F
+    docs = (topic.decode(read_table(spark, odd_dir, "candidate_messages").select(*stream.MESSAGE_COLUMNS))
+            .filter("_reason IS NULL").select(*stream.DOCUMENT_COLUMNS).cache())
+    path, parts = scratch_path(spark, "state"), 7
+    handle = stream.latest_state(path, merge_every=2)
+    for batch_id in range(parts):
+        batch = docs.filter(F.pmod(F.hash("msg_offset"), F.lit(parts)) == batch_id)
+        if batch_id == 4:  # what an interrupted merge leaves: files without the mark of success
+            docs.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/base/2")
+            assert sinks.newest_base(spark, path) == 1
+        handle(batch, batch_id)
+        handle(batch, batch_id)
+    assert sinks.newest_base(spark, path) == 3
+    assert_matches_sql(stream.current_state(spark, path), odd_dir, streams.CANDIDATE_LATEST_STATE_SQL)
+    files = stream.current_state(spark, path).inputFiles()
+    assert files and all("/base/3/" in f or "/batches/3/" in f for f in files)
+
+
+@pytest.mark.parametrize("document_format", ["json", "orc"])
+def test_documents_in_other_formats(spark, odd_dir, document_format):
+    from hrlake.plans import jobs
+    from hrlake.session import scratch_path
+    from hrlake.sources.tables import read_table
+    candidates = read_table(spark, odd_dir, "candidates")
+    columns = candidates.columns
+    stored = [jobs.ingest_candidates(spark, candidates, scratch_path(spark, "topic"), scratch_path(spark, "lake"), fmt).select(*columns)
+              for fmt in ("parquet", document_format)]
+    assert stored[0].count() == candidates.count()
+    assert stored[0].exceptAll(stored[1]).isEmpty() and stored[1].exceptAll(stored[0]).isEmpty()
