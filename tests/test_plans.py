@@ -7,6 +7,7 @@ import inspect
 import pytest
 
 from hrlake.plans import cleaning, documents, marts, reports, warehouse
+from hrlake.sources import snapshots
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 LAZY_MODULES = (warehouse, marts, reports, documents)
@@ -45,3 +46,9 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_fact_join_splits_large_ids(spark, odd_dir):
     plan = plan_text(warehouse.fact_hr(spark, odd_dir))
     assert "xxhash64" in plan and "_cell" in plan
+
+
+def test_marts_are_not_sorted_before_they_are_stored(spark, small_dir):
+    mart = marts.job_title_pay(spark, small_dir)
+    assert "rangepartitioning" in plan_text(mart)
+    assert "rangepartitioning" not in plan_text(snapshots.balanced(mart))
