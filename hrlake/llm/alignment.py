@@ -63,6 +63,7 @@ class Aligner:
         self.second_bytes = [
             bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace(BLANK, " ").encode()
             for i, piece in ((i, self.second.id_to_piece(i)) for i in range(self.second.get_piece_size()))]
+        self.blank = self.second.piece_to_id(BLANK)
         self.known = {}
 
     def align(self, words: list[str]) -> list[tuple]:
@@ -81,7 +82,8 @@ class Aligner:
         return [self.known[w] for w in words]
 
     def _groups(self, word: str, first, second) -> tuple:
-        a, b = first.ids, [(p.id, p.end) for p in second.pieces]
+        # A lone blank, as behind the last word, leaves an empty text, which gets no blank.
+        a, b = first.ids, [(p.id, p.end) for p in second.pieces] or [(self.blank, 0)]
         added = word[0] == " "
         if not added:
             b = b[1:]  # the added blank

@@ -15,7 +15,7 @@ from hrlake.llm.bpe import byte_characters
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = [None, "", " ", "\n", "a", "x  y\n\n  z \t　 w\r\n", "été é ½ 日本 😀‍🚀 ﬁ", "a" * 3000, "<|endoftext|> <s> <0x0A> </s>",
-         "a▁b", "▁", "\x00\x1c\x85 \x85b", "the the the", "the the the", ";\r\n };\r  x", "   lead", "trail   ", "ǅ́  x   y",
+         "a▁b", "▁", "\x00\x1c\x85 \x85b", "the the the", "the the the", ";\r\n };\r  x", "   lead", "trail   ", "trail ", "été ", "x\n ", "ǅ́  x   y",
          "a \n\n\n b\n", "\n\n x", "。。 ，，"]
 
 
