@@ -2,7 +2,7 @@
 
 Each entry runs its streaming queries until they have caught up with the topic
 (``availableNow``), on fresh folders under the session's checkpoint root, and returns the
-stored result. The topic is ``<data_dir>/candidate_messages.parquet``.
+stored result. The topic is ``<data_dir>/candidate_messages.parquet``, a file or a folder of files.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from hrlake.sources.tables import CANDIDATE_MESSAGES_SCHEMA, read_table
 from hrlake.streaming import candidates as stream
 from hrlake.streaming.sinks import BUCKET, read_positions
 
-TOPIC_FILE = "candidate_messages.parquet"
+TOPIC = "candidate_messages.parquet"
 
 RAW_SCHEMA = T.StructType(CANDIDATE_MESSAGES_SCHEMA.fields + [T.StructField(BUCKET, T.LongType())])
 DOCS_SCHEMA = T.StructType(stream.DOCUMENT_SCHEMA.fields + [T.StructField(BUCKET, T.LongType())])
@@ -36,7 +36,7 @@ class Workspace:
 
 
 def _land(spark: SparkSession, data_dir: str, ws: Workspace) -> None:
-    source = stream.read_topic(spark, data_dir, file_glob=TOPIC_FILE)
+    source = stream.read_topic(spark, f"{data_dir}/{TOPIC}")
     stream.run_until_caught_up(source, stream.land(ws.raw), f"{ws.checkpoints}/land")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hrlake.operators import ml
 from hrlake.sources import topic
 from hrlake.sources.tables import CANDIDATE_MESSAGES_SCHEMA, CANDIDATES_SCHEMA
-from hrlake.streaming.sinks import append_new_positions, log_and_merge, read_log, read_merged, read_positions, replace_batch
+from hrlake.streaming.sinks import append_new_positions, is_file, log_and_merge, read_log, read_merged, read_positions, replace_batch
 
 MESSAGE_COLUMNS = ["msg_partition", "msg_offset", "key", "value", "msg_ts"]
 DOCUMENT_SCHEMA = T.StructType(
@@ -35,20 +35,19 @@ RECENCY = ("msg_ts", "msg_partition", "msg_offset")
 MERGE_EVERY = 50
 
 
-def read_topic(spark: SparkSession, folder: str, file_glob: str | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic as a stream from its earliest record: a folder of message files.
+def read_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The topic as a stream from its earliest record: a folder of message files, or a single file.
 
-    ``file_glob`` picks files by name (a single landed file can be read this way), and
     ``max_files_per_trigger`` bounds a micro-batch. A broker topic is read with
     ``read_kafka_topic`` into the same five columns.
     """
     reader = spark.readStream.schema(CANDIDATE_MESSAGES_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if not is_file(spark, path):
+        return reader.parquet(path)
+    folder, name = path.rsplit("/", 1)  # file streams read folders only
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic_name: str,

@@ -32,6 +32,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+
+
 def append_new_positions(batch: DataFrame, path: str, bucket_width: int = BUCKET_WIDTH, fmt: str = "parquet") -> None:
     """Append the batch's rows whose position is not yet stored at ``path`` (one row per position).
 

@@ -25,6 +25,15 @@ def test_stream_matches_batch_sql(spark, odd_dir, query, sql):
     assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
 
 
+def test_topic_may_be_a_folder_of_files(spark, odd_dir, tmp_path):
+    from hrlake.sources.tables import read_table
+    read_table(spark, odd_dir, "candidate_messages").repartition(3).write.parquet(f"{tmp_path}/candidate_messages.parquet")
+    for query, sql in ((streams.land_candidate_topic, streams.LAND_CANDIDATE_TOPIC_SQL),
+                       (streams.candidate_stream_restart, streams.CANDIDATE_STREAM_RESTART_SQL),
+                       (streams.candidate_latest_state, streams.CANDIDATE_LATEST_STATE_SQL)):
+        assert_matches_sql(query(spark, str(tmp_path)), odd_dir, sql)
+
+
 def test_rejects_are_the_other_records(spark, odd_dir):
     rejects = streams.candidate_message_rejects(spark, odd_dir)
     con = duck(odd_dir)
