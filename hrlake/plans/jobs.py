@@ -130,13 +130,14 @@ def build_marts(spark: SparkSession, fact: HrFact, candidates: DataFrame, target
 def bi_export(spark: SparkSession, fact: DataFrame, candidates: DataFrame, target: str) -> DataFrame:
     """Export the full fact and candidate tables as two CSV data sets; return (file, row_count).
 
-    Rows are counted while they are written.
+    Rows are counted while they are written. The fact repeats each payment for every training and
+    review, so plain text would take many times the room of the inputs: files are gzipped.
     """
     files = {"employees": fact.select(*FACT_COLUMNS), "candidates": candidates}
     reports = []
     for name, df in files.items():
         written = Observation(f"{name} written")
-        csv.write_csv(df.observe(written, F.count(F.lit(1)).alias("n")), f"{target}/{name}")
+        csv.write_csv(df.observe(written, F.count(F.lit(1)).alias("n")), f"{target}/{name}", "gzip")
         reports.append((name, written.get.get("n", 0)))
     return spark.createDataFrame(reports, "file string, row_count long")
 

@@ -111,6 +111,20 @@ def test_ingest_staging_and_bi_export(spark, odd_dir):
                       "candidates": duck(odd_dir).execute("SELECT count(*) FROM candidates").fetchone()[0]}
 
 
+def test_bi_export_is_small_and_whole(spark, odd_dir, tmp_path):
+    from hrlake.operators.warehouse import fact_hr
+    tables = {"employees": fact_hr(*(read_table(spark, odd_dir, n) for n in ("payroll", "training", "performance"))),
+              "candidates": read_table(spark, odd_dir, "candidates")}
+    jobs.bi_export(spark, *tables.values(), f"{tmp_path}/export")
+    size = {}
+    for name, df in tables.items():
+        csv.write_csv(df, f"{tmp_path}/plain/{name}")
+        stored, plain = (csv.read_csv(spark, f"{tmp_path}/{folder}/{name}", df.schema) for folder in ("export", "plain"))
+        assert stored.exceptAll(plain).isEmpty() and plain.exceptAll(stored).isEmpty() and not stored.isEmpty()
+        size[name] = [sum(f.stat().st_size for f in (tmp_path / folder / name).glob("part-*")) for folder in ("export", "plain")]
+    assert size["employees"][0] < size["employees"][1] / 5
+
+
 def test_staging_rejects_values_that_cannot_take_their_type(spark):
     from hrlake.sources.tables import PAYROLL_SCHEMA
     rows = [("1", "A", "F", "30", "Ops", "Clerk", "100", "5", "2023-01-31"),
