@@ -19,23 +19,25 @@ from hrlake.session import checkpoint_root
 RUN_BITS = 12
 
 
-def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, repeats: int) -> DataFrame:
-    """Token target of each source, from one row a source (``source_key``, ``source_size``).
+def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, repeats: int,
+                   drifts: Sequence[float]) -> DataFrame:
+    """Token target and drift of each source, from one row a source (``source_key``, ``source_size``).
 
-    Sources in order take the weights in turn and split ``share`` times all tokens. No target
+    Sources in order take weights and drifts in turn and split ``share`` times all tokens. No target
     passes ``repeats`` times its source; what is above goes to the others by weight. Sorted by
     how soon they fill up, the common level of all sources left is highest where filling stops.
     """
     in_order, by_fill = W.orderBy("source_key"), W.orderBy(F.col("most") / F.col("weight"), "source_key")
     everything, rest = W.partitionBy(), by_fill.rowsBetween(W.currentRow, W.unboundedFollowing)
-    weight = F.element_at(F.array(*map(F.lit, map(float, weights))),
-                          ((F.row_number().over(in_order) - 1) % len(weights) + 1).cast("int"))
-    return (sizes.withColumn("weight", weight).withColumn("most", repeats * F.col("source_size").cast("double"))
+
+    def in_turn(values: Sequence[float]) -> Column:
+        return F.element_at(F.array(*map(F.lit, map(float, values))),
+                            ((F.row_number().over(in_order) - 1) % len(values) + 1).cast("int"))
+    return (sizes.withColumn("weight", in_turn(weights)).withColumn("most", repeats * F.col("source_size").cast("double"))
             .withColumn("left", share * F.sum("source_size").over(everything) - F.sum("most").over(by_fill.rowsBetween(W.unboundedPreceding, W.currentRow)) + F.col("most"))
             .withColumn("level", F.max(F.col("left") / F.sum("weight").over(rest)).over(everything))
             .select("source_key", "source_size", F.least("most", F.col("weight") * F.col("level")).alias("target"),
-                    # weight of the source at the end of training against its mean, from half to one and a half
-                    (F.pmod(F.row_number().over(in_order), F.lit(3)) / 2 - 0.5).alias("drift")))
+                    in_turn(drifts).alias("drift")))
 
 
 def row_key() -> Column:
@@ -52,8 +54,12 @@ def position(share: Column, drift: Column) -> Column:
     return 2 * share / (slope + F.sqrt(slope * slope + 4 * drift * share))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, repeats: int = 2) -> DataFrame:
-    """How often and when the mix uses each document.
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, repeats: int = 2,
+                drifts: Sequence[float] = (0, 0.5, -0.5)) -> DataFrame:
+    """How often and when the mix uses each document, in the order of first use; unused ones come last.
+
+    ``drifts`` is the schedule: a source's weight moves from 1 - drift times its mean at the start of
+    training to 1 + drift times at the end (between -1 and 1, both excluded).
 
     Takes ``doc_id``, ``source``, ``text`` (other columns are ignored) and returns a row for each
     input row: doc_id, size (words), source_size, target, copies, taken (copies * size) and
@@ -67,7 +73,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
         F.size(words(F.col("text"))).cast("long").alias("size"), row_key().alias("row_key"),
         F.shiftright(row_key(), 63 - RUN_BITS).alias("run")).checkpoint()
     runs = sized.groupBy("source_key", "run").agg(F.sum("size").alias("run_size"))
-    targets = source_targets(runs.groupBy("source_key").agg(F.sum("run_size").alias("source_size")), weights, share, repeats)
+    targets = source_targets(runs.groupBy("source_key").agg(F.sum("run_size").alias("source_size")), weights, share, repeats, drifts)
     before = W.partitionBy("source_key").orderBy("run")
     runs = runs.withColumn("run_start", F.sum("run_size").over(before) - F.col("run_size")).join(targets, "source_key")
     within = W.partitionBy("source_key", "run").orderBy("row_key", "doc_id", "size").rowsBetween(W.unboundedPreceding, W.currentRow)
@@ -77,7 +83,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     used = F.filter(starts, lambda s: s + F.col("size") / 2 < F.col("target"))
     return (placed.withColumn("used", used).withColumn("copies", F.size("used"))
             .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"),
-                    F.transform("used", lambda s: position(s / F.col("target"), F.col("drift"))).alias("positions"), "row_key"))
+                    F.transform("used", lambda s: position(s / F.col("target"), F.col("drift"))).alias("positions"), "row_key")
+            .orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "row_key"))
 
 
 def curriculum(docs: DataFrame, **options) -> DataFrame:

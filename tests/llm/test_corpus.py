@@ -101,6 +101,16 @@ def test_repeated_passages_match_brute_force(docs, texts):
         assert (r["n_words"], r["n_removed"], r["kept"]) == (len(own), len(gone), " ".join(w for k, w in enumerate(own) if k not in gone))
 
 
+def test_mix_follows_its_schedule_over_training(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'early', 'late') AS source", "repeat('word ', 10) AS text")
+    plan = mixing.mix_sources(docs, weights=(1, 1), share=0.9, repeats=1, drifts=(-0.9, 0.9)).collect()
+    first = [r["positions"][0] if r["positions"] else 2 for r in plan]
+    assert len(plan) == 4000 and first == sorted(first) and first[-1] == 2
+    used = [r["doc_id"] % 2 for r in plan if r["copies"]]
+    tenth = len(used) // 10
+    assert [round(sum(part) / tenth, 1) for part in (used[:tenth], used[-tenth:])] == [0.1, 0.9]
+
+
 def test_mix_meets_its_targets_and_repeats(docs):
     plan = mixing.mix_sources(docs).collect()
     assert len(plan) == docs.count() and all(r["taken"] <= 2 * r["size"] for r in plan)
