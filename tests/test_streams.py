@@ -34,6 +34,19 @@ def test_topic_may_be_a_folder_of_files(spark, odd_dir, tmp_path):
         assert_matches_sql(query(spark, str(tmp_path)), odd_dir, sql)
 
 
+@pytest.mark.parametrize("query", [
+    streams.candidate_message_rejects,
+])
+def test_folder_and_single_file_give_the_same_records(spark, odd_dir, tmp_path, query):
+    from hrlake.sources.tables import read_table
+    for name in ("candidate_messages", "candidates"):
+        read_table(spark, odd_dir, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    folder, file = (query(spark, data_dir) for data_dir in (str(tmp_path), odd_dir))
+    columns = [c for c in file.columns if c not in ("hire_probability", "predicted_hire")]  # rounding of the fit depends on row order
+    folder, file = folder.select(columns), file.select(columns)
+    assert not file.isEmpty() and folder.exceptAll(file).isEmpty() and file.exceptAll(folder).isEmpty()
+
+
 def test_rejects_are_the_other_records(spark, odd_dir):
     rejects = streams.candidate_message_rejects(spark, odd_dir)
     con = duck(odd_dir)
