@@ -37,6 +37,7 @@ def test_topic_may_be_a_folder_of_files(spark, odd_dir, tmp_path):
 @pytest.mark.parametrize("query", [
     streams.candidate_message_rejects,
     streams.candidate_stream_ingest,
+    streams.stream_candidates_by_age,
 ])
 def test_folder_and_single_file_give_the_same_records(spark, odd_dir, tmp_path, query):
     from hrlake.sources.tables import read_table
