@@ -38,6 +38,7 @@ def test_topic_may_be_a_folder_of_files(spark, odd_dir, tmp_path):
     streams.candidate_message_rejects,
     streams.candidate_stream_ingest,
     streams.stream_candidates_by_age,
+    streams.score_candidate_stream,
 ])
 def test_folder_and_single_file_give_the_same_records(spark, odd_dir, tmp_path, query):
     from hrlake.sources.tables import read_table
