@@ -39,6 +39,7 @@ def test_topic_may_be_a_folder_of_files(spark, odd_dir, tmp_path):
     streams.candidate_stream_ingest,
     streams.stream_candidates_by_age,
     streams.score_candidate_stream,
+    streams.stream_candidates_by_gender,
 ])
 def test_folder_and_single_file_give_the_same_records(spark, odd_dir, tmp_path, query):
     from hrlake.sources.tables import read_table
