@@ -6,6 +6,8 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from hrlake.llm import bpe, class_model, mixing, near_copies, phrases, private, quality, repeats, rules, secrets
@@ -203,6 +205,43 @@ def test_scores_fingerprints_and_quality_cover_odd_rows(spark, docs):
     assert len(scores) == n and all(0 <= r["s"] <= 1 for r in scores)
 
 
+@pytest.mark.parametrize("most", [class_model.TABLE_WORDS, 700])
+def test_every_word_has_a_class_by_its_use(spark, most):
+    """1,800 words of one length and two kinds in turn, most of them neither exchanged one by one nor, at 700, in the table."""
+    rnd = random.Random(3)
+    rows = [(i, " ".join(f"{'ab'[j % 2]}{rnd.randrange(900):03}" for j in range(40))) for i in range(600)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    scored = class_model.score_documents(texts, texts, most).collect()
+    assert all(r["n_known"] == r["n_tokens"] for r in scored)
+    # Knowing the kind of the next word halves the choice: log10(2) = 0.3 a word.
+    assert sum(r["score"] - r["base_score"] for r in scored) > 0.3 * sum(r["n_tokens"] for r in scored)
+
+
+def test_class_scores_equal_plain_python(spark, docs, texts):
+    training = docs.where("doc_id % 3 > 0")
+    model = class_model.fit_classes(training, class_model.count_tokens(training), 20)
+    table = model.table
+    known = {int(t): (c, g) for t, c, g in zip(table.tokens.view("int64"), table.counts, table.groups)}
+    assert len(known) < 30
+    known |= {r["token"]: (r["c"], r["class"]) for r in model.words.collect()}
+
+    def steps(text: str) -> list[tuple]:
+        tokens, _, length = class_model.with_ends(class_model.hash_words(pa.array([text]), lower=True))
+        found = [known.get(int(t), (0, table.pools[n])) for t, n in zip(tokens.view("int64"), length)]
+        return [(before, c, group) for before, (c, group) in zip([table.pools[0]] + [g for _, g in found], found)]
+
+    pairs, sizes = np.zeros_like(model.moves), np.full(len(model.share), 0.5)
+    for text in (t for i, t in texts.items() if i % 3):
+        for before, _, group in steps(text):
+            pairs[before, group] += 1
+    for c, group in known.values():
+        sizes[group] += c + 0.5
+    assert np.allclose(model.moves, class_model.log_moves(pairs)) and np.allclose(model.share, np.log10(sizes))
+    for r in class_model.score_documents(docs, training, 20).collect():
+        expected = sum(np.log10(c + 0.5) + model.moves[before, group] - model.share[group] for before, c, group in steps(texts[r["doc_id"]]))
+        assert r["score"] == pytest.approx(expected)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (near_copies.group_near_copies(none), repeats.remove_repeats(none), mixing.mix_sources(none),
