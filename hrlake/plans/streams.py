@@ -85,8 +85,7 @@ def candidate_stream_restart(spark: SparkSession, data_dir: str, poll_seconds: f
     first.stop()
     if first.exception():
         raise first.exception()
-    rest = stream.read_table_stream(spark, ws.raw, RAW_SCHEMA, max_files_per_trigger=1)
-    stream.run_until_caught_up(rest, stream.ingest(ws.docs, ws.rejects), checkpoint)
+    _ingest(spark, ws)
     return stream.documents(spark, ws.docs)
 
 

@@ -51,6 +51,18 @@ def test_folder_and_single_file_give_the_same_records(spark, odd_dir, tmp_path,
     assert not file.isEmpty() and folder.exceptAll(file).isEmpty() and file.exceptAll(folder).isEmpty()
 
 
+def test_restart_takes_the_rest_at_once(spark, tmp_path, monkeypatch):
+    """A topic of many partitions is landed in as many files; the restarted ingest needs no batch for each."""
+    monkeypatch.setattr(streams, "scratch_path", lambda spark, name: f"{tmp_path}/{name}")
+    (spark.range(60).selectExpr("CAST(id % 20 AS INT) AS msg_partition", "id AS msg_offset", "'k' AS key", "'{}' AS value",
+                                "TIMESTAMP '2024-01-01 00:00:00' AS msg_ts").write.parquet(f"{tmp_path}/candidate_messages.parquet"))
+    assert streams.candidate_stream_restart(spark, str(tmp_path)).count() == 0
+    root = tmp_path / "candidate_restart"
+    assert spark.read.parquet(f"{root}/rejects").count() == 60
+    assert len(list(root.glob("raw/**/*.parquet"))) >= 20
+    assert 2 <= len([f for f in (root / "checkpoints/ingest/commits").iterdir() if f.name.isdigit()]) < 10
+
+
 def test_rejects_are_the_other_records(spark, odd_dir):
     rejects = streams.candidate_message_rejects(spark, odd_dir)
     con = duck(odd_dir)
