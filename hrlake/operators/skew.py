@@ -39,14 +39,18 @@ def split_keys(left_counts: DataFrame, right_counts: DataFrame, key: str, rows_p
 
 
 def _into_cells(df: DataFrame, key: str, splits: DataFrame, own: str, other: str) -> DataFrame:
-    """Give each row its cells: one piece of its ``own`` side, chosen by a hash of the row, and all of the ``other``."""
+    """Give each row its cells: one piece of its ``own`` side, chosen by a hash of the row, and all of the ``other``.
+
+    The cells of a split key are numbered from 1, row by row; the rows of all other keys are in cell 0.
+    """
     piece = F.pmod(F.xxhash64(*df.columns), F.col(own))
-    cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col(other) - 1), lambda k: F.struct(
-        (piece if own == "_left" else k).alias("row"), (k if own == "_left" else piece).alias("column")))
-    one = F.array(F.struct(F.lit(0).cast("long").alias("row"), F.lit(0).cast("long").alias("column")))
+    across = F.col("_right")
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col(other) - 1), lambda k: 1 + (
+        piece * across + k if own == "_left" else k * across + piece))
     # A row's place depends on its values only, so a repeated task deals the same rows again.
-    return (df.join(F.broadcast(splits), key, "left").withColumn("_split", F.col(own).isNotNull())
-            .withColumn("_cell", F.explode(F.when(F.col("_split"), cells).otherwise(one))).drop("_left", "_right"))
+    return (df.join(F.broadcast(splits), key, "left")
+            .withColumn("_cell", F.explode(F.when(F.col(own).isNotNull(), cells).otherwise(F.array(F.lit(0).cast("long")))))
+            .drop("_left", "_right"))
 
 
 def skew_split_join(left: DataFrame, right: DataFrame, key: str, how: str = "left", left_counts: DataFrame | None = None,
@@ -61,8 +65,8 @@ def skew_split_join(left: DataFrame, right: DataFrame, key: str, how: str = "lef
     splits = split_keys(left_counts if left_counts is not None else key_counts(left, key),
                         right_counts if right_counts is not None else key_counts(right, key), key, rows_per_task)
     rows = _into_cells(left, key, splits, "_left", "_right")
-    others = _into_cells(right, key, splits, "_right", "_left").drop("_split").withColumn("_met", F.lit(True))
+    others = _into_cells(right, key, splits, "_right", "_left").withColumn("_met", F.lit(True))
     joined = rows.join(others, [key, "_cell"], how)
     # A split key has matches, so its left rows are complete without the cells where they met none.
-    found: Column = F.col("_met").isNotNull() | ~F.col("_split")
-    return joined.where(found).drop("_cell", "_split", "_met")
+    found: Column = F.col("_met").isNotNull() | (F.col("_cell") == 0)
+    return joined.where(found).drop("_cell", "_met")

@@ -199,6 +199,17 @@ def test_keys_are_split_by_their_pairs(spark):
         assert l / across * r / down <= 100 and across * down <= 2 * l * r / 100 + 1, k
 
 
+def test_rows_are_sent_with_only_the_number_of_their_cell(spark):
+    left = spark.range(40).selectExpr("id % 4 AS k", "id AS v")
+    splits = spark.createDataFrame([(1, 2, 3)], "k long, _left long, _right long")
+    for own, other, copies in (("_left", "_right", 3), ("_right", "_left", 2)):
+        placed = skew._into_cells(left, "k", splits, own, other)
+        assert [(f.name, f.dataType.simpleString()) for f in placed.schema] == [("k", "bigint"), ("v", "bigint"), ("_cell", "bigint")]
+        cells = [(r["k"], r["_cell"]) for r in placed.collect()]
+        assert sorted(k for k, _ in cells) == [0] * 10 + [1] * 10 * copies + [2] * 10 + [3] * 10
+        assert {c for k, c in cells if k == 1} == set(range(1, 7)) and {c for k, c in cells if k != 1} == {0}
+
+
 def test_split_keys_have_a_proven_bound(spark, monkeypatch):
     monkeypatch.setattr(skew, "MOST_SPLIT", 10)
     counts = spark.range(1000).selectExpr("id AS k", "IF(id < 5, 100, 10) AS n")
