Group whole rows by two hashes in the duplicate report

Symptom: duplicate_rows_report writes 260 MB of shuffle for 0.08 GB of input; payroll alone takes 167 MB.
Evidence: Rows are grouped by all their columns, so each distinct row crosses the network with its names, comments and documents only to be counted.
Fix: Rows are grouped by two 64-bit hashes with different seeds, which cover every value and its NULL flag; nested columns are still compared as they are. Among ten billion different rows, the chance that any two agree in both hashes is below 10^-18.
Effect: at 1 GB of input CPU 299 -> 306 s, shuffle 2.62 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 1775 -> 858 s, shuffle 14.99 -> 4.67 GB, spill 5.18 -> 0.00 GB, read 4.60 -> 4.60 GB, longest task 47 -> 20 s, peak JVM execution memory of a task 872 -> 570 MB; with hot keys, at 1 GB of input CPU 368 -> 282 s, shuffle 2.61 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hrlake.functions.rounding import share_half_up
 from hrlake.functions.text import iso_date, payment_quarter, quarter_number, review_quarter
@@ -76,15 +77,27 @@ def interview_before_application(candidates: DataFrame) -> DataFrame:
             .withColumn("days_early", F.datediff("applicationdate", "interviewdate").cast("int")))
 
 
+def _whole_row(df: DataFrame) -> list[Column]:
+    """Short grouping columns that are equal for equal rows (NULLs equal, text compared exactly) and only for those.
+
+    Simple columns are replaced by two 64-bit hashes with different seeds: among ten billion different rows, the
+    chance that any two agree in both is below 10^-18. Hashes pass over NULLs, so each column's NULL flag is
+    hashed too. Nested columns may hold NULLs further down and are compared as they are.
+    """
+    nested = [f.name for f in df.schema if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
+    values = [part for c in df.columns if c not in nested for part in (F.col(c), F.col(c).isNull())]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"_hash{seed}") for seed in (1, 2)] + [F.col(c) for c in nested]
+
+
 def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Total, distinct and repeated whole rows per table.
 
-    Grouping by the whole row combines copies map-side, so a row repeated millions of times
-    costs one partial count per task.
+    Rows are grouped by their hashes, so long texts stay where they are read. Copies are combined
+    map-side, so a row repeated millions of times costs one partial count per task.
     """
     parts = []
     for name, df in tables.items():
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+        copies = df.groupBy(*_whole_row(df)).agg(F.count(F.lit(1)).alias("_c"))
         parts.append(copies.agg(F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("total_rows"),
                                 F.count(F.lit(1)).alias("distinct_rows"))
                      .select(F.lit(name).alias("table_name"), "total_rows", "distinct_rows",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from conftest import assert_matches_sql
 from hrlake.functions.json_types import json_type, parse_whole
 from hrlake.functions.rounding import mean_half_up, share_half_up
-from hrlake.operators import documents
+from hrlake.operators import analytics, documents
 from hrlake.plans import reports
 from hrlake.sources import jsonl
 
@@ -71,3 +71,24 @@ def test_deep_documents_and_long_integers(spark):
 def test_history_reports_match_sql(spark, query, sql, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+
+def test_repeated_rows_are_counted_exactly(spark):
+    tables = {
+        "texts": spark.createDataFrame([("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", ""), ("a", "b"), (None, None),
+                                        ("a", None), (None, None), ("A", None), ("a ", None)], "x string, y string"),
+        "numbers": spark.createDataFrame([(1, 0.0), (1, -0.0), (0, 1.0), (1, float("nan")), (1, float("nan")), (1, None),
+                                          (None, 1.0), (None, 0.0)], "x int, y double"),
+        "lists": spark.createDataFrame([(1, [1, None]), (1, [None, 1]), (1, [1]), (1, [1]), (1, None), (1, [])], "x int, y array<int>"),
+        "empty": spark.createDataFrame([], "x int, y string"),
+    }
+    found = {r["table_name"]: tuple(r)[1:] for r in analytics.duplicate_rows_report(tables).collect()}
+    assert found == {name: (df.count(), df.distinct().count(), df.count() - df.distinct().count()) for name, df in tables.items()}
+    assert found["texts"] == (11, 9, 2) and found["numbers"] == (8, 6, 2) and found["empty"] == (0, 0, 0)
+
+
+def test_repeated_rows_are_found_without_moving_texts(spark):
+    table = spark.range(9).selectExpr("id", "repeat('text', CAST(id AS INT)) AS words")
+    plan = analytics.duplicate_rows_report({"t": table})._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("words" in line for line in moved)
